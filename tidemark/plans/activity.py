@@ -366,8 +366,10 @@ WHERE activity_datetime IS NOT NULL AND (user_id IS NOT NULL OR device_ip IS NOT
 GROUP BY 1, 2
 """
 
-USER_LIFECYCLE_SQL = f"""
-WITH ud AS ({USER_DAYS_SQL}),
+def lifecycle_sql(user_days_sql: str) -> str:
+    """Lifecycle classes over a user-day statement."""
+    return f"""
+WITH ud AS ({user_days_sql}),
 g AS (SELECT *, CAST(date - LAG(date) OVER (PARTITION BY "user" ORDER BY date) AS INTEGER) AS gap_days FROM ud)
 SELECT date, "user", anonymous, gap_days,
        CASE WHEN gap_days IS NULL OR gap_days > 1825 THEN 1 ELSE 0 END AS is_new,
@@ -378,6 +380,9 @@ FROM g
 """
 
 
+USER_LIFECYCLE_SQL = lifecycle_sql(USER_DAYS_SQL)
+
+
 def summary_sql(lifecycle_sql: str, start: str, end: str) -> str:
     """Zero-filled daily summary of [start, end) over a lifecycle statement."""
     return f"""
