@@ -454,3 +454,53 @@ FROM activity WHERE contains(page_url, '/catalogue/')
 SOFT_DELETE_MESSAGES_SQL = """
 SELECT conv_id, turn, COALESCE(role = 'user' AND text ILIKE '%password%', false) AS deleted FROM conversations
 """
+
+
+# --------------------------------------------------------------------------- counters
+
+def resample_interpolate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.operators.timeseries import resample_interpolate
+    return resample_interpolate(read_table(spark, data_dir, "page_counts"), ["web_id"], "timestamp", "counts", 60)
+
+
+def resample_chunked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.operators.timeseries import resample_chunked
+    return resample_chunked(read_table(spark, data_dir, "page_counts"), ["web_id"], "timestamp", "counts", 60, 300, 180)
+
+
+def forward_fill_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.operators.timeseries import forward_fill
+    return forward_fill(read_table(spark, data_dir, "page_counts"), ["web_id"], "timestamp", "counts", "counts_filled")
+
+
+def _resample_sql(source: str, keys: str, step_us: int) -> str:
+    return f"""
+WITH r AS (SELECT {keys}, epoch_us("timestamp") AS t, AVG(CAST(counts AS DOUBLE)) AS v FROM {source}
+           WHERE counts IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, LEAD(t) OVER (PARTITION BY {keys} ORDER BY t) AS t1, LEAD(v) OVER (PARTITION BY {keys} ORDER BY t) AS v1 FROM r),
+g AS (SELECT *, unnest(generate_series(t + ((-t) % {step_us} + {step_us}) % {step_us},
+                                       COALESCE((t1 - 1) - (((t1 - 1) % {step_us}) + {step_us}) % {step_us},
+                                                t - ((t % {step_us}) + {step_us}) % {step_us}),
+                                       {step_us})) AS g FROM s)
+SELECT {keys}, g, CASE WHEN g = t THEN v ELSE v + (v1 - v) * (g - t) / (t1 - t) END AS val FROM g
+"""
+
+
+RESAMPLE_INTERPOLATE_SQL = f"""
+SELECT web_id, make_timestamp(g) AS "timestamp", val AS counts FROM ({_resample_sql('page_counts', 'web_id', 60_000_000)}) x
+"""
+RESAMPLE_CHUNKED_SQL = f"""
+WITH w AS (SELECT p.*, ws AS w FROM page_counts p,
+           unnest(generate_series(epoch_us("timestamp") - (epoch_us("timestamp") % 180000000 + 180000000) % 180000000 - 180000000,
+                                  epoch_us("timestamp"), 180000000)) AS u(ws)
+           WHERE ws + 300000000 > epoch_us("timestamp"))
+SELECT web_id, make_timestamp(g) AS "timestamp", AVG(val) AS counts
+FROM ({_resample_sql('w', 'web_id, w', 60_000_000)}) x GROUP BY web_id, g
+"""
+FORWARD_FILL_COUNTS_SQL = """
+WITH m AS (SELECT web_id, "timestamp", MAX(counts) AS m FROM page_counts GROUP BY ALL),
+p AS (SELECT web_id, "timestamp", LAST_VALUE(m IGNORE NULLS) OVER (PARTITION BY web_id ORDER BY "timestamp"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM m)
+SELECT c.web_id, c."timestamp", c.counts, COALESCE(c.counts, p.prev) AS counts_filled
+FROM page_counts c LEFT JOIN p ON p.web_id = c.web_id AND p."timestamp" = c."timestamp"
+"""
