@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 ENVELOPE_MEMBERS = ["context", "created", "injested", "type", "uuid"]
@@ -20,26 +20,34 @@ _ENVELOPE_TEXT_SCHEMA = StructType([StructField(m, StringType()) for m in ENVELO
 ENVELOPE_SCHEMA_DDL = "context string, created bigint, injested bigint, type string, uuid string"
 
 
+_ENVELOPE_TYPED_SCHEMA = StructType([StructField("context", StringType()), StructField("created", LongType()),
+                                     StructField("injested", LongType()), StructField("type", StringType()),
+                                     StructField("uuid", StringType()), StructField(CORRUPT, StringType())])
+
+
 def decode_envelope(body: Column) -> Column:
     """Struct ``context, created, injested, type, uuid, ok``.
 
     ``ok`` is false, and every member NULL, for an empty body or one that is not a JSON
     object. Members that are missing or of the wrong kind are NULL: ``context`` must be an
     object (kept as its JSON text), ``created`` and ``injested`` integers (epoch ms).
+
+    The body is parsed once against the typed schema. Only when that parse reports a
+    problem is it parsed again as all-text, to tell a member of the wrong kind (the
+    envelope is still a JSON object) from a malformed body.
     """
     text = body.cast("string")
-    j = F.from_json(text, _ENVELOPE_TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    ok = F.coalesce(j.isNotNull() & j[CORRUPT].isNull() & (F.length(text) > 0), F.lit(False))
-
-    def integer(m: str) -> Column:
-        v = j[m]
-        return F.when(ok & v.rlike(r"^-?[0-9]{1,18}$"), v.cast("bigint"))
-
+    opts = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+    j = F.from_json(text, _ENVELOPE_TYPED_SCHEMA, opts)
+    loose = F.from_json(text, _ENVELOPE_TEXT_SCHEMA, opts)
+    nonempty = F.length(text) > 0
+    ok = F.coalesce(F.when(j.isNotNull() & j[CORRUPT].isNull(), nonempty)
+                    .otherwise(loose.isNotNull() & loose[CORRUPT].isNull() & nonempty), F.lit(False))
     ctx = j["context"]
     return F.struct(
         F.when(ok & ctx.startswith("{"), ctx).alias("context"),
-        integer("created").alias("created"),
-        integer("injested").alias("injested"),
+        F.when(ok, j["created"]).alias("created"),
+        F.when(ok, j["injested"]).alias("injested"),
         F.when(ok, j["type"]).alias("type"),
         F.when(ok, j["uuid"]).alias("uuid"),
         ok.alias("ok"),
