@@ -129,8 +129,9 @@ def daily_user_summary(spark: SparkSession, user_days: DataFrame, start=SUMMARY_
 # --------------------------------------------------------------------------- stored tables
 
 def write_user_days(user_days: DataFrame, path: str) -> None:
-    """Store user-days partitioned by date, replacing only the dates present."""
-    io.overwrite_partitions(user_days, path, ["date"])
+    """Store user-days partitioned by date, replacing only the dates present. A day holds
+    at most one row per distinct user, so hash clustering by date is safe."""
+    io.overwrite_partitions(user_days, path, ["date"], clustering="hash")
 
 
 def read_user_days(spark: SparkSession, path: str) -> DataFrame:
@@ -139,7 +140,7 @@ def read_user_days(spark: SparkSession, path: str) -> DataFrame:
 
 def write_summary(summary: DataFrame, path: str) -> None:
     """Store the summary partitioned by date; only the days present are replaced."""
-    io.overwrite_partitions(summary, path, ["date"])
+    io.overwrite_partitions(summary, path, ["date"], clustering="hash")
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:

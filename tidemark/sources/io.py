@@ -1,8 +1,9 @@
 """Sources and sinks: Parquet, Avro, JSON, CSV, catalog tables and versioned tables.
 
-Writers cluster rows by their partition columns with the REBALANCE hint, so adaptive
-execution can split a hot day across several tasks instead of writing it from one, and
-cap file size with ``maxRecordsPerFile``.
+Partitioned writers first cluster rows by their partition columns (see
+``cluster_for_write``): raw event tables use the REBALANCE hint, so adaptive execution can
+split a hot day across several tasks; derived tables with bounded partitions hash by the
+partition columns. File size is capped with ``maxRecordsPerFile``.
 """
 
 from __future__ import annotations
@@ -63,12 +64,33 @@ def scan_delta(spark: SparkSession, path: str, version: int | None = None) -> Da
         raise RuntimeError("the Delta Lake connector is not installed in this Spark session") from exc
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str], clustering: str = "rebalance") -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    ``rebalance``: adaptive execution splits heavy partitions over several tasks and merges
+    light ones; right for raw event tables, where one day can hold a third of the rows.
+    ``hash``: hash-partition by the partition columns over the session's shuffle
+    partitions, one writer task per group of partition values; right for derived tables
+    whose rows per partition are bounded by construction (one row per user and day, one
+    row per day), where it keeps many small partitions written in parallel.
+    """
+    if not partition_by:
+        return df
+    if clustering == "hash":
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, *partition_by)
+    if clustering == "rebalance":
+        return df.hint("rebalance", *partition_by)
+    raise ValueError(f"unknown clustering {clustering!r}")
+
+
 def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                  partition_by: Sequence[str] = (), codec: str = "snappy",
-                 dynamic: bool = False, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE) -> None:
+                 dynamic: bool = False, max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+                 clustering: str = "rebalance") -> None:
     """Write Parquet. With ``dynamic`` and mode overwrite, only partitions present in ``df``
     are replaced; other partitions of the folder keep their files."""
-    out = df.hint("rebalance", *partition_by) if partition_by else df
+    out = cluster_for_write(df, partition_by, clustering)
     w = (out.write.mode(mode).option("compression", codec)
          .option("maxRecordsPerFile", max_records_per_file))
     if dynamic:
@@ -78,9 +100,11 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], codec: str = "snappy") -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], codec: str = "snappy",
+                         clustering: str = "rebalance") -> None:
     """Replace only the partitions present in ``df``."""
-    sink_parquet(df, path, mode="overwrite", partition_by=partition_by, codec=codec, dynamic=True)
+    sink_parquet(df, path, mode="overwrite", partition_by=partition_by, codec=codec, dynamic=True,
+                 clustering=clustering)
 
 
 def sink_table(df: DataFrame, name: str, path: str, mode: str = "overwrite",
