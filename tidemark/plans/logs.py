@@ -228,3 +228,44 @@ SELECT process_name, CAST(mem_kb AS BIGINT) AS mem_kb, CAST(mem_kb // 1024 AS BI
        CAST(ROUND(CAST(mem_kb AS DECIMAL(38, 6)) * 100 / (SELECT SUM(kb) FROM k), 3) AS DECIMAL(6, 3)) AS pct
 FROM p
 """
+
+
+# --------------------------------------------------------------------------- server counters
+
+# (object name, counter name, metric label, divisor, unit): which collected counters the
+# report keeps and how it converts them.
+COUNTER_SPECS = [
+    ("Buffer Manager", "Page life expectancy", "page_life_expectancy", 1, "s"),
+    ("Memory Manager", "Total Server Memory (KB)", "total_server_memory", 1024, "MB"),
+    ("Memory Manager", "Target Server Memory (KB)", "target_server_memory", 1024, "MB"),
+]
+PLE_HEALTHY_ABOVE = 300
+
+
+def counter_report(spark: SparkSession, counters: DataFrame, specs=COUNTER_SPECS) -> DataFrame:
+    """Pick metrics from name/value counters collected across hosts, convert units and
+    flag page life expectancy at or below the health threshold. ``counters``: host,
+    captured_at, object_name, counter_name, cntr_value."""
+    spec = spark.createDataFrame(specs, "object_suffix string, counter_name string, metric string, divisor int, unit string")
+    j = counters.join(F.broadcast(spec),  # fixed list of metrics
+                      (F.col("object_name").endswith(F.col("object_suffix")))
+                      & (F.trim(counters["counter_name"]) == spec["counter_name"]))
+    value = (F.col("cntr_value") / F.col("divisor")).cast("decimal(20,2)")
+    status = (F.when(F.col("metric") != "page_life_expectancy", F.lit(None))
+              .when(F.col("cntr_value") > PLE_HEALTHY_ABOVE, "ok").otherwise("low"))
+    return j.select("host", "captured_at", "metric", value.alias("value"), "unit", status.alias("status"))
+
+
+def usage_drilldown(pages: DataFrame, allocation_units: DataFrame, partitions: DataFrame, objects: DataFrame,
+                    indexes: DataFrame) -> DataFrame:
+    """Cached pages attributed to tables and indexes through allocation unit -> partition
+    -> object and index, with page counts and MB (8 KB pages), largest first."""
+    chain = (pages.join(allocation_units, "allocation_unit_id")
+             .join(partitions, allocation_units["container_id"] == partitions["hobt_id"])
+             .join(objects, "object_id")
+             .join(indexes, ["object_id", "index_id"], "left"))
+    return (chain.groupBy("object_name", "index_id", "index_name")
+            .agg(F.count(F.lit(1)).alias("pages"))
+            .select("object_name", "index_id", "index_name", F.col("pages").cast("bigint"),
+                    (F.col("pages") * 8 / 1024).cast("decimal(20,3)").alias("mb"))
+            .orderBy(F.desc("pages"), "object_name", "index_id"))
