@@ -1,0 +1,333 @@
+"""General DataFrame operators used by the jobs: projections, filters, joins, aggregates,
+windows, top-k, set operations, generated series and scalar helpers.
+
+Each is a composition of built-in Spark operators, so Catalyst optimizes the combined plan:
+filters reach the scans, only referenced columns are read, and aggregates are partial
+before their shuffle.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+from tidemark.functions.expr import col_, wildcard_regex
+from tidemark.operators.series import band_count, month_starts, to_day
+
+# --------------------------------------------------------------------------- projections
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
+    """Select and rename: ``{new_name: source column name or expression}``."""
+    return df.select(*[col_(src).alias(new) for new, src in mapping.items()])
+
+
+def conform_schema(df: DataFrame, schema: StructType | str, strict: bool = False) -> DataFrame:
+    """Cast the named columns to declared types in one projection; ``strict`` raises on
+    bad values, otherwise they become NULL."""
+    st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    casts = {f.name: (F.col(f.name).cast(f.dataType) if strict else F.col(f.name).try_cast(f.dataType)).alias(f.name)
+             for f in st.fields if f.name in df.columns}
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields if f.name not in df.columns]
+    return df.select(*[casts.get(c, F.col(c)) for c in df.columns], *missing)
+
+
+def stamp_lineage(df: DataFrame, pipeline: str, load_time, ts: str | Column, part_col: str = "zPartKey") -> DataFrame:
+    """Add pipeline id, load time and the UTC day partition key of ``ts``."""
+    from tidemark.functions.expr import utc_date
+    return df.withColumns({"zPipeline": F.lit(pipeline), "zLoadDate": F.lit(load_time).cast("timestamp"),
+                           part_col: utc_date(col_(ts))})
+
+
+# --------------------------------------------------------------------------- filters
+
+def filter_in_list(df: DataFrame, col: str, values: Sequence, negate: bool = False) -> DataFrame:
+    """Membership in a literal list (a list held in a table is a semi/anti join)."""
+    cond = F.col(col).isin(list(values))
+    return df.where(~cond if negate else cond)
+
+
+def filter_pattern(df: DataFrame, col: str, pattern: str, kind: str = "like") -> DataFrame:
+    """LIKE, case-insensitive LIKE, wildcard ('*', '?', ignoring case) or regex match."""
+    c = F.col(col)
+    if kind == "like":
+        return df.where(c.like(pattern))
+    if kind == "ilike":
+        return df.where(c.ilike(pattern))
+    if kind == "wildcard":
+        return df.where(c.rlike(wildcard_regex(pattern)))
+    if kind == "regex":
+        return df.where(c.rlike(pattern))
+    raise ValueError(f"unknown pattern kind {kind!r}")
+
+
+def filter_date_window(df: DataFrame, col: str, start=None, end=None, lookback_days: int = 0,
+                       read_all: bool = False) -> DataFrame:
+    """Rows with ``col`` in [start - lookback, end), or all rows. On a partition column the
+    filter prunes partition folders."""
+    if read_all:
+        return df
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(col) >= F.lit(to_day(start) - dt.timedelta(days=lookback_days)))
+    if end is not None:
+        cond = cond & (F.col(col) < F.lit(to_day(end)))
+    return df.where(cond)
+
+
+def case_when(branches: Sequence[tuple[Column, object]], default=None) -> Column:
+    """Searched CASE: the first matching condition's value, else ``default``."""
+    (c0, v0), *rest = branches
+    e = F.when(c0, v0)
+    for c, v in rest:
+        e = e.when(c, v)
+    return e.otherwise(default) if default is not None else e
+
+
+def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    return df.na.fill(dict(defaults))
+
+
+# --------------------------------------------------------------------------- joins
+
+def join_band(facts: DataFrame, bands: DataFrame, value: str, lo: str, hi: str, width: float,
+              keys: Sequence[str] = (), how: str = "right") -> DataFrame:
+    """Range join ``lo <= value < hi`` for fixed-width bands starting at a known origin:
+    the band number is computed from the value, so the join is an equi-join on
+    (keys, band number) rather than a nested loop. ``bands`` carries ``band`` numbers."""
+    origin = bands.agg(F.min(lo)).scalar()
+    f = facts.withColumn("band", F.floor((F.col(value) - origin) / F.lit(width)).cast("bigint"))
+    return f.join(bands, [*keys, "band"], how)
+
+
+def join_theta(left: DataFrame, right: DataFrame, condition: Column, right_rows_bound: int | None = None) -> DataFrame:
+    """Join on a condition with no equality key. The right side is broadcast only when the
+    caller proves its size with ``right_rows_bound``; otherwise Spark picks the plan."""
+    r = F.broadcast(right) if right_rows_bound is not None and right_rows_bound <= 1_000_000 else right
+    return left.join(r, condition, "inner")
+
+
+def join_lateral(df: DataFrame, array_col: Column, alias: str = "item", outer: bool = False) -> DataFrame:
+    """CROSS APPLY over a per-row table function returning an array of structs: one row
+    per element; rows with no elements vanish unless ``outer``."""
+    gen = F.explode_outer(array_col) if outer else F.explode(array_col)
+    return df.select("*", gen.alias(alias))
+
+
+def join_semi(left: DataFrame, right: DataFrame, on, negate: bool = False) -> DataFrame:
+    """Rows whose key occurs (or, with ``negate``, does not occur) in ``right``."""
+    return left.join(right, on, "left_anti" if negate else "left_semi")
+
+
+def correlated_count(outer: DataFrame, inner: DataFrame, key: str, name: str = "n") -> DataFrame:
+    """Per-row count from a related table: aggregate once, then left join (no per-row
+    subquery)."""
+    agg = inner.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return outer.join(agg, key, "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
+
+
+# --------------------------------------------------------------------------- aggregates
+
+def count_rows(df: DataFrame, condition: Column | None = None) -> DataFrame:
+    d = df if condition is None else df.where(condition)
+    return d.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def global_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.agg(*[F.min(c).alias(f"min_{c}") for c in cols], *[F.max(c).alias(f"max_{c}") for c in cols])
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, name: str = "n_distinct") -> DataFrame:
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
+
+
+def distinct_string_agg(df: DataFrame, keys: Sequence[str], col: str, sep: str = ",", name: str = "values") -> DataFrame:
+    """A group's distinct non-NULL values, sorted, joined into one string."""
+    return df.groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_set(col)), sep).alias(name))
+
+
+def group_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], condition: Column) -> DataFrame:
+    return df.groupBy(*keys).agg(*aggs).where(condition)
+
+
+def pivot_max(df: DataFrame, key: str, category: str, value: str, categories: Sequence[str]) -> DataFrame:
+    """One column per listed category holding max(value); missing cells are NULL."""
+    return df.groupBy(key).pivot(category, list(categories)).agg(F.max(value))
+
+
+# --------------------------------------------------------------------------- windows
+
+def window_lag(df: DataFrame, order: str, col: str, offset: int = 1, partition: Sequence[str] = (),
+               name: str | None = None) -> DataFrame:
+    """Previous row's value. Without ``partition`` the window spans the whole input, so
+    use it only on already-aggregated rows (for example one per month)."""
+    w = Window.partitionBy(*partition).orderBy(order) if partition else Window.orderBy(order)
+    return df.withColumn(name or f"prev_{col}", F.lag(col, offset).over(w))
+
+
+def window_first_in_range(df: DataFrame, key: str, day: str, days: int = 1825, name: str = "first_in_range") -> DataFrame:
+    """Earliest day in the frame [d - days, d] of the same key."""
+    w = Window.partitionBy(key).orderBy(F.unix_date(F.col(day))).rangeBetween(-days, 0)
+    return df.withColumn(name, F.min(day).over(w))
+
+
+def window_count_preceding(df: DataFrame, key: str, day: str, days: int = 91, name: str = "prior_count") -> DataFrame:
+    """Rows of the same key in the frame [d - days, d - 1]; 0 when empty."""
+    w = Window.partitionBy(key).orderBy(F.unix_date(F.col(day))).rangeBetween(-days, -1)
+    return df.withColumn(name, F.count(F.col(key)).over(w))
+
+
+def sliding_time_window(df: DataFrame, keys: Sequence[str], ts: str, size: str, slide: str) -> DataFrame:
+    """Assign rows to overlapping time windows (a row lands in every window covering it)."""
+    return df.withColumn("window", F.window(F.col(ts), size, slide)).groupBy(*keys, "window")
+
+
+# --------------------------------------------------------------------------- sorts, top-k
+
+def top_k_counts(df: DataFrame, col: str, k: int) -> DataFrame:
+    """The ``k`` most frequent values with their counts; ties by value."""
+    return df.groupBy(col).count().orderBy(F.desc("count"), F.asc(col)).limit(k)
+
+
+def top_one_per_group(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Most frequent non-NULL value per key, ties going to the smaller value; one
+    aggregate over the (key, value) counts, no window."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(key).agg(F.min_by(col, F.struct((-F.col("n")).alias("neg_n"), F.col(col))).alias(col),
+                                   F.max("n").alias("n"))
+
+
+# --------------------------------------------------------------------------- set operations
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out
+
+
+def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.subtract(right)
+
+
+def is_subset(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
+    """Whether every row of ``left`` occurs in ``right`` (NULL-safe), as a scalar subquery."""
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    missing = left.join(right, cond, "left_anti")
+    return missing.agg(F.count(F.lit(1)) == 0).scalar()
+
+
+# --------------------------------------------------------------------------- generated series
+
+def numeric_bands(df: DataFrame, col: str, width: float = 5) -> DataFrame:
+    """Labelled bands starting at the column's minimum: ceil((max - min) / width) + 1 of
+    them, generated from one aggregated row."""
+    b = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
+    return (b.select("lo", F.explode(F.sequence(F.lit(0), band_count(F.col("lo"), F.col("hi"), width) - 1)).alias("band"))
+            .select("band", (F.col("lo") + F.col("band") * width).alias("band_lo"),
+                    (F.col("lo") + (F.col("band") + 1) * width).alias("band_hi"))
+            .withColumn("label", F.concat_ws(" - ", F.col("band_lo").cast("string"), F.col("band_hi").cast("string"))))
+
+
+def month_spine(df: DataFrame, ts: str) -> DataFrame:
+    """One row per calendar month across the data's span (month starts, inclusive)."""
+    b = df.agg(F.min(ts).alias("a"), F.max(ts).alias("b"))
+    return b.select(F.explode(month_starts(F.to_date("a"), F.to_date("b"))).alias("month_start")) \
+        .withColumn("label", F.date_format("month_start", "MMMM-yyyy"))
+
+
+# --------------------------------------------------------------------------- scalar helpers
+
+def epoch_ms_to_date(ms: str | Column) -> Column:
+    from tidemark.functions.expr import epoch_ms_to_timestamp, utc_date
+    return utc_date(epoch_ms_to_timestamp(ms))
+
+
+def format_datetime(c: str | Column, fmt: str) -> Column:
+    return F.date_format(col_(c), fmt)
+
+
+def shift_date(c: str | Column, n: int, unit: str = "day") -> Column:
+    """Add days (a date, i.e. midnight), months or years."""
+    c = col_(c)
+    if unit == "day":
+        return F.date_add(F.to_date(c), n)
+    if unit == "month":
+        return F.add_months(c, n)
+    if unit == "year":
+        return F.add_months(c, 12 * n)
+    raise ValueError(f"unknown unit {unit!r}")
+
+
+def bar(n: str | Column, char: str = "*") -> Column:
+    return F.repeat(F.lit(char), col_(n).cast("int"))
+
+
+def string_slice(c: str | Column, marker: str) -> Column:
+    """Text before the first ``marker`` (the whole text when absent), right-trimmed."""
+    return F.rtrim(F.substring_index(col_(c), marker, 1))
+
+
+def string_replace(c: str | Column, old: str, new: str, regex: bool = False) -> Column:
+    c = col_(c)
+    return F.regexp_replace(c, old, new) if regex else F.replace(c, F.lit(old), F.lit(new))
+
+
+def scale_units(c: str | Column, divisor: int, rounding: str = "divide", places: int = 2) -> Column:
+    """Unit conversion: plain division, integer division, ceiling, or half-even rounding."""
+    c = col_(c)
+    if rounding == "divide":
+        return c / F.lit(divisor)
+    if rounding == "div":
+        return F.floor(c / F.lit(divisor)).cast("bigint")
+    if rounding == "ceil":
+        return F.ceil(c / F.lit(divisor))
+    if rounding == "half_even":
+        return F.bround(c / F.lit(divisor), places)
+    raise ValueError(f"unknown rounding {rounding!r}")
+
+
+def split_explode(df: DataFrame, col: str, sep: str, name: str = "token") -> DataFrame:
+    """One row per token of a delimited string (``sep`` is a literal)."""
+    import re
+    return df.select("*", F.explode(F.split(F.col(col), re.escape(sep), -1)).alias(name))
+
+
+def json_extract(c: str | Column, paths: Mapping[str, str]) -> list[Column]:
+    """Nested JSON paths as text (NULL when missing). Path keys are bracket-quoted, so
+    keys with spaces and dots work: ``{"load_ms": "page meta/load. ms"}``."""
+    out = []
+    for name, p in paths.items():
+        jp = "$" + "".join(f"['{k}']" for k in p.split("/"))
+        out.append(F.get_json_object(col_(c), jp).alias(name))
+    return out
+
+
+# --------------------------------------------------------------------------- UDF surface
+
+def scalar_udf(fn: Callable, return_type: DataType | str, vectorized: bool = True):
+    """A caller's Python function as a UDF: Arrow-batched (pandas Series in and out) when
+    ``vectorized``, else an Arrow-optimized row function."""
+    if vectorized:
+        return F.pandas_udf(fn, return_type)
+    return F.udf(fn, return_type, useArrow=True)
+
+
+def grouped_map(df: DataFrame, keys: Sequence[str], fn: Callable, schema: StructType | str) -> DataFrame:
+    """A caller's pandas function per group. Every row of a group is held in one task's
+    memory, so use it only for groups with a known size bound."""
+    return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def cte_query(spark: SparkSession, views: Mapping[str, DataFrame], sql: str, **args) -> DataFrame:
+    """Run a statement (CTEs included) over DataFrames exposed as temporary views."""
+    for name, d in views.items():
+        d.createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or None)
