@@ -262,6 +262,8 @@ def restate_with_late_activity(spark: SparkSession, user_days_path: str, summary
              .where((F.col("d_total") != 0) | (F.col("d_new") != 0) | (F.col("d_res") != 0))
              .where((F.col("date") >= F.lit(to_day(start))) & (F.col("date") < F.lit(to_day(end)))))
     # Materialize the delta before the stored tables it was computed from are rewritten.
+    from tidemark.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     delta = delta.checkpoint()
     merged_days = merged_days.checkpoint()
 

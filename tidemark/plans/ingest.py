@@ -157,8 +157,11 @@ def _has_data(spark: SparkSession, p: str) -> bool:
 
 
 def capture_month_filter(year: int, month: int) -> Column:
-    """Rows of capture files whose folder date lies in the given month."""
-    return F.col("capture_path").rlike(rf"{year:04d}/{month:02d}/\d{{2}}/\d{{2}}/\d{{2}}/\d{{2}}\.[A-Za-z0-9]+$")
+    """Rows of capture files whose folder date lies in the given month. The plain
+    substring test is pushed into the Parquet scan; the anchored pattern then checks
+    the folder layout exactly."""
+    return (F.col("capture_path").contains(f"/{year:04d}/{month:02d}/")
+            & F.col("capture_path").rlike(rf"{year:04d}/{month:02d}/\d{{2}}/\d{{2}}/\d{{2}}/\d{{2}}\.[A-Za-z0-9]+$"))
 
 
 def capture_to_parquet(captures: DataFrame, year: int, month: int, user: str, out_path: str | None = None) -> DataFrame:

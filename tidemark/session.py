@@ -29,3 +29,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared work root for one run of ``job``."""
     return f"{work_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared work root when the context has no
+    checkpoint folder yet (the setting may have been given after the context started)."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = work_root(spark)
+    sc.setCheckpointDir(root)
+    return root
