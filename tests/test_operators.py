@@ -81,3 +81,18 @@ def test_scalar_helpers_and_udfs(spark):
 
     assert op.grouped_map(df, ["name"], rank, "name string, kb long, j string, r long").collect()[0]["r"] == 1
     assert op.conform_schema(df, "kb int, extra date").dtypes[1] == ("kb", "int")
+
+
+def test_table_lifecycle_and_record_flattening(spark, scratch):
+    from tidemark.plans.migration import flatten_records
+    from tidemark.sources import io
+    io.create_database(spark, "tidemark_t_life")
+    io.create_table(spark, "tidemark_t_life.t", "k int, v string", location=f"{scratch}/t")
+    io.insert_rows(io.inline_table(spark, [(1, "a"), (2, "b")], "k int, v string"), "tidemark_t_life.t")
+    assert spark.table("tidemark_t_life.t").count() == 2
+    io.drop_table(spark, "tidemark_t_life.t")
+    io.drop_database(spark, "tidemark_t_life")
+    nested = spark.createDataFrame([(("Acme", "C1"), ("https://x", "Site"))],
+                                   "parent struct<Name:string,Id:string>, web struct<Url:string,Description:string>")
+    r = flatten_records(nested, {"parent_name": "parent.Name", "websiteurl": "web.Url"}).collect()[0]
+    assert (r["parent_name"], r["websiteurl"]) == ("Acme", "https://x")

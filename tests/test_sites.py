@@ -46,3 +46,13 @@ def test_window_join_pairs_only_rows_inside_the_window(spark):
                                   "name string, ts string").withColumn("ts", F.col("ts").cast("timestamp"))
     got = sorted(str(r["ts"]) for r in sites.window_join(facts, trace, "at", "ts", ("login", "name"), 3600).collect())
     assert got == ["2024-01-01 09:00:01", "2024-01-01 10:00:00"]
+
+
+def test_running_instances_one_row_per_instance(spark):
+    subs = spark.createDataFrame([("u", "L1", "wf1", True), ("u", "L2", "wf2", False)],
+                                 "web_url string, list string, workflow string, enabled boolean")
+    inst = spark.createDataFrame([("wf1", "a", "Running"), ("wf1", "b", "Running"), ("wf1", "c", "Completed")],
+                                 "workflow string, instance_id string, status string")
+    got = sorted((r["workflow"], r["running"], r["instance_id"] or "") for r in
+                 sites.running_instance_report(subs, inst).collect())
+    assert got == [("wf1", 2, "a"), ("wf1", 2, "b"), ("wf2", 0, "")]

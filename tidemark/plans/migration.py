@@ -42,6 +42,15 @@ OPTION_FIELDS = [("new_stream", "Stream", "new_stream", True),
 CLOSED_PHASES = {"won": 3, "lost": 4, "cancelled": 4, "no bid": 4}
 
 
+# --------------------------------------------------------------------------- records
+
+def flatten_records(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Exported records to flat columns: ``{target: source path}``, where a path may
+    reach into nested lookup or URL values (``"parentcustomerid.Name"``,
+    ``"websiteurl.Url"``)."""
+    return df.select(*[F.col(src).alias(dst) for dst, src in mapping.items()])
+
+
 # --------------------------------------------------------------------------- lookups
 
 def name_index(dim: DataFrame, name_col: str, id_col: str) -> DataFrame:

@@ -80,16 +80,18 @@ def search_text(docs: DataFrame, pattern: str, modified_after=None, modified_bef
 
 
 def running_instance_report(subscriptions: DataFrame, instances: DataFrame) -> DataFrame:
-    """For each list's workflow subscription: the number and sorted ids of its running
-    instances (zero and an empty list when none). ``subscriptions``: web_url, list,
-    workflow, enabled; ``instances``: workflow, instance_id, status."""
-    running = (instances.where(F.col("status") == "Running")
-               .groupBy("workflow").agg(F.count(F.lit(1)).alias("running"),
-                                        F.array_sort(F.collect_list("instance_id")).alias("instance_ids")))
-    return (subscriptions.join(running, "workflow", "left")
-            .select("web_url", "list", "workflow", "enabled",
-                    F.coalesce("running", F.lit(0)).cast("bigint").alias("running"),
-                    F.coalesce("instance_ids", F.array().cast("array<string>")).alias("instance_ids")))
+    """For each list's workflow subscription, its running instances: one row per running
+    instance carrying the workflow's running count, and one row with count 0 and no
+    instance id for a workflow with none. Ids stay rows (no per-workflow array), so a
+    workflow with millions of instances is never gathered into one value.
+    ``subscriptions``: web_url, list, workflow, enabled; ``instances``: workflow,
+    instance_id, status."""
+    running = instances.where(F.col("status") == "Running").select("workflow", "instance_id")
+    counts = running.groupBy("workflow").agg(F.count(F.lit(1)).alias("running"))
+    per_sub = subscriptions.join(counts, "workflow", "left").withColumn(
+        "running", F.coalesce(F.col("running"), F.lit(0)).cast("bigint"))
+    return (per_sub.join(running, "workflow", "left")
+            .select("web_url", "list", "workflow", "enabled", "running", "instance_id"))
 
 
 def usage_snapshot(sites: DataFrame, as_of) -> DataFrame:

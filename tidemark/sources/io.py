@@ -159,6 +159,37 @@ def catalog_inventory(spark: SparkSession, database: str) -> DataFrame:
         rows, "database string, table_name string, format string, location string")
 
 
+def inline_table(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
+    """A typed table from literal rows (lookup lists, parameters)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{loc}")
+
+
+def create_table(spark: SparkSession, name: str, schema_ddl: str, partition_by: Sequence[str] = (),
+                 location: str | None = None) -> None:
+    """Create a Parquet table only if missing (external when ``location`` is given)."""
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    loc = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING PARQUET{parts}{loc}")
+
+
+def insert_rows(df: DataFrame, table: str, overwrite: bool = False) -> None:
+    """Append (or overwrite) rows into an existing table, matching columns by position."""
+    df.write.insertInto(table, overwrite=overwrite)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def drop_database(spark: SparkSession, name: str, cascade: bool = False) -> None:
+    spark.sql(f"DROP DATABASE IF EXISTS {name}{' CASCADE' if cascade else ''}")
+
+
 def sql_over_view(spark: SparkSession, df: DataFrame, name: str, sql: str, **args) -> DataFrame:
     """Expose a DataFrame to SQL under ``name`` and run ``sql`` (named parameters allowed)."""
     df.createOrReplaceTempView(name)
