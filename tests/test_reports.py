@@ -15,7 +15,7 @@ def test_favourite_rules(spark):
     rows = [(1, "sunglasses", "A"), (1, "sunglasses", "Z"), (1, "sunglasses", "A"),
             (2, "sunglasses", "B"), (2, "sunglasses", "A"), (3, "watches", "W"), (4, "sunglasses", None)]
     df = _purchases(spark, rows)
-    ref = {r["user_id"]: r["favourite"] for r in reports.favourite_brand(df, "sunglasses", "reference").collect()}
+    ref = {r["user_id"]: r["favourite"] for r in reports.favourite_brand(df, "sunglasses", "greatest_above_two").collect()}
     mode = {r["user_id"]: r["favourite"] for r in reports.favourite_brand(df, "sunglasses", "mode").collect()}
     assert ref == {1: "Z", 2: "A"} and mode == {1: "A", 2: "A"}
     piv = {r["user_id"]: (r["sunglasses"], r["watches"], r["handbags"])

@@ -70,7 +70,7 @@ def con(odd):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_its_reference_sql(spark, odd, con, name):
+def test_job_equals_its_result_sql(spark, odd, con, name):
     job, sql = CASES[name]
     df = job(spark, odd)
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)

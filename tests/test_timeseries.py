@@ -13,7 +13,7 @@ def _series(spark, rows):
                                  "web_id string, timestamp timestamp, counts bigint")
 
 
-# The two straight-line series of the reference example.
+# Two straight-line series whose resampled values are known exactly.
 S1 = [("a", dt.datetime(2018, 2, 1, 3, m), v) for m, v in [(0, 60), (3, 66), (5, 70), (8, 76)]]
 S2 = [("b", dt.datetime(2017, 6, 4, 1, m), v) for m, v in [(5, 10), (7, 20), (10, 35), (11, 40)]]
 

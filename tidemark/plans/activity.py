@@ -154,15 +154,27 @@ def run_daily_user_summary(spark: SparkSession, activity: DataFrame, out_dir: st
     """The flagship job: store the user-day table, then store the summary of [start, end),
     overwriting only those days, and return the stored summary of the range."""
     ud_path, sum_path = f"{out_dir}/user_days", f"{out_dir}/daily_summary"
-    # The user-days are kept for the classification instead of being listed back from
+    # The user-days are cached for the classification instead of being listed back from
     # one folder per day; a lost cached block is recomputed from the activity scan.
     user_days = daily_distinct_users(activity).persist()
-    write_user_days(user_days, ud_path)
+    user_days.count()
     summary = daily_user_summary(spark, user_days, start, end).persist()
-    write_summary(summary, sum_path)
+    # The two stored tables depend only on the cached user-days: write them as
+    # concurrent Spark jobs.
+    run_concurrently(lambda: write_user_days(user_days, ud_path), lambda: write_summary(summary, sum_path))
     return summary
 
 
+def run_concurrently(*actions) -> None:
+    """Submit independent Spark actions from separate driver threads so their jobs share
+    the cluster; the first failure is raised after all have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+    for f in futures:
+        f.result()
+
+
 # --------------------------------------------------------------------------- first visits
 
 def first_visits(identities: DataFrame) -> DataFrame:
@@ -347,7 +359,7 @@ def late_activity_restatement_job(spark: SparkSession, data_dir: str, cutoff: st
     return res.select("date", "total_users", "new_users", "existing_users", "resurrected_users")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 # DuckDB statements over the raw tables (registered as views under their own names) that
 # state what the jobs above return; the tests compare each job with its statement.
 

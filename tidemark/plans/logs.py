@@ -172,7 +172,7 @@ def memory_share_by_process_job(spark: SparkSession, data_dir: str) -> DataFrame
     return memory_share(process_lines(read_table(spark, data_dir, "collector_lines")))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 
 _TOKENS = r"regexp_split_to_array(regexp_replace(line, '^\s+', ''), '\s+')"
 PARSE_CONNECTIONS_SQL = rf"""

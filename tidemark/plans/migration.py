@@ -242,7 +242,7 @@ def crm_full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_refresh(spark, target, *args)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 
 def _user_lookup_sql(col: str) -> str:
     return f"""COALESCE((SELECT MIN(u.systemuserid) FROM crm_users u WHERE lower(u.fullname) = lower(o.{col})),

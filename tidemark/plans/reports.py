@@ -106,22 +106,22 @@ def _favourites(counts: DataFrame, rule: str) -> DataFrame:
         F.sum("n").alias("purchases"), F.max("brand").alias("top_brand"), mode.alias("mode_brand"))
     if rule == "mode":
         fav = F.col("mode_brand")
-    elif rule == "reference":
+    elif rule == "greatest_above_two":
         fav = F.when(F.col("purchases") > 2, F.col("top_brand")).otherwise(F.col("mode_brand"))
     else:
         raise ValueError(f"unknown favourite rule {rule!r}")
     return agg.select("user_id", "category", fav.alias("favourite"), F.col("purchases").cast("bigint"))
 
 
-def favourite_brand(purchases: DataFrame, category: str = "sunglasses", rule: str = "reference") -> DataFrame:
-    """Each user's favourite brand in ``category``. ``reference``: with over two purchases
+def favourite_brand(purchases: DataFrame, category: str = "sunglasses", rule: str = "greatest_above_two") -> DataFrame:
+    """Each user's favourite brand in ``category``. ``greatest_above_two``: with over two purchases
     the alphabetically greatest brand, else the most frequent; ``mode``: the most frequent.
     Ties go to the smaller brand."""
     return _favourites(_brand_counts(purchases, [category]), rule).select("user_id", "favourite", "purchases")
 
 
 def favourite_by_category(purchases: DataFrame, categories: Sequence[str] = CATEGORIES,
-                          rule: str = "reference") -> DataFrame:
+                          rule: str = "greatest_above_two") -> DataFrame:
     """One row per user, one favourite-brand column per category (NULL when none)."""
     fav = _favourites(_brand_counts(purchases, categories), rule)
     return fav.groupBy("user_id").pivot("category", list(categories)).agg(F.first("favourite"))
@@ -294,7 +294,7 @@ def missing_key_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favourite_brand_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return favourite_brand(read_table(spark, data_dir, "brand_purchases"), "sunglasses", "reference")
+    return favourite_brand(read_table(spark, data_dir, "brand_purchases"), "sunglasses", "greatest_above_two")
 
 
 def favourite_brand_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def soft_delete_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("conv_id", "turn", "deleted")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 
 _SIG = """
 WITH u AS (SELECT user_id, COALESCE(string_agg(DISTINCT action, ',' ORDER BY action), '') AS actions
@@ -389,7 +389,7 @@ GROUP BY changed
 
 def _fav_sql(categories: Sequence[str], rule: str) -> str:
     cats = ", ".join(f"'{c}'" for c in categories)
-    fav = ("CASE WHEN purchases > 2 THEN top_brand ELSE mode_brand END" if rule == "reference" else "mode_brand")
+    fav = ("CASE WHEN purchases > 2 THEN top_brand ELSE mode_brand END" if rule == "greatest_above_two" else "mode_brand")
     return f"""
 WITH c AS (SELECT user_id, category, brand, COUNT(*) AS n FROM brand_purchases
            WHERE category IN ({cats}) AND brand IS NOT NULL GROUP BY ALL),
@@ -400,13 +400,13 @@ SELECT user_id, category, {fav} AS favourite, CAST(purchases AS BIGINT) AS purch
 """
 
 
-FAVOURITE_BRAND_SQL = f"SELECT user_id, favourite, purchases FROM ({_fav_sql(['sunglasses'], 'reference')}) f"
+FAVOURITE_BRAND_SQL = f"SELECT user_id, favourite, purchases FROM ({_fav_sql(['sunglasses'], 'greatest_above_two')}) f"
 FAVOURITE_BRAND_MODE_SQL = f"SELECT user_id, favourite, purchases FROM ({_fav_sql(['sunglasses'], 'mode')}) f"
 FAVOURITE_BRAND_BY_CATEGORY_SQL = f"""
 SELECT user_id, MAX(CASE WHEN category = 'sunglasses' THEN favourite END) AS sunglasses,
        MAX(CASE WHEN category = 'watches' THEN favourite END) AS watches,
        MAX(CASE WHEN category = 'handbags' THEN favourite END) AS handbags
-FROM ({_fav_sql(CATEGORIES, 'reference')}) f GROUP BY user_id
+FROM ({_fav_sql(CATEGORIES, 'greatest_above_two')}) f GROUP BY user_id
 """
 MONTHLY_AMOUNT_HISTOGRAM_SQL = """
 WITH r AS (SELECT amount AS v, CAST(sale_date AS DATE) AS d FROM brand_purchases WHERE amount IS NOT NULL),

@@ -257,7 +257,7 @@ def stream_publish_activity_job(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(f"{run}/messages").select("key", "value")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- result SQL
 
 DEVICE_FEED_ROUTING_SQL = """
 SELECT 'telemetry' AS route, EventProcessedUtcTime, PartitionId, EventEnqueuedUtcTime, employee_id, first_name,
