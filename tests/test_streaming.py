@@ -60,3 +60,31 @@ def test_messages_hold_non_null_columns_as_json(spark):
     m = jobs.message_value(df).collect()[0]
     assert m["key"] == "t1"
     assert m["value"] == '{"tracking_id":"t1","activity_datetime":"2024-01-01T00:00:00.123456Z","zPartKey":"2024-01-01"}'
+
+
+def test_stream_to_bronze_resumes_without_loss_or_duplicates(spark, scratch):
+    import json
+    from tidemark.plans import ingest
+
+    def captures(n0, n):
+        # made-up capture rows: one event per message, bodies in the envelope format
+        rows = []
+        for i in range(n0, n0 + n):
+            body = {"context": {"user": {"id": f"u{i % 3}"}}, "created": 1, "injested": 1719792000000 + i * 1000,
+                    "type": "view", "uuid": f"id-{i}"}
+            rows.append((i, str(i), dt.datetime(2024, 7, 1, tzinfo=UTC), 0, "capture/x.avro", json.dumps(body).encode()))
+        return spark.createDataFrame(rows, "sequence_number bigint, hub_offset string, enqueued_time timestamp, "
+                                           "hub_partition int, capture_path string, body binary")
+
+    inbox, bronze, ck = f"{scratch}/inbox", f"{scratch}/bronze", f"{scratch}/ck"
+    schema = captures(0, 1).schema
+    captures(0, 5).write.parquet(f"{inbox}/a")
+    jobs.stream_bronze(jobs.stream_files(spark, inbox, schema, recursiveFileLookup="true"), bronze, ck, "P")
+    jobs.stream_bronze(jobs.stream_files(spark, inbox, schema, recursiveFileLookup="true"), bronze, ck, "P")
+    captures(5, 4).write.parquet(f"{inbox}/b")
+    jobs.stream_bronze(jobs.stream_files(spark, inbox, schema, recursiveFileLookup="true"), bronze, ck, "P")
+    got = sorted(r["tracking_id"] for r in spark.read.parquet(bronze).collect())
+    assert got == sorted(f"id-{i}" for i in range(9))
+    want = ingest.flatten_captures(captures(0, 9), "P", "2025-01-01 00:00:00").drop("zLoadDate")
+    cols = want.columns
+    assert sorted(spark.read.parquet(bronze).select(*cols).collect()) == sorted(want.select(*cols).collect())

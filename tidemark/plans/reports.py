@@ -172,13 +172,17 @@ def age_bands(device_feed: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- table counts
 
-COUNT_QUERY = ("SELECT :table_name AS table_name, count(*) AS row_count, "
+COUNT_QUERY = ("SELECT :label AS table_name, count(*) AS row_count, "
                "max(IDENTIFIER(:time_col)) AS latest FROM IDENTIFIER(:table_name)")
 
 
-def parameterized_table_count(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> DataFrame:
-    """One statement shape run against each (view, time column) named at run time."""
-    parts = [spark.sql(COUNT_QUERY, args={"table_name": t, "time_col": c}) for t, c in tables]
+def parameterized_table_count(spark: SparkSession, tables: Sequence[tuple[str, str]],
+                              labels: Sequence[str] | None = None) -> DataFrame:
+    """One statement shape run against each (table or view, time column) named at run
+    time; ``labels`` name the tables in the output (default: the names themselves)."""
+    names = list(labels) if labels is not None else [t for t, _ in tables]
+    parts = [spark.sql(COUNT_QUERY, args={"table_name": t, "time_col": c, "label": lbl})
+             for (t, c), lbl in zip(tables, names)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -314,10 +318,15 @@ def age_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameterized_table_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    import uuid
     specs = [("activity", "zLoadDate"), ("captures", "enqueued_time"), ("status_events", "timestamp")]
-    for t, _ in specs:
-        read_table(spark, data_dir, t).createOrReplaceTempView(t)
-    return parameterized_table_count(spark, specs)
+    suffix = uuid.uuid4().hex[:12]
+    views = []
+    for t, c in specs:
+        view = f"tidemark_{t}_{suffix}"
+        read_table(spark, data_dir, t).createOrReplaceTempView(view)
+        views.append((view, c))
+    return parameterized_table_count(spark, views, labels=[t for t, _ in specs])
 
 
 def sql_over_parquet_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
