@@ -67,3 +67,22 @@ def test_distinct_captures_drops_exact_copies_only(spark):
     caps = _captures(spark)
     out = ingest.distinct_captures(caps.unionByName(caps.limit(3)))
     assert out.count() == caps.count()
+
+
+def test_capture_month_reads_only_that_months_avro_folders(spark, scratch):
+    from tidemark.sources.io import AVRO_FORMAT
+    caps = _captures(spark).drop("capture_path")
+    # made-up capture files: one in July, one in December
+    caps.where("sequence_number < 4").coalesce(1).write.format(AVRO_FORMAT).save(f"{scratch}/s1")
+    caps.where("sequence_number >= 4").coalesce(1).write.format(AVRO_FORMAT).save(f"{scratch}/s2")
+    import glob
+    import os
+    for src, month in (("s1", "07"), ("s2", "12")):
+        f = [p for p in glob.glob(f"{scratch}/{src}/*.avro")][0]
+        dst = f"{scratch}/root/capture/hub/activity/0/2024/{month}/01/00/00/00.avro"
+        os.makedirs(os.path.dirname(dst), exist_ok=True)
+        os.rename(f, dst)
+    dec = ingest.read_capture_month(spark, f"{scratch}/root", 2024, 12)
+    got = sorted(r["sequence_number"] for r in dec.collect())
+    assert got == [4, 5, 6, 7]
+    assert all("/2024/12/" in r["capture_path"] for r in dec.collect())

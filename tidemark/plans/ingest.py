@@ -179,6 +179,15 @@ def capture_to_parquet(captures: DataFrame, year: int, month: int, user: str, ou
     return out
 
 
+def read_capture_month(spark: SparkSession, capture_root: str, year: int, month: int) -> DataFrame:
+    """Capture rows of one month from Avro capture files laid out as
+    ``<root>/<capture>/<namespace>/<hub>/<partition>/yyyy/MM/dd/HH/mm/ss.avro``. The month
+    is part of the path glob, so only that month's folders are listed and read."""
+    glob = f"{capture_root.rstrip('/')}/*/*/*/*/{year:04d}/{month:02d}/*/*/*/*.avro"
+    rows = io.scan_avro(spark, glob)
+    return rows.withColumn("capture_path", F.col("_metadata.file_path"))
+
+
 def context_paths(captures: DataFrame) -> DataFrame:
     """Chosen context paths as JSON text, including keys with dots and spaces."""
     dec = decode_captures(captures).where(F.col("ok"))
