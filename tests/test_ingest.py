@@ -86,3 +86,21 @@ def test_capture_month_reads_only_that_months_avro_folders(spark, scratch):
     got = sorted(r["sequence_number"] for r in dec.collect())
     assert got == [4, 5, 6, 7]
     assert all("/2024/12/" in r["capture_path"] for r in dec.collect())
+
+
+def test_delta_publish_fails_clearly_without_the_connector(spark, scratch):
+    import pytest
+    df = spark.createDataFrame([("t", None, "u", "view", "p", "e", dt.date(2024, 1, 1))],
+                               "tracking_id string, activity_datetime timestamp, user_id string, action string, "
+                               "page_url string, page_element string, zPartKey date")
+    try:
+        spark.read.format("delta")
+        has_delta = spark._jvm.java.lang.Class.forName("io.delta.sql.DeltaSparkSessionExtension") is not None
+    except Exception:
+        has_delta = False
+    if has_delta:
+        out = ingest.publish_activity_delta(spark, df, f"{scratch}/d")
+        assert out.count() == 1 and "page_element" in out.columns
+    else:
+        with pytest.raises(RuntimeError, match="Delta Lake connector is not installed"):
+            ingest.publish_activity_delta(spark, df, f"{scratch}/d")

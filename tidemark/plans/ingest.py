@@ -372,3 +372,25 @@ CAPTURE_TO_DAILY_SUMMARY_SQL = act.summary_sql(act.lifecycle_sql(CAPTURE_USER_DA
 DISTINCT_CAPTURE_ROWS_SQL = """
 SELECT DISTINCT sequence_number, hub_offset, enqueued_time, hub_partition, capture_path, body FROM captures
 """
+
+
+# --------------------------------------------------------------------------- Delta publishing
+
+DELTA_COLUMNS = ["tracking_id", "activity_datetime", "user_id", "action", "page_url", "page_element", "zPartKey"]
+
+
+def publish_activity_delta(spark: SparkSession, activity: DataFrame, path: str) -> DataFrame:
+    """Overwrite a Delta table with the activity feed, first without ``page_element``,
+    then with every column, letting the schema grow; returns the current snapshot. Earlier
+    versions stay readable with ``io.scan_delta(spark, path, version=n)``. Raises a clear
+    error when the Delta connector is not installed."""
+    rows = activity.select(*DELTA_COLUMNS)
+    io.sink_delta(rows.drop("page_element"), path, mode="overwrite", merge_schema=True)
+    io.sink_delta(rows, path, mode="overwrite", merge_schema=True)
+    return io.scan_delta(spark, path).select(*DELTA_COLUMNS)
+
+
+def activity_delta_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.session import new_run_dir
+    return publish_activity_delta(spark, read_table(spark, data_dir, "activity"),
+                                  f"{new_run_dir(spark, 'delta_publish')}/activity")
