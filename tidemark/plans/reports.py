@@ -355,7 +355,9 @@ def soft_delete_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{_run(spark, 'soft_delete')}/messages"
     flagged.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
-    stored.agg(F.count_if(F.col("deleted")).alias("marked")).collect()  # the report of rows marked
+    # The report of the run: rows kept and rows marked deleted.
+    (stored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("deleted")).alias("marked"))
+     .write.mode("errorifexists").parquet(f"{path}_report"))
     return stored.select("conv_id", "turn", "deleted")
 
 
