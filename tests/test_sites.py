@@ -56,3 +56,14 @@ def test_running_instances_one_row_per_instance(spark):
     got = sorted((r["workflow"], r["running"], r["instance_id"] or "") for r in
                  sites.running_instance_report(subs, inst).collect())
     assert got == [("wf1", 2, "a"), ("wf1", 2, "b"), ("wf2", 0, "")]
+
+
+def test_sync_overwrites_matched_rows_only(spark):
+    target = spark.createDataFrame([("Ann Lee", "old", None), ("Bo Ng", "keep", None)],
+                                   "name string, title string, phone string")
+    # made-up master entries; one name appears twice with different case
+    master = spark.createDataFrame([("ANN LEE", "Lead&nbsp;Dev", ["1", "2"]), ("ann lee", "Dev", ["3"])],
+                                   "name string, t string, phones array<string>")
+    got = {r["name"]: (r["title"], r["phone"]) for r in
+           sites.sync_attributes(target, master, "name", {"title": "t", "phone": "phones"}).collect()}
+    assert got == {"Ann Lee": ("Lead Dev", "1;2"), "Bo Ng": ("keep", None)}

@@ -127,16 +127,18 @@ def nested_inventory(sites: DataFrame, kind: str) -> DataFrame:
 def sync_attributes(target: DataFrame, master: DataFrame, key: str, mapping: dict[str, str]) -> DataFrame:
     """Overwrite mapped fields of matched target rows from the master list: '&nbsp;' is
     cleaned to a space, array values are joined with ';' (pictures take the first); rows
-    without a master match keep their values."""
-    m = master.select(F.col(key).alias("_mk"),
-                      *[F.col(src).alias(f"_m_{dst}") for dst, src in mapping.items()])
-    j = target.join(m, F.lower(F.col(key)) == F.lower(F.col("_mk")), "left")
+    without a master match keep their values. Keys match ignoring case; a key repeated in
+    the master keeps one deterministic entry (the greatest), so no target row is doubled."""
+    vals = F.max(F.struct(*[F.col(src).alias(f"_m_{dst}") for dst, src in mapping.items()])).alias("_v")
+    m = (master.groupBy(F.lower(F.col(key)).alias("_mk")).agg(vals)
+         .select("_mk", *[F.col(f"_v._m_{dst}").alias(f"_m_{dst}") for dst in mapping]))
+    j = target.join(m, F.lower(F.col(key)) == F.col("_mk"), "left")
     matched = F.col("_mk").isNotNull()
+    types = dict(m.dtypes)
     out = j
     for dst in mapping:
         v = F.col(f"_m_{dst}")
-        dtype = dict(m.dtypes)[f"_m_{dst}"]
-        if dtype.startswith("array"):
+        if types[f"_m_{dst}"].startswith("array"):
             v = F.get(v, 0) if dst.lower().startswith("picture") else F.array_join(v, ";")
         v = F.regexp_replace(v.cast("string"), "&nbsp;", " ")
         out = out.withColumn(dst, F.when(matched, v).otherwise(F.col(dst)))
