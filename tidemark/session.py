@@ -13,12 +13,13 @@ def pin_utc(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or, when that is unset, the
+    checkpoint folder set on the context).
 
     On a cluster this is a distributed file system path visible to every executor, so
     intermediate tables written there survive the loss of any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
