@@ -112,3 +112,13 @@ def test_top_pages_ranks_by_views_then_url(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), (None,)], "page_url string")
     got = [(r["rank"], r["page_url"], r["views"]) for r in act.top_pages(df, 2).collect()]
     assert got == [(1, "a", 2), (2, "b", 2)]
+
+
+def test_approximate_monthly_users_stay_within_bounds_on_large_months(spark):
+    n = {1: 5000, 2: 80, 3: 1500}
+    rows = spark.range(0, 5000).selectExpr("id").crossJoin(spark.createDataFrame([(m,) for m in n], "m int")) \
+        .where("id < CASE m WHEN 1 THEN 5000 WHEN 2 THEN 80 ELSE 1500 END") \
+        .selectExpr("cast(id as string) AS user", "make_date(2024, m, 1) AS date", "0 AS anonymous")
+    got = {r["month"]: r["approx_users"] for r in act.approx_monthly_active_users(rows).collect()}
+    assert got[2] == 80.0
+    assert all(abs(got[m] - n[m]) <= 0.05 * n[m] for m in n)

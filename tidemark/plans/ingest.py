@@ -148,7 +148,8 @@ def backfill_range(spark: SparkSession, captures: DataFrame, bronze_path: str, s
     rows = flatten_captures(src, pipeline, load_time)
     in_range = (F.col("zPartKey") >= F.lit(s)) & (F.col("zPartKey") < F.lit(e))
     io.overwrite_partitions(rows.where(in_range), bronze_path, ["zPartKey"])
-    return spark.read.parquet(bronze_path).where(in_range)
+    # Read back with the bronze schema: a range without rows leaves no file to infer from.
+    return spark.read.schema(rows.schema).parquet(bronze_path).where(in_range).select(*rows.columns)
 
 
 def _has_data(spark: SparkSession, p: str) -> bool:
