@@ -232,8 +232,8 @@ def capture_to_parquet_job(spark: SparkSession, data_dir: str, year: int = 2024,
                            user: str = "10000001") -> DataFrame:
     from tidemark.session import new_run_dir
     out = f"{new_run_dir(spark, 'capture_extract')}/extract"
-    capture_to_parquet(read_table(spark, data_dir, "captures"), year, month, user, out)
-    return spark.read.parquet(out)
+    extract = capture_to_parquet(read_table(spark, data_dir, "captures"), year, month, user, out)
+    return spark.read.schema(extract.schema).parquet(out)
 
 
 def flatten_activity_bronze_job(spark: SparkSession, data_dir: str, pipeline: str = DEFAULT_PIPELINE,

@@ -221,7 +221,9 @@ def stream_capture_to_bronze_job(spark: SparkSession, data_dir: str) -> DataFram
     for _ in range(2):
         stream_bronze(stream_files(spark, data_dir, schema, glob="captures.parquet"), f"{run}/bronze",
                       f"{run}/_checkpoint", ingest.DEFAULT_PIPELINE)
-    return spark.read.parquet(f"{run}/bronze").select(
+    bronze_schema = ingest.flatten_captures(spark.createDataFrame([], schema), ingest.DEFAULT_PIPELINE,
+                                            F.current_timestamp()).schema
+    return spark.read.schema(bronze_schema).parquet(f"{run}/bronze").select(
         "tracking_id", "activity_datetime", "type", "user_id", "anonymous_id", "request_clientIP", "page_url",
         "context", "zPipeline", "zLoadDate", "zPartKey")
 
@@ -254,7 +256,7 @@ def stream_publish_activity_job(spark: SparkSession, data_dir: str) -> DataFrame
     for _ in range(2):
         stream_publish(stream_files(spark, data_dir, schema, glob="activity.parquet"), f"{run}/_checkpoint",
                        sink_path=f"{run}/messages")
-    return spark.read.parquet(f"{run}/messages").select("key", "value")
+    return spark.read.schema("key string, value string").parquet(f"{run}/messages").select("key", "value")
 
 
 # --------------------------------------------------------------------------- result SQL
