@@ -88,3 +88,12 @@ def test_stream_to_bronze_resumes_without_loss_or_duplicates(spark, scratch):
     want = ingest.flatten_captures(captures(0, 9), "P", "2025-01-01 00:00:00").drop("zLoadDate")
     cols = want.columns
     assert sorted(spark.read.parquet(bronze).select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_routes_read_empty_before_any_batch(spark, scratch):
+    schema = spark.createDataFrame([], FEED).schema
+    fields = {f.name: f.dataType.simpleString() for f in schema.fields}
+    schemas = {n: ", ".join(f"`{c}` {fields[c]}" for c in cols) + ", batch_id bigint"
+               for n, (_, cols) in jobs.DEVICE_ROUTES.items()}
+    sinks = {n: f"{scratch}/never/{n}" for n in jobs.DEVICE_ROUTES}
+    assert jobs.read_routes(spark, sinks, schemas).count() == 0

@@ -89,9 +89,13 @@ def route_device_feed(stream: DataFrame, sinks: dict[str, str], checkpoint: str,
 def read_routes(spark: SparkSession, sinks: dict[str, str], schemas: dict[str, str]) -> DataFrame:
     """All routed rows as one table: the route name, then the routed columns (NULL where
     a route does not carry a column)."""
+    from tidemark.sources import files
     out = None
     for name in DEVICE_ROUTES:
-        df = spark.read.schema(schemas[name]).parquet(sinks[name]).drop("batch_id")
+        if files.exists(spark, sinks[name]):
+            df = spark.read.schema(schemas[name]).parquet(sinks[name]).drop("batch_id")
+        else:  # no batch has run yet
+            df = spark.createDataFrame([], schemas[name]).drop("batch_id")
         df = df.select(F.lit(name).alias("route"),
                        *[(F.col(c) if c in df.columns else F.lit(None)).alias(c) for c in ROUTED_COLUMNS])
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
