@@ -81,3 +81,11 @@ def test_repair_refuses_to_publish_on_a_count_mismatch(spark, scratch, monkeypat
         mt.repair_partition_types(spark, root, "2024-06-01", "2024-06-02", {"user_id": mt.to_string_type},
                                   keep=["tracking_id", "user_id", "zPartKey"])
     assert sorted(day1().collect()) == before
+
+
+def test_missing_partitions_of_a_table_without_data_files(spark, scratch):
+    root = f"{scratch}/empty"
+    files.touch(spark, f"{root}/_SUCCESS")
+    files.touch(spark, f"{root}/zPartKey=2024-06-01/_SUCCESS")
+    got = [r["missing_day"] for r in mt.missing_partitions(spark, root, "2024-06-01", "2024-06-03").collect()]
+    assert sorted(got) == [dt.date(2024, 6, 1), dt.date(2024, 6, 2)]

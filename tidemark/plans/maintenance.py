@@ -251,8 +251,12 @@ def repair_partition_types(spark: SparkSession, root: str, start, end, casts: di
 
 def missing_partitions(spark: SparkSession, root: str, start, end, part_col: str = "zPartKey") -> DataFrame:
     """Days of [start, end) with no data file under their partition folder."""
-    present = partition_files(spark, root).select(F.col(part_col).alias("missing_day")).distinct()
-    return date_spine(spark, start, end, name="missing_day").join(present, "missing_day", "left_anti")
+    spine = date_spine(spark, start, end, name="missing_day")
+    listing = partition_files(spark, root)
+    if part_col not in listing.columns:  # no partition folder holds a data file
+        return spine
+    present = listing.select(F.col(part_col).alias("missing_day")).distinct()
+    return spine.join(present, "missing_day", "left_anti")
 
 
 def compact_table(spark: SparkSession, src: str, dst: str, part_col: str = "zPartKey",
