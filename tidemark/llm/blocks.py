@@ -18,14 +18,19 @@ def bucket_count(spark: SparkSession) -> int:
     return 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def block_rows(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with the entries of columns whose key falls in it.
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash, from its high 32 bits.
 
-    The bucket comes from the high 32 bits of the key, so the low 32 bits tell the keys of
-    one bucket apart but for about one pair in four billion. Callers that verify what they
-    match send only those.
+    The low 32 bits then tell the hashes of one bucket apart but for about one pair in four
+    billion; callers that verify what they match exchange only those.
     """
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets < 1 << 16 else np.uint32)
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def block_rows(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with the entries of columns that belong to it as bytes."""
+    if len(bucket) and bucket.max() < 1 << 16:
+        bucket = bucket.astype(np.uint16)  # sorts in linear time
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     out = [pa.array(found.astype(np.int32))]

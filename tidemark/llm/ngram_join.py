@@ -166,7 +166,7 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
                 keys, owner, band = signatures(grams, bounds, next_band)
                 once = np.isin(owner, first)
                 if once.any():
-                    yield blocks.block_rows(keys[once], buckets, key=keys[once].astype(np.uint32), node=nodes[owner[once]], band=band[once])
+                    yield blocks.block_rows(blocks.bucket_of(keys[once], buckets), key=keys[once].astype(np.uint32), node=nodes[owner[once]], band=band[once])
 
     def meet(table: pa.Table) -> pa.Table:
         key, node, band = blocks.unpack(table, key=np.uint32, node=np.int64, band=np.uint8)

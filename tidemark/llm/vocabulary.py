@@ -46,7 +46,7 @@ def word_blocks(docs: DataFrame, entries: Callable[[pa.RecordBatch, np.ndarray,
                 size = len(waiting[0][0]) // 2
         words, groups, counts = summed(*map(np.concatenate, zip(*waiting)))
         if len(words):
-            yield blocks.block_rows(words, buckets, word=words, group=groups, count=counts)
+            yield blocks.block_rows(blocks.bucket_of(words, buckets), word=words, group=groups, count=counts)
 
     return docs.mapInArrow(count, "bucket int, word binary, group binary, count binary")
 
