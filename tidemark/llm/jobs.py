@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import (html_extraction, language_id, lm_scoring, ngram_join, packing,
-                          quality_rules, source_mixing, vector_search)
+from tidemark.llm import (html_extraction, language_id, lm_scoring, ngram_join, packing, paragraph_dedup,
+                          quality_rules, source_mixing, suffix_dedup, vector_search)
 from tidemark.sources.tables import read_table
 
 
@@ -48,3 +48,13 @@ def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def repeated_paragraphs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paragraphs that several documents share, with the first document of each group."""
+    return paragraph_dedup.repeated_paragraphs(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document earlier documents already have, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")

@@ -9,7 +9,7 @@ of each group gives one signature, and every linked pair shares at least one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -140,14 +140,34 @@ def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "node"])
 
 
+#: What :func:`similar` needs to know of each set.
+SETS = "node long, size long, sketch binary, grams binary"
+
+
+def described(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    grams, bounds = ngram_sets(data, offsets)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(set_ids(grams, bounds)), pa.array(np.diff(bounds)),
+         pa.array([row.tobytes() for row in sketches(grams, bounds)], pa.binary()),
+         pa.array([grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+        names=["node", "size", "sketch", "grams"])
+
+
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, data, offsets in text_slices(batches, "text"):
-        grams, bounds = ngram_sets(data, offsets)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(set_ids(grams, bounds)), pa.array(np.diff(bounds)),
-             pa.array([row.tobytes() for row in sketches(grams, bounds)], pa.binary()),
-             pa.array([grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
-            names=["node", "size", "sketch", "grams"])
+        yield described(data, offsets)
+
+
+def entries_that_meet(key: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Numbers of the entries whose key two or more nodes have, one for each key and node."""
+    order = np.argsort(key)
+    same = np.zeros(len(key) + 1, bool)
+    same[1:-1] = key[order[1:]] == key[order[:-1]]
+    order = order[same[1:] | same[:-1]]
+    order = order[np.lexsort((node[order], key[order]))]
+    order = order[blocks.run_starts(key[order], node[order])]
+    _, inverse, count = np.unique(key[order], return_inverse=True, return_counts=True)
+    return order[count[inverse] > 1]
 
 
 def shared_signatures(docs: DataFrame) -> DataFrame:
@@ -170,14 +190,7 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
 
     def meet(table: pa.Table) -> pa.Table:
         key, node, band = blocks.unpack(table, key=np.uint32, node=np.int64, band=np.uint8)
-        order = np.argsort(key)
-        same = np.zeros(len(key) + 1, bool)
-        same[1:-1] = key[order[1:]] == key[order[:-1]]
-        order = order[same[1:] | same[:-1]]
-        order = order[np.lexsort((node[order], key[order]))]
-        order = order[blocks.run_starts(key[order], node[order])] if len(order) else order
-        _, inverse, count = np.unique(key[order], return_inverse=True, return_counts=True)
-        order = order[count[inverse] > 1]
+        order = entries_that_meet(key, node)
         bucket, band = table.column("bucket")[0].as_py(), band[order]
         return pa.table({"signature": (np.int64(bucket) << np.int64(32)) | key[order].astype(np.int64),
                          "node": node[order], "spare": group_count(band) - differences(band) // 2})
@@ -283,6 +296,13 @@ def second_pairs(shared: DataFrame, sets: DataFrame, components: DataFrame) -> D
     return dealt.groupBy("signature", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
+def linked_components(shared: DataFrame, sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(node, component) for all nodes that links join, given the signatures that they share."""
+    links = stored(similar(first_pairs(shared), sets), "links")
+    more = stored(similar(second_pairs(shared, sets, node_components(links)), sets), "more-links")
+    return node_components(links.union(more))
+
+
 def similarity_classes(docs: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) by links between their sets of word 5-grams.
 
@@ -297,10 +317,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     nodes = shared.select("node").distinct()
     examples = sizes.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = stored(docs.join(examples, "doc_id", "left_semi").select("text")
-                  .mapInArrow(describe, "node long, size long, sketch binary, grams binary"), "sets")
-    links = stored(similar(first_pairs(shared), sets), "links")
-    more = stored(similar(second_pairs(shared, sets, node_components(links)), sets), "more-links")
-    filled = sizes.where("n_shingles > 0").join(node_components(links.union(more)), "node", "left")
+                  .mapInArrow(describe, SETS), "sets")
+    filled = sizes.where("n_shingles > 0").join(linked_components(shared, sets, stored), "node", "left")
     filled = filled.withColumn("component", F.coalesce("component", "node"))
     least = filled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (filled.join(least, "component").select("doc_id", "n_shingles", "component_id")

@@ -138,9 +138,10 @@ def repeated_around(before: np.ndarray, after: np.ndarray, room_before: np.ndarr
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove from each document (doc_id, text) the strings that earlier documents have.
 
-    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept, the remaining bytes.
+    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the remaining bytes) and kept,
+    the remaining text.
     Every byte in a string of 50 bytes that also starts in a document with a smaller doc_id
-    goes; matches never cross documents. Cutting may leave incomplete characters in kept. A
+    goes; matches never cross documents. Where a cut leaves part of a character, kept lacks it. A
     null text is empty; an empty table gives no rows; other columns are ignored. Rows that
     repeat a doc_id don't remove each other's text.
     """
@@ -218,7 +219,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 np.add.at(change, np.minimum(end[own], len(text)), -1)
                 gone = np.cumsum(change)[:-1] > 0
                 kept = text[~gone].tobytes()
-                rows.append((doc_id, len(text), len(text) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest(), kept))
+                rows.append((doc_id, len(text), len(text) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
         return pa.table(list(zip(*rows)) if rows else [[]] * 6, _RESULT)
 
     def settled_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +237,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 .groupBy("bucket").applyInArrow(extend, "bucket int, doc binary, start binary, end binary"))
     spans = stored(extended.union(matches.mapInArrow(settled_spans, "bucket int, doc binary, start binary, end binary")), "spans")
     return texts.cogroup(spans.groupBy("bucket")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
 
 
 def _arrays(*names: str) -> pa.Schema:
@@ -245,4 +246,4 @@ def _arrays(*names: str) -> pa.Schema:
 
 _MATCHES, _SPANS, _CUTS = _arrays("doc", "at", "key"), _arrays("doc", "start", "end"), _arrays("doc", "at", "room", "around")
 _RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                     ("kept_sha256", pa.string()), ("kept", pa.binary())])
+                     ("kept_sha256", pa.string()), ("kept", pa.string())])
