@@ -25,7 +25,7 @@ NGRAM = 5
 #: Link at 100 * intersection >= 80 * union.
 PERCENT = 80
 PARTS, SUBSETS = 3, ((0, 1), (0, 2), (1, 2))
-SKETCH_BITS = 512
+SKETCH_BITS = 256
 #: A signature that more sets have than this is common.
 COMMON = 32
 #: Sets of a common signature that one task compares at once.
@@ -125,9 +125,9 @@ def signatures(grams: np.ndarray, offsets: np.ndarray, next_band: bool) -> tuple
 
 
 def sketches(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """512 parity bits per set. Sets that differ in k elements differ in at most k bits."""
+    """256 parity bits per set. Sets that differ in k elements differ in at most k bits."""
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    cells = owner * SKETCH_BITS + (mix(grams + np.uint64(1)) >> np.uint64(55)).astype(np.int64)
+    cells = owner * SKETCH_BITS + (mix(grams + np.uint64(1)) >> np.uint64(56)).astype(np.int64)
     odd = np.bincount(cells, minlength=(len(offsets) - 1) * SKETCH_BITS) & 1
     return np.packbits(odd.astype(bool).reshape(-1, SKETCH_BITS), axis=1)
 
@@ -140,22 +140,23 @@ def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "node"])
 
 
-#: What :func:`similar` needs to know of each set.
-SETS = "node long, size long, sketch binary, grams binary"
+OUTLINES, GRAMS = "node long, size long, sketch binary", "node long, grams binary"
 
 
-def described(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+def outline(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    """The size and sketch of the set of each text."""
     grams, bounds = ngram_sets(data, offsets)
     return pa.RecordBatch.from_arrays(
-        [pa.array(set_ids(grams, bounds)), pa.array(np.diff(bounds)),
-         pa.array([row.tobytes() for row in sketches(grams, bounds)], pa.binary()),
-         pa.array([grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
-        names=["node", "size", "sketch", "grams"])
+        [pa.array(set_ids(grams, bounds)), pa.array(np.diff(bounds)), pa.array([row.tobytes() for row in sketches(grams, bounds)], pa.binary())],
+        names=["node", "size", "sketch"])
 
 
-def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, offsets in text_slices(batches, "text"):
-        yield described(data, offsets)
+def spell_out(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    """The elements of the set of each text."""
+    grams, bounds = ngram_sets(data, offsets)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(set_ids(grams, bounds)), pa.array([grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+        names=["node", "grams"])
 
 
 def entries_that_meet(key: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -223,32 +224,34 @@ def _sketch_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets reach the threshold; the sketches come first."""
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
-
+def may_link(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that sizes and sketches don't rule out."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = integers(batch.column("a_size")) + integers(batch.column("b_size"))
             near = _near(_sketch_rows(batch.column("a_sketch")), _sketch_rows(batch.column("b_sketch")), total)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
+    a, b = (outlines.select(*(F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in outlines.columns)) for side in "ab")
+    return (pairs.join(a, "a").join(b, "b").where(f"100 * least(a_size, b_size) >= {PERCENT} * greatest(a_size, b_size)")
+            .mapInArrow(near, "a long, b long"))
+
+
+def linked(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets reach the threshold."""
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            links = []
             for a, b in zip(batch.column("a_grams"), batch.column("b_grams")):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 both = np.concatenate([a, b])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * common >= PERCENT * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                links.append(100 * common >= PERCENT * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
-    rough = (pairs.join(side("a", "size", "sketch"), "a").join(side("b", "size", "sketch"), "b")
-             .where(f"100 * least(a_size, b_size) >= {PERCENT} * greatest(a_size, b_size)")
-             .mapInArrow(near, "a long, b long"))
-    return rough.join(side("a", "grams"), "a").join(side("b", "grams"), "b").mapInArrow(exact, "a long, b long")
+    a, b = (grams.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams")) for side in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(exact, "a long, b long")
 
 
 def first_pairs(shared: DataFrame) -> DataFrame:
@@ -268,7 +271,7 @@ def first_pairs(shared: DataFrame) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
-def second_pairs(shared: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def second_pairs(shared: DataFrame, outlines: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of common signatures that are still in different components and may be linked.
 
     The sets of a signature are dealt over blocks, and each two blocks meet in one task that
@@ -280,7 +283,7 @@ def second_pairs(shared: DataFrame, sets: DataFrame, components: DataFrame) -> D
     dealt = (labelled.join(open_, "signature").withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
              .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
              .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "component")
-             .join(sets.select("node", "size", "sketch"), "node"))
+             .join(outlines, "node"))
 
     def compare(table: pa.Table) -> pa.Table:
         node, component, size, own = (integers(table.column(c)) for c in ("node", "component", "size", "own"))
@@ -296,11 +299,21 @@ def second_pairs(shared: DataFrame, sets: DataFrame, components: DataFrame) -> D
     return dealt.groupBy("signature", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
-def linked_components(shared: DataFrame, sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """(node, component) for all nodes that links join, given the signatures that they share."""
-    links = stored(similar(first_pairs(shared), sets), "links")
-    more = stored(similar(second_pairs(shared, sets, node_components(links)), sets), "more-links")
-    return node_components(links.union(more))
+def linked_components(shared: DataFrame, outlines: DataFrame, grams_of: Callable[[DataFrame], DataFrame],
+                      stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(node, component) for all nodes that links join, given the signatures that they share.
+
+    ``grams_of`` gives the elements of the sets in a table of nodes. It is asked only for the
+    few whose outlines allow a link.
+    """
+    links = None
+    for step in ("first", "second"):
+        pairs = first_pairs(shared) if links is None else second_pairs(shared, outlines, node_components(links))
+        pairs = stored(may_link(pairs, outlines), f"{step}-pairs")
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        found = stored(linked(pairs, stored(grams_of(nodes), f"{step}-grams")), f"{step}-links")
+        links = found if links is None else links.union(found)
+    return node_components(links)
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -314,11 +327,19 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     docs, stored = docs.select("doc_id", "text"), RunTables(docs.sparkSession, "ngram-join").store
     sizes = stored(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "sizes")
     shared = stored(drop_common(shared_signatures(docs)), "shared")
-    nodes = shared.select("node").distinct()
-    examples = sizes.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(docs.join(examples, "doc_id", "left_semi").select("text")
-                  .mapInArrow(describe, SETS), "sets")
-    filled = sizes.where("n_shingles > 0").join(linked_components(shared, sets, stored), "node", "left")
+
+    def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (outline(data, offsets) for _, data, offsets in text_slices(batches, "text"))
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (spell_out(data, offsets) for _, data, offsets in text_slices(batches, "text"))
+
+    def grams_of(nodes: DataFrame) -> DataFrame:
+        examples = sizes.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+        return docs.join(examples, "doc_id", "left_semi").select("text").mapInArrow(spelled, GRAMS)
+
+    outlines = stored(docs.select("text").mapInArrow(outlined, OUTLINES).dropDuplicates(["node"]), "outlines")
+    filled = sizes.where("n_shingles > 0").join(linked_components(shared, outlines, grams_of, stored), "node", "left")
     filled = filled.withColumn("component", F.coalesce("component", "node"))
     least = filled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (filled.join(least, "component").select("doc_id", "n_shingles", "component_id")
