@@ -299,20 +299,45 @@ def second_pairs(shared: DataFrame, outlines: DataFrame, components: DataFrame)
     return dealt.groupBy("signature", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose nodes are in different components."""
+    labelled = pairs
+    for side in "ab":
+        labelled = labelled.join(components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component")), side, "left")
+    return labelled.where("coalesce(a_component, a) <> coalesce(b_component, b)").select("a", "b")
+
+
+def _one_each(pairs: DataFrame) -> DataFrame:
+    """For each node, its pair with the partner that has most pairs itself."""
+    both = pairs.union(pairs.select("b", "a"))
+    weights = both.groupBy("a").agg(F.count("*").alias("weight"))
+    partner = weights.select(F.col("a").alias("b"), "weight")
+    best = both.join(partner, "b").groupBy("a").agg(F.max(F.struct("weight", "b"))["b"].alias("b"))
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def linked_components(shared: DataFrame, outlines: DataFrame, grams_of: Callable[[DataFrame], DataFrame],
                       stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(node, component) for all nodes that links join, given the signatures that they share.
 
-    ``grams_of`` gives the elements of the sets in a table of nodes. It is asked only for the
-    few whose outlines allow a link.
+    ``grams_of`` gives the elements of the sets in a table of nodes. It is asked only for
+    those whose outlines allow a link. A group of near copies has far more pairs than it
+    needs to hold together, so each node is first compared with one partner, twice; then all
+    pairs that are still apart are compared.
     """
-    links = None
-    for step in ("first", "second"):
-        pairs = first_pairs(shared) if links is None else second_pairs(shared, outlines, node_components(links))
-        pairs = stored(may_link(pairs, outlines), f"{step}-pairs")
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        found = stored(linked(pairs, stored(grams_of(nodes), f"{step}-grams")), f"{step}-links")
-        links = found if links is None else links.union(found)
+    def spelled(pairs: DataFrame, name: str) -> DataFrame:
+        return stored(grams_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), name)
+
+    pairs = stored(may_link(first_pairs(shared), outlines), "first-pairs")
+    grams = spelled(pairs, "first-grams")
+    links = stored(linked(_one_each(pairs), grams), "first-links")
+    open_ = stored(_apart(pairs, node_components(links)), "first-open")
+    links = links.union(stored(linked(_one_each(open_), grams), "second-links"))
+    components = node_components(links)
+    links = links.union(stored(linked(_apart(open_, components), grams), "third-links"))
+    pairs = stored(may_link(second_pairs(shared, outlines, components), outlines), "second-pairs")
+    if not pairs.isEmpty():
+        links = links.union(stored(linked(pairs, spelled(pairs, "second-grams")), "fourth-links"))
     return node_components(links)
 
 
