@@ -25,7 +25,8 @@ NGRAM = 5
 #: Link at 100 * intersection >= 80 * union.
 PERCENT = 80
 PARTS, SUBSETS = 3, ((0, 1), (0, 2), (1, 2))
-SKETCH_BITS = 256
+#: Parity bits per set; the longer sketch also tells large sets apart.
+SKETCH_BITS, DETAIL_BITS = 256, 2048
 #: A signature that more sets have than this is common.
 COMMON = 32
 #: Sets of a common signature that one task compares at once.
@@ -124,12 +125,11 @@ def signatures(grams: np.ndarray, offsets: np.ndarray, next_band: bool) -> tuple
     return np.concatenate(keys), owner, band[owner].astype(np.uint8)
 
 
-def sketches(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """256 parity bits per set. Sets that differ in k elements differ in at most k bits."""
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    cells = owner * SKETCH_BITS + (mix(grams + np.uint64(1)) >> np.uint64(56)).astype(np.int64)
-    odd = np.bincount(cells, minlength=(len(offsets) - 1) * SKETCH_BITS) & 1
-    return np.packbits(odd.astype(bool).reshape(-1, SKETCH_BITS), axis=1)
+def sketches(grams: np.ndarray, offsets: np.ndarray, bits: int = SKETCH_BITS) -> pa.Array:
+    """Parity bits of each set. Sets that differ in k elements differ in at most k bits."""
+    cells = np.repeat(np.arange(len(offsets) - 1) * bits, np.diff(offsets)) + (mix(grams + np.uint64(1)) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(cells, minlength=(len(offsets) - 1) * bits) & 1
+    return pa.array([row.tobytes() for row in np.packbits(odd.astype(bool).reshape(-1, bits), axis=1)], pa.binary())
 
 
 def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,11 +143,11 @@ def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 OUTLINES, GRAMS = "node long, size long, sketch binary", "node long, grams binary"
 
 
-def outline(data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+def outline(data: np.ndarray, offsets: np.ndarray, bits: int = SKETCH_BITS) -> pa.RecordBatch:
     """The size and sketch of the set of each text."""
     grams, bounds = ngram_sets(data, offsets)
     return pa.RecordBatch.from_arrays(
-        [pa.array(set_ids(grams, bounds)), pa.array(np.diff(bounds)), pa.array([row.tobytes() for row in sketches(grams, bounds)], pa.binary())],
+        [pa.array(set_ids(grams, bounds)), pa.array(np.diff(bounds)), sketches(grams, bounds, bits)],
         names=["node", "size", "sketch"])
 
 
@@ -221,13 +221,13 @@ def _near(a: np.ndarray, b: np.ndarray, total: np.ndarray) -> np.ndarray:
 
 
 def _sketch_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
 def may_link(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that sizes and sketches don't rule out."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             total = integers(batch.column("a_size")) + integers(batch.column("b_size"))
             near = _near(_sketch_rows(batch.column("a_sketch")), _sketch_rows(batch.column("b_sketch")), total)
             yield batch.select(["a", "b"]).filter(pa.array(near))
@@ -317,25 +317,28 @@ def _one_each(pairs: DataFrame) -> DataFrame:
 
 
 def linked_components(shared: DataFrame, outlines: DataFrame, grams_of: Callable[[DataFrame], DataFrame],
-                      stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+                      stored: Callable[[DataFrame, str], DataFrame], details: DataFrame | None = None) -> DataFrame:
     """(node, component) for all nodes that links join, given the signatures that they share.
 
     ``grams_of`` gives the elements of the sets in a table of nodes. It is asked only for
-    those whose outlines allow a link. A group of near copies has far more pairs than it
+    those whose outlines, and ``details`` with longer sketches, allow a link. A group of near copies has far more pairs than it
     needs to hold together, so each node is first compared with one partner, twice; then all
     pairs that are still apart are compared.
     """
     def spelled(pairs: DataFrame, name: str) -> DataFrame:
         return stored(grams_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()), name)
 
-    pairs = stored(may_link(first_pairs(shared), outlines), "first-pairs")
+    def possible(pairs: DataFrame) -> DataFrame:
+        return may_link(pairs, outlines) if details is None else may_link(may_link(pairs, outlines), details)
+
+    pairs = stored(possible(first_pairs(shared)), "first-pairs")
     grams = spelled(pairs, "first-grams")
     links = stored(linked(_one_each(pairs), grams), "first-links")
     open_ = stored(_apart(pairs, node_components(links)), "first-open")
     links = links.union(stored(linked(_one_each(open_), grams), "second-links"))
     components = node_components(links)
     links = links.union(stored(linked(_apart(open_, components), grams), "third-links"))
-    pairs = stored(may_link(second_pairs(shared, outlines, components), outlines), "second-pairs")
+    pairs = stored(possible(second_pairs(shared, outlines, components)), "second-pairs")
     if not pairs.isEmpty():
         links = links.union(stored(linked(pairs, spelled(pairs, "second-grams")), "fourth-links"))
     return node_components(links)
@@ -356,6 +359,9 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (outline(data, offsets) for _, data, offsets in text_slices(batches, "text"))
 
+    def detailed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (outline(data, offsets, DETAIL_BITS) for _, data, offsets in text_slices(batches, "text"))
+
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (spell_out(data, offsets) for _, data, offsets in text_slices(batches, "text"))
 
@@ -364,7 +370,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         return docs.join(examples, "doc_id", "left_semi").select("text").mapInArrow(spelled, GRAMS)
 
     outlines = stored(docs.select("text").mapInArrow(outlined, OUTLINES).dropDuplicates(["node"]), "outlines")
-    filled = sizes.where("n_shingles > 0").join(linked_components(shared, outlines, grams_of, stored), "node", "left")
+    details = stored(docs.select("text").mapInArrow(detailed, OUTLINES).dropDuplicates(["node"]), "details")
+    filled = sizes.where("n_shingles > 0").join(linked_components(shared, outlines, grams_of, stored, details), "node", "left")
     filled = filled.withColumn("component", F.coalesce("component", "node"))
     least = filled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (filled.join(least, "component").select("doc_id", "n_shingles", "component_id")
