@@ -146,7 +146,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeat a doc_id don't remove each other's text.
     """
     spark = docs.sparkSession
-    stored, buckets = RunTables(spark, "suffix-dedup").store, blocks.bucket_count(spark)
+    # documents and anchors are both dealt by bucket, so exchanged rows go with its square
+    stored, buckets = RunTables(spark, "suffix-dedup").store, int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,11 +225,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def settled_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                doc, at, key = (np.frombuffer(row[c], kind) for c, kind in (("doc", np.int64), ("at", np.uint32), ("key", np.uint64)))
-                doc, at = doc[key == 0], at[key == 0].astype(np.int64)
+            starts, ends, docs = [], [], []
+            for doc, at, key in zip(*(batch.column(c).to_pylist() for c in ("doc", "at", "key"))):
+                settled = np.frombuffer(key, np.uint64) == 0
+                at = np.frombuffer(at, np.uint32)[settled].astype(np.int64)
+                docs.append(np.frombuffer(doc, np.int64)[settled].tobytes())
                 # the end may lie past the end of the text, where nothing is left to remove
-                yield blocks.block_rows(doc % buckets, doc=doc, start=np.maximum(at - BEFORE, 0).astype(np.uint32), end=(at + LENGTH).astype(np.uint32)).cast(_SPANS)
+                starts.append(np.maximum(at - BEFORE, 0).astype(np.uint32).tobytes())
+                ends.append((at + LENGTH).astype(np.uint32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("bucket"), *(pa.array(c, pa.binary()) for c in (docs, starts, ends))], schema=_SPANS)
 
     texts = docs.withColumn("bucket", F.expr(f"int(pmod(doc_id, {buckets}))")).groupBy("bucket")
     matches = stored(docs.mapInArrow(anchor, "bucket int, key binary, around binary, doc binary, at binary").groupBy("bucket")
