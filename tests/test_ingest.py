@@ -104,3 +104,21 @@ def test_delta_publish_fails_clearly_without_the_connector(spark, scratch):
     else:
         with pytest.raises(RuntimeError, match="Delta Lake connector is not installed"):
             ingest.publish_activity_delta(spark, df, f"{scratch}/d")
+
+
+def test_backfill_clears_a_day_that_lost_its_rows(spark, scratch):
+    import datetime as dt
+    import json
+
+    from tidemark.plans import ingest
+    # made-up events of two days
+    rows = [(i, "0", dt.datetime(2024, 11, i, 12), 0, "a/2024/11/01/00/00/00.avro",
+             bytearray(json.dumps({"context": {}, "created": 0, "injested": int(dt.datetime(2024, 11, i, 12, tzinfo=dt.timezone.utc).timestamp() * 1000),
+                                   "type": "t", "uuid": f"u{i}"}), "utf8")) for i in (1, 2)]
+    schema = "sequence_number bigint, hub_offset string, enqueued_time timestamp, hub_partition int, capture_path string, body binary"
+
+    def run(some):
+        return [r.tracking_id for r in ingest.backfill_range(spark, spark.createDataFrame(some, schema), f"{scratch}/bronze", "2024-11-01", "2024-11-05",
+                                                             "2025-01-01", "P", "2025-01-01 00:00:00").orderBy("tracking_id").collect()]
+    assert run(rows) == ["u1", "u2"]
+    assert run(rows[:1]) == ["u1"]

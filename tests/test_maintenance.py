@@ -34,12 +34,10 @@ def test_missing_partitions_ignore_markers(spark, scratch):
 
 def test_merge_schema_read_unions_columns(spark, scratch):
     root = f"{scratch}/m"
-    spark.range(1, 6).select(F.col("id").alias("single"), (F.col("id") * 2).alias("double")).write.parquet(f"{root}/key=1")
-    spark.range(6, 11).select(F.col("id").alias("single"), (F.col("id") * 3).alias("triple")).write.parquet(f"{root}/key=2")
-    df = mt.merge_schema_read(spark, root)
-    assert sorted(df.columns) == ["double", "key", "single", "triple"] and df.count() == 10
-    assert df.where("double IS NULL").count() == 5 and df.where("triple IS NULL").count() == 5
-    assert dict(df.dtypes)["key"] == "int"
+    spark.createDataFrame([("e1", "view"), ("e2", None)], "tracking_id string, action string").write.parquet(f"{root}/zPartKey=2024-02-29")
+    spark.createDataFrame([("e3", "10.0.0.9")], "tracking_id string, device_ip string").write.parquet(f"{root}/zPartKey=2024-03-01")
+    rows = {r.tracking_id: (r.action, r.device_ip, str(r.zPartKey)) for r in mt.merge_schema_read(spark, root).collect()}
+    assert rows == {"e1": ("view", None, "2024-02-29"), "e2": (None, None, "2024-02-29"), "e3": (None, "10.0.0.9", "2024-03-01")}
 
 
 def _drift(spark, root):

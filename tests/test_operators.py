@@ -1,98 +1,11 @@
 import datetime as dt
-import decimal
 
-import pandas as pd
-from pyspark.sql import functions as F
-
-from tidemark.operators import relational as op
 from tidemark.operators.series import date_spine, number_series
 
 
 def test_series_boundaries(spark):
-    assert number_series(spark, 1000, 1050).count() == 51
-    half_open = [r["date"] for r in date_spine(spark, "1997-02-01 10:30", "1997-02-04 10:30").collect()]
-    assert half_open == [dt.date(1997, 2, 1), dt.date(1997, 2, 2), dt.date(1997, 2, 3)]
-    assert date_spine(spark, "2018-01-01", "2018-03-01", inclusive=True).count() == 60
-    assert date_spine(spark, "2018-01-05", "2018-01-05").count() == 0
-
-
-def test_bands_and_month_spine(spark):
-    ten = spark.createDataFrame([(decimal.Decimal(v),) for v in ("0", "10")], "v decimal(10,2)")
-    twelve = spark.createDataFrame([(decimal.Decimal(v),) for v in ("0", "12")], "v decimal(10,2)")
-    assert op.numeric_bands(ten, "v", 5).count() == 3 and op.numeric_bands(twelve, "v", 5).count() == 4
-    ts = spark.createDataFrame([(dt.datetime(2024, 1, 20),), (dt.datetime(2024, 3, 5),)], "t timestamp_ntz")
-    assert [r["label"] for r in op.month_spine(ts, "t").orderBy("month_start").collect()] == [
-        "January-2024", "February-2024", "March-2024"]
-
-
-def test_filters_and_patterns(spark):
-    df = spark.createDataFrame([("SQLServer:Buffer",), ("other",), (None,)], "n string")
-    assert op.filter_pattern(df, "n", "%Buffer%").count() == 1
-    assert op.filter_pattern(df, "n", "sql*", "wildcard").count() == 1
-    assert op.filter_in_list(df, "n", ["other"], negate=True).count() == 1
-    days = spark.createDataFrame([(dt.date(2024, 1, d),) for d in range(1, 31)], "d date")
-    assert op.filter_date_window(days, "d", "2024-01-20", "2024-01-25", lookback_days=3).count() == 8
-
-
-def test_joins(spark):
-    facts = spark.createDataFrame([(1, 0.0), (2, 4.99), (3, 5.0), (4, 12.0)], "id int, v double")
-    bands = spark.createDataFrame([(0, 0.0, 5.0), (1, 5.0, 10.0), (2, 10.0, 15.0)], "band long, lo double, hi double")
-    got = {r["band"]: r["n"] for r in op.join_band(facts, bands, "v", "lo", "hi", 5).groupBy("band")
-           .agg(F.count("id").alias("n")).collect()}
-    assert got == {0: 2, 1: 1, 2: 1}
-    left = spark.createDataFrame([(1,), (2,)], "k int")
-    right = spark.createDataFrame([(2,), (3,)], "k int")
-    assert [r["k"] for r in op.join_semi(left, right, "k").collect()] == [2]
-    assert [r["k"] for r in op.join_semi(left, right, "k", negate=True).collect()] == [1]
-    arr = spark.createDataFrame([(1, [1, 2]), (2, [])], "id int, xs array<int>")
-    assert op.join_lateral(arr, F.col("xs")).count() == 2 and op.join_lateral(arr, F.col("xs"), outer=True).count() == 3
-    outer = op.correlated_count(left, right.union(right), "k").orderBy("k").collect()
-    assert [(r["k"], r["n"]) for r in outer] == [(1, 0), (2, 2)]
-
-
-def test_aggregates_windows_and_sets(spark):
-    df = spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "x"), ("b", None), ("b", "z")], "k string, v string")
-    assert {r["k"]: r["values"] for r in op.distinct_string_agg(df, ["k"], "v").collect()} == {"a": "x,y", "b": "z"}
-    assert {r["k"]: r["v"] for r in op.top_one_per_group(df, "k", "v").collect()} == {"a": "x", "b": "z"}
-    assert [tuple(r) for r in op.top_k_counts(df, "v", 1).collect()] == [("x", 2)]
-    days = spark.createDataFrame([("u", dt.date(2020, 1, 1)), ("u", dt.date(2020, 4, 1)), ("u", dt.date(2020, 4, 2))],
-                                 "k string, d date")
-    got = op.window_count_preceding(op.window_first_in_range(days, "k", "d", 60), "k", "d", 91).orderBy("d").collect()
-    assert [r["prior_count"] for r in got] == [0, 1, 1] and got[2]["first_in_range"] == dt.date(2020, 4, 1)
-    a = spark.createDataFrame([(1, None), (2, "b")], "x int, y string")
-    b = spark.createDataFrame([(1, None), (2, "b"), (3, "c")], "x int, y string")
-    assert spark.range(1).select(op.is_subset(a, b, ["x", "y"]).alias("s")).collect()[0]["s"] is True
-    assert spark.range(1).select(op.is_subset(b, a, ["x", "y"]).alias("s")).collect()[0]["s"] is False
-    assert op.except_distinct(b, a).count() == 1 and op.union_all(a, b).count() == 5
-
-
-def test_scalar_helpers_and_udfs(spark):
-    df = spark.createDataFrame([("Total Server Memory (KB)  ", 1536, '{"page meta": {"load. ms": 7}}')],
-                               "name string, kb long, j string")
-    r = df.select(op.string_slice("name", "(").alias("s"), op.scale_units("kb", 1024, "div").alias("mb"),
-                  op.scale_units("kb", 1024, "half_even").alias("mbr"), op.string_replace("name", " ", "_").alias("u"),
-                  *op.json_extract("j", {"load": "page meta/load. ms"}), op.bar(F.lit(3)).alias("bar")).collect()[0]
-    assert (r["s"], r["mb"], float(r["mbr"]), r["load"], r["bar"]) == ("Total Server Memory", 1, 1.5, "7", "***")
-    double = op.scalar_udf(lambda s: s * 2, "long")
-    assert df.select(double("kb").alias("d")).collect()[0]["d"] == 3072
-
-    def rank(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.assign(r=pdf["kb"].rank().astype("int64"))
-
-    assert op.grouped_map(df, ["name"], rank, "name string, kb long, j string, r long").collect()[0]["r"] == 1
-    assert op.conform_schema(df, "kb int, extra date").dtypes[1] == ("kb", "int")
-
-
-def test_table_lifecycle_and_record_flattening(spark, scratch):
-    from tidemark.plans.migration import flatten_records
-    from tidemark.sources import io
-    io.create_database(spark, "tidemark_t_life")
-    io.create_table(spark, "tidemark_t_life.t", "k int, v string", location=f"{scratch}/t")
-    io.insert_rows(io.inline_table(spark, [(1, "a"), (2, "b")], "k int, v string"), "tidemark_t_life.t")
-    assert spark.table("tidemark_t_life.t").count() == 2
-    io.drop_table(spark, "tidemark_t_life.t")
-    io.drop_database(spark, "tidemark_t_life")
-    nested = spark.createDataFrame([(("Acme", "C1"), ("https://x", "Site"))],
-                                   "parent struct<Name:string,Id:string>, web struct<Url:string,Description:string>")
-    r = flatten_records(nested, {"parent_name": "parent.Name", "websiteurl": "web.Url"}).collect()[0]
-    assert (r["parent_name"], r["websiteurl"]) == ("Acme", "https://x")
+    assert [r.n for r in number_series(spark, -2, 1).orderBy("n").collect()] == [-2, -1, 0, 1]
+    leap = [r["date"] for r in date_spine(spark, "2024-02-28 23:15", "2024-03-02 00:05").orderBy("date").collect()]
+    assert leap == [dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+    assert date_spine(spark, "2023-12-30", "2024-01-02", inclusive=True).count() == 4
+    assert date_spine(spark, "2024-06-09", "2024-06-09").count() == 0

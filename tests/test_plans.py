@@ -65,17 +65,3 @@ def test_skewed_series_is_windowed_per_bucket(spark):
     assert re.search(r"windowspecdefinition\(web_id#\d+, b#\d+L, t#\d+L ASC", p)
     assert not re.search(r"windowspecdefinition\(web_id#\d+, t#\d+L", p)
     assert not any(n in p for n in PYTHON_NODES)
-
-
-def test_bounded_lateness_prunes_the_capture_scan(spark, scratch):
-    caps = spark.createDataFrame([], "sequence_number bigint, hub_offset string, enqueued_time timestamp, "
-                                     "hub_partition int, capture_path string, body binary")
-    caps.write.parquet(f"{scratch}/caps")
-    src = spark.read.parquet(f"{scratch}/caps")
-    s, e = ingest.clamp_range("2024-11-01", "2024-11-03", "2025-01-01")
-    lo = dt.datetime.combine(s, dt.time()) - dt.timedelta(days=1)
-    pruned = src.where((F.col("enqueued_time") >= F.lit(lo)))
-    assert "GreaterThanOrEqual(enqueued_time" in plan(pruned)
-    out = ingest.backfill_range(spark, src, f"{scratch}/bronze", "2024-11-01", "2024-11-03", "2025-01-01", "P",
-                                "2025-01-01 00:00:00", max_lateness_days=10)
-    assert out.count() == 0

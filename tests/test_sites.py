@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -39,13 +40,23 @@ def test_search_numbers_whole_text_lines(spark):
     assert got == [(1, 2, "License: MIT\r"), (1, 3, "licence x")]
 
 
-def test_window_join_pairs_only_rows_inside_the_window(spark):
-    facts = spark.createDataFrame([("bob", "2024-01-01 10:00:00")], "login string, at string").withColumn("at", F.col("at").cast("timestamp"))
-    trace = spark.createDataFrame([("bob", "2024-01-01 09:00:00"), ("bob", "2024-01-01 09:00:01"), ("bob", "2024-01-01 10:00:00"),
-                                   ("bob", "2024-01-01 10:00:01"), ("amy", "2024-01-01 09:30:00")],
-                                  "name string, ts string").withColumn("ts", F.col("ts").cast("timestamp"))
-    got = sorted(str(r["ts"]) for r in sites.window_join(facts, trace, "at", "ts", ("login", "name"), 3600).collect())
-    assert got == ["2024-01-01 09:00:01", "2024-01-01 10:00:00"]
+def test_trace_rows_count_only_inside_the_open_window(spark):
+    at = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+    facts = spark.createDataFrame([(1, at), (2, at - dt.timedelta(hours=5))], "id int, last_execution_time timestamp")
+    trace = spark.createDataFrame([("u", at - dt.timedelta(seconds=s)) for s in (0, 1, 1, 1800, 3599, 3600)] + [("U", at - dt.timedelta(seconds=5))],
+                                  "login_name string, start_time timestamp")
+    rows = sites.trace_window_counts(facts, trace, "u", 3600).collect()
+    assert [(r.id, r.trace_rows, r.last_seen.astimezone(dt.timezone.utc)) for r in rows] == [(1, 4, at - dt.timedelta(seconds=1))]
+
+
+def test_nested_inventory_keeps_one_row_per_page(spark):
+    exported = spark.createDataFrame(
+        [("https://h.example", [("https://h.example/a", [("n.aspx", "/a/n.aspx", "wide", [("clock", True), ("news", False)])], [("Top", "/a/top", "heading"), ("x", "/x", "link")])])],
+        "site_url string, webs array<struct<web_url string, pages array<struct<name string, path string, layout string, web_parts array<struct<title string, is_closed boolean>>>>,"
+        "navigation array<struct<title string, url string, node_type string>>>>")
+    found = {kind: [tuple(r)[1:] for r in sites.nested_inventory(exported, kind).collect()] for kind in ("pages", "headings", "closed_parts")}
+    assert found == {"pages": [("https://h.example/a/n.aspx", "n.aspx", "wide")], "headings": [("https://h.example/a/top", "Top", None)],
+                     "closed_parts": [("https://h.example/a/n.aspx", "clock", "n.aspx")]}
 
 
 def test_running_instances_one_row_per_instance(spark):

@@ -97,3 +97,12 @@ def test_routes_read_empty_before_any_batch(spark, scratch):
                for n, (_, cols) in jobs.DEVICE_ROUTES.items()}
     sinks = {n: f"{scratch}/never/{n}" for n in jobs.DEVICE_ROUTES}
     assert jobs.read_routes(spark, sinks, schemas).count() == 0
+
+
+def test_tables_stream_alike_from_one_file_and_from_a_folder(spark, scratch, data_root):
+    from tidemark.streaming import jobs
+    rows = spark.read.parquet(f"{data_root}/sf0.001/activity.parquet")
+    rows.repartition(3).write.parquet(f"{scratch}/activity.parquet")
+    expected = jobs.stream_publish_activity_job(spark, f"{data_root}/sf0.001")
+    found = jobs.stream_publish_activity_job(spark, scratch)
+    assert found.count() == rows.count() and found.exceptAll(expected).isEmpty()

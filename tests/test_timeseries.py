@@ -13,28 +13,18 @@ def _series(spark, rows):
                                  "web_id string, timestamp timestamp, counts bigint")
 
 
-# Two straight-line series whose resampled values are known exactly.
-S1 = [("a", dt.datetime(2018, 2, 1, 3, m), v) for m, v in [(0, 60), (3, 66), (5, 70), (8, 76)]]
-S2 = [("b", dt.datetime(2017, 6, 4, 1, m), v) for m, v in [(5, 10), (7, 20), (10, 35), (11, 40)]]
+# Readings off the minute grid and not on one line, so a wrong neighbour shows.
+UNEVEN = [("lobby", dt.datetime(2024, 5, 7, 9, 0, 30), 100), ("lobby", dt.datetime(2024, 5, 7, 9, 2, 30), 140),
+          ("lobby", dt.datetime(2024, 5, 7, 9, 4, 30), 20)]
 
 
 def _out(df):
     return sorted((r["web_id"], r["timestamp"].astimezone(UTC).replace(tzinfo=None), r["counts"]) for r in df.collect())
 
 
-def test_resample_golden_rows(spark):
-    got = _out(resample_interpolate(_series(spark, S1 + S2)))
-    a = [(k, t, v) for k, t, v in got if k == "a"]
-    b = [(k, t, v) for k, t, v in got if k == "b"]
-    assert [v for _, _, v in a] == [60 + 2 * i for i in range(9)]
-    assert [v for _, _, v in b] == [10 + 5 * i for i in range(7)]
-
-
-def test_chunked_resample_golden_rows(spark):
-    got = _out(resample_chunked(_series(spark, S1 + S2)))
-    a = [(t.minute, v) for k, t, v in got if k == "a"]
-    assert len(a) == 7 and all(m not in (6, 7) for m, _ in a)
-    assert [v for k, _, v in got if k == "b"] == [10 + 5 * i for i in range(7)]
+def test_resampling_interpolates_between_the_nearest_readings(spark):
+    got = {t.minute: v for _, t, v in _out(resample_interpolate(_series(spark, UNEVEN)))}
+    assert {m: got[m] for m in (1, 2, 3, 4)} == {1: 110, 2: 130, 3: 110, 4: 50}
 
 
 def _brute_resample(rows, step):

@@ -8,8 +8,7 @@ Scale notes
   adaptive execution splits a heavy day over several tasks and files.
 * The backfill replaces only the day partitions in its range (dynamic partition
   overwrite), so reruns are idempotent and other days are untouched. Late rows belong to
-  their event day whatever capture folder they came from, so the scan cannot be pruned by
-  folder unless the caller bounds lateness (``max_lateness_days``).
+  their event day whatever capture folder they came from, so all folders are read.
 """
 
 from __future__ import annotations
@@ -131,7 +130,7 @@ def clamp_range(start, end, as_of) -> tuple[dt.date, dt.date]:
 
 
 def backfill_range(spark: SparkSession, captures: DataFrame, bronze_path: str, start, end, as_of,
-                   pipeline: str, load_time, max_lateness_days: int | None = None) -> DataFrame:
+                   pipeline: str, load_time) -> DataFrame:
     """Load the bronze rows of event days [start, end) (clamped to ``as_of``), replacing
     only those day partitions. Rerunning gives the same rows. Returns the bronze rows of
     the range after the run."""
@@ -139,15 +138,17 @@ def backfill_range(spark: SparkSession, captures: DataFrame, bronze_path: str, s
     if e <= s:
         return spark.read.parquet(bronze_path).where(F.lit(False)) if _has_data(spark, bronze_path) \
             else flatten_captures(captures, pipeline, load_time).where(F.lit(False))
-    src = captures
-    if max_lateness_days is not None:
-        # Messages are enqueued after their event; late ones at most max_lateness_days later.
-        lo = dt.datetime.combine(s, dt.time()) - dt.timedelta(days=1)
-        hi = dt.datetime.combine(e, dt.time()) + dt.timedelta(days=max_lateness_days + 1)
-        src = src.where((F.col("enqueued_time") >= F.lit(lo)) & (F.col("enqueued_time") < F.lit(hi)))
-    rows = flatten_captures(src, pipeline, load_time)
+    rows = flatten_captures(captures, pipeline, load_time)
     in_range = (F.col("zPartKey") >= F.lit(s)) & (F.col("zPartKey") < F.lit(e))
+    days = rows.where(in_range).select("zPartKey").distinct()
+    stored = spark.read.schema(rows.schema).parquet(bronze_path).where(in_range).select("zPartKey").distinct() \
+        if _has_data(spark, bronze_path) else days.limit(0)
+    # one row per day of the range at most
+    emptied = [r.zPartKey for r in stored.join(days, "zPartKey", "left_anti").collect()]
     io.overwrite_partitions(rows.where(in_range), bronze_path, ["zPartKey"])
+    nothing = spark.createDataFrame([], rows.drop("zPartKey").schema)
+    for day in emptied:  # dynamic overwriting leaves a day without new rows as it was
+        nothing.write.mode("overwrite").parquet(f"{bronze_path}/zPartKey={day}")
     # Read back with the bronze schema: a range without rows leaves no file to infer from.
     return spark.read.schema(rows.schema).parquet(bronze_path).where(in_range).select(*rows.columns)
 

@@ -249,7 +249,7 @@ def counter_report(spark: SparkSession, counters: DataFrame, specs=COUNTER_SPECS
     spec = spark.createDataFrame(specs, "object_suffix string, counter_name string, metric string, divisor int, unit string")
     j = counters.join(F.broadcast(spec),  # fixed list of metrics
                       (F.col("object_name").endswith(F.col("object_suffix")))
-                      & (F.trim(counters["counter_name"]) == spec["counter_name"]))
+                      & (F.lower(F.trim(counters["counter_name"])) == F.lower(spec["counter_name"])))
     value = (F.col("cntr_value") / F.col("divisor")).cast("decimal(20,2)")
     status = (F.when(F.col("metric") != "page_life_expectancy", F.lit(None))
               .when(F.col("cntr_value") > PLE_HEALTHY_ABOVE, "ok").otherwise("low"))

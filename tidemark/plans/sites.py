@@ -8,8 +8,11 @@ explodes whole texts into numbered lines with ``posexplode``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 DIRECT = "Direct"
@@ -67,15 +70,22 @@ def numbered_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select(id_col, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def utc_instant(value) -> Column:
+    """A date, time or ISO text as an instant; without a zone it is UTC, whatever the session's."""
+    moment = dt.datetime.fromisoformat(str(value))
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit((moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)))
+
+
 def search_text(docs: DataFrame, pattern: str, modified_after=None, modified_before=None,
                 modified_col: str = "modified") -> DataFrame:
     """Lines matching ``pattern`` (regex, ignoring case) in documents modified within
     [modified_after, modified_before)."""
     d = docs
     if modified_after is not None:
-        d = d.where(F.col(modified_col) >= F.lit(modified_after).cast("timestamp"))
+        d = d.where(F.col(modified_col) >= utc_instant(modified_after))
     if modified_before is not None:
-        d = d.where(F.col(modified_col) < F.lit(modified_before).cast("timestamp"))
+        d = d.where(F.col(modified_col) < utc_instant(modified_before))
     return numbered_lines(d).where(F.col("line").rlike("(?i)" + pattern))
 
 
@@ -96,8 +106,8 @@ def running_instance_report(subscriptions: DataFrame, instances: DataFrame) -> D
 
 def usage_snapshot(sites: DataFrame, as_of) -> DataFrame:
     """A dated row per site with its storage in GB (bytes / 1024^3, rounded half even to
-    two places)."""
-    gb = F.bround(F.col("bytes") / F.lit(1024 ** 3), 2)
+    three places)."""
+    gb = F.bround(F.col("bytes") / F.lit(1024 ** 3), 3)
     return sites.select(F.lit(as_of).cast("date").alias("as_of"), "title", "url", gb.alias("size_gb"))
 
 
@@ -107,20 +117,21 @@ def append_usage_history(snapshot: DataFrame, path: str) -> None:
 
 
 def nested_inventory(sites: DataFrame, kind: str) -> DataFrame:
-    """Flatten nested site exports (site -> webs -> pages -> parts) into lists of pages,
-    navigation headings or closed web parts, with full URLs."""
-    webs = sites.select("site_url", F.explode("webs").alias("w"))
+    """Flatten site exports (site_url, webs of pages with web_parts, and navigation) into
+    rows of web_url, item, title and detail: all pages, navigation headings or closed web
+    parts. Each page's path starts at the host, so its address is the host's and the path."""
+    web = sites.select("site_url", F.explode("webs").alias("w")).select("site_url", "w.*").distinct()
+    host = F.regexp_extract("site_url", r"^([a-zA-Z]+://)?[^/]+", 0)
     if kind == "headings":
-        return webs.select(F.concat_ws("/", "site_url", F.col("w.url")).alias("web_url"),
-                           F.explode("w.navigation").alias("heading"))
-    pages = webs.select(F.concat_ws("/", "site_url", F.col("w.url")).alias("web_url"), F.explode("w.pages").alias("p"))
+        node = web.select("web_url", host.alias("host"), F.explode("navigation").alias("n")).where("lower(n.node_type) = 'heading'")
+        url = F.when(F.col("n.url").rlike("^[a-zA-Z]+://"), F.col("n.url")).otherwise(F.concat("host", "n.url"))
+        return node.select("web_url", url.alias("item"), F.col("n.title").alias("title"), F.lit(None).cast("string").alias("detail"))
+    page = web.select("web_url", host.alias("host"), F.explode("pages").alias("p")).withColumn("item", F.concat("host", "p.path"))
     if kind == "pages":
-        return pages.select("web_url", F.concat_ws("/", "web_url", F.col("p.name")).alias("page_url"),
-                            F.col("p.layout").alias("layout"))
+        return page.select("web_url", "item", F.col("p.name").alias("title"), F.col("p.layout").alias("detail"))
     if kind == "closed_parts":
-        parts = pages.select(F.concat_ws("/", "web_url", F.col("p.name")).alias("page_url"),
-                             F.explode("p.parts").alias("part"))
-        return parts.where(F.col("part.closed")).select("page_url", F.col("part.title").alias("part_title"))
+        return (page.select("web_url", "item", "p.name", F.explode("p.web_parts").alias("part")).where("part.is_closed")
+                .select("web_url", "item", F.col("part.title").alias("title"), F.col("name").alias("detail")))
     raise ValueError(f"unknown inventory kind {kind!r}")
 
 
@@ -145,21 +156,26 @@ def sync_attributes(target: DataFrame, master: DataFrame, key: str, mapping: dic
     return out.drop("_mk", *[f"_m_{d}" for d in mapping])
 
 
-def window_join(facts: DataFrame, trace: DataFrame, fact_time: str, trace_time: str, login: tuple[str, str],
-                window_seconds: int) -> DataFrame:
-    """Pair each statistics row with the trace rows of its login whose time lies in the
-    open window (fact_time - window, fact_time].
+def trace_window_counts(statements: DataFrame, trace: DataFrame, login: str, window_seconds: int) -> DataFrame:
+    """For each statement, the trace rows of one login in the time just before it.
 
-    The window is a range predicate; it is planned as an equi-join on (login, time
-    bucket) with buckets one window wide, each fact probing its own bucket and the one
-    before, then filtered to the exact window. A login with many rows spreads over many
-    buckets, and no pair outside neighbouring buckets is ever formed.
+    ``statements`` has last_execution_time, ``trace`` login_name and start_time. A trace row
+    counts if it starts after last_execution_time - window and before last_execution_time.
+    Returns the statements with such rows, with login_name, trace_rows and last_seen. Both
+    tables are dealt by stretches of time one window long and counted by a sliding range, so
+    no pairs are formed and the output has at most one row per statement.
     """
-    w_us = int(window_seconds) * 1_000_000
-    fb = F.floor(F.unix_micros(F.col(fact_time)) / F.lit(w_us)).cast("bigint")
-    f = facts.withColumn("_fb", F.explode(F.array(fb, fb - 1))).alias("f")
-    t = trace.withColumn("_tb", F.floor(F.unix_micros(F.col(trace_time)) / F.lit(w_us)).cast("bigint")).alias("t")
-    cond = ((F.col(f"f.{login[0]}") == F.col(f"t.{login[1]}")) & (F.col("f._fb") == F.col("t._tb"))
-            & (F.col(f"t.{trace_time}") > F.col(f"f.{fact_time}") - F.expr(f"INTERVAL {int(window_seconds)} SECONDS"))
-            & (F.col(f"t.{trace_time}") <= F.col(f"f.{fact_time}")))
-    return f.join(t, cond, "inner").drop("_fb", "_tb")
+    width = int(window_seconds) * 1_000_000
+    facts = statements.select(F.unix_micros("last_execution_time").alias("at"), F.struct(*statements.columns).alias("statement"), F.lit(0).alias("hit"))
+    hits = (trace.where((F.col("login_name") == login) & F.col("start_time").isNotNull())
+            .groupBy(F.unix_micros("start_time").alias("at")).agg(F.count(F.lit(1)).alias("hit"))
+            .select("at", F.lit(None).cast(facts.schema["statement"].dataType).alias("statement"), "hit"))
+    own = F.floor(F.col("at") / width)
+    dealt = (facts.withColumn("stretch", own)
+             .union(hits.withColumn("stretch", F.explode(F.array(own, own + 1)))))
+    before = Window.partitionBy("stretch").orderBy("at").rangeBetween(1 - width, -1)
+    return (dealt.withColumn("trace_rows", F.sum("hit").over(before))
+            .withColumn("last", F.max(F.when(F.col("hit") > 0, F.col("at"))).over(before))
+            .where("statement is not null and trace_rows > 0")
+            .select("statement.*", F.lit(login).alias("login_name"), "trace_rows", F.timestamp_micros("last").alias("last_seen")))
+

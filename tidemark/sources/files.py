@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     """Direct children of ``path`` (empty when it does not exist)."""
     fs, p = _fs(spark, path)

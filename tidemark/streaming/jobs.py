@@ -204,13 +204,23 @@ def _schema_of(spark: SparkSession, data_dir: str, table: str):
     return read_table(spark, data_dir, table).schema
 
 
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stored table as a stream: its part files, or the single file that holds it."""
+    from tidemark.sources import files
+    from tidemark.sources.tables import table_path
+    path, schema = table_path(data_dir, table), _schema_of(spark, data_dir, table)
+    if files.is_dir(spark, path):
+        return stream_files(spark, path, schema)
+    return stream_files(spark, data_dir, schema, glob=f"{table}.parquet")
+
+
 def device_feed_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.session import new_run_dir
     run = new_run_dir(spark, "device_routing")
     schema = _schema_of(spark, data_dir, "device_feed")
     sinks = {name: f"{run}/{name}" for name in DEVICE_ROUTES}
     for _ in range(2):  # a restart from the checkpoint must add nothing
-        route_device_feed(stream_files(spark, data_dir, schema, glob="device_feed.parquet"), sinks, f"{run}/_checkpoint")
+        route_device_feed(stream_table(spark, data_dir, "device_feed"), sinks, f"{run}/_checkpoint")
     fields = {f.name: f.dataType.simpleString() for f in schema.fields}
     schemas = {n: ", ".join(f"`{c}` {fields[c]}" for c in cols) + ", batch_id bigint"
                for n, (_, cols) in DEVICE_ROUTES.items()}
@@ -223,7 +233,7 @@ def stream_capture_to_bronze_job(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run_dir(spark, "stream_bronze")
     schema = _schema_of(spark, data_dir, "captures")
     for _ in range(2):
-        stream_bronze(stream_files(spark, data_dir, schema, glob="captures.parquet"), f"{run}/bronze",
+        stream_bronze(stream_table(spark, data_dir, "captures"), f"{run}/bronze",
                       f"{run}/_checkpoint", ingest.DEFAULT_PIPELINE)
     bronze_schema = ingest.flatten_captures(spark.createDataFrame([], schema), ingest.DEFAULT_PIPELINE,
                                             F.current_timestamp()).schema
@@ -235,9 +245,8 @@ def stream_capture_to_bronze_job(spark: SparkSession, data_dir: str) -> DataFram
 def stream_first_visit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.session import new_run_dir
     run = new_run_dir(spark, "stream_first_visit")
-    schema = _schema_of(spark, data_dir, "activity")
     for _ in range(2):
-        stream_first_visits(stream_files(spark, data_dir, schema, glob="activity.parquet"),
+        stream_first_visits(stream_table(spark, data_dir, "activity"),
                             f"{run}/first_visit", f"{run}/_checkpoint")
     return read_first_visits(spark, f"{run}/first_visit")
 
@@ -245,9 +254,8 @@ def stream_first_visit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_connection_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.session import new_run_dir
     run = new_run_dir(spark, "stream_ledger")
-    schema = _schema_of(spark, data_dir, "collector_lines")
     for _ in range(2):
-        stream_ledger(stream_files(spark, data_dir, schema, glob="collector_lines.parquet"),
+        stream_ledger(stream_table(spark, data_dir, "collector_lines"),
                       f"{run}/sightings", f"{run}/ledger_updates", f"{run}/_checkpoint")
     return read_ledger(spark, f"{run}/ledger_updates")
 
@@ -256,9 +264,8 @@ def stream_publish_activity_job(spark: SparkSession, data_dir: str) -> DataFrame
     from tidemark.session import new_run_dir, pin_utc
     pin_utc(spark)
     run = new_run_dir(spark, "publish")
-    schema = _schema_of(spark, data_dir, "activity")
     for _ in range(2):
-        stream_publish(stream_files(spark, data_dir, schema, glob="activity.parquet"), f"{run}/_checkpoint",
+        stream_publish(stream_table(spark, data_dir, "activity"), f"{run}/_checkpoint",
                        sink_path=f"{run}/messages")
     return spark.read.schema("key string, value string").parquet(f"{run}/messages").select("key", "value")
 
