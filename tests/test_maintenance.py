@@ -55,13 +55,12 @@ def test_drift_audit_and_repairs(spark, scratch):
     audit = mt.schema_drift_audit(spark, root, ["user_id", "zLoadDate"]).collect()
     assert {(r["column_name"], r["type_name"]) for r in audit} == {("user_id", "bigint"), ("user_id", "string"),
                                                                    ("zLoadDate", "string"), ("zLoadDate", "timestamp")}
-    mixed = mt.repair_mixed_files(spark, root, "2024-06-02", f"{scratch}/fixed", columns=["user_id", "zLoadDate"],
-                                  keep=["tracking_id", "user_id", "zLoadDate", "zPartKey"])
+    mixed = mt.repair_mixed_files(spark, root, "2024-06-02", f"{scratch}/fixed", columns=["user_id", "zLoadDate"])
+    assert set(mixed.columns) == {"tracking_id", "user_id", "zLoadDate", "zPartKey"}
     assert mixed.count() == 10 and dict(mixed.dtypes)["zLoadDate"] == "string"
     assert {r["zLoadDate"] for r in mixed.collect()} == {"2024-06-02 10:00:00.5"}
     casts = {"user_id": mt.to_string_type, "zLoadDate": mt.to_timestamp_type}
-    out = mt.repair_partition_types(spark, root, "2024-06-01", "2024-06-03", casts,
-                                    keep=["tracking_id", "user_id", "zLoadDate", "zPartKey"])
+    out = mt.repair_partition_types(spark, root, "2024-06-01", "2024-06-03", casts)
     assert out.count() == 20 and dict(out.dtypes)["zLoadDate"] == "timestamp"
     # the day outside the range kept its mixed files
     outside = mt.schema_drift_audit(spark, root, ["user_id"]).where(F.col("path").startswith("zPartKey=2024-06-03"))
@@ -76,8 +75,7 @@ def test_repair_refuses_to_publish_on_a_count_mismatch(spark, scratch, monkeypat
     short = spark.createDataFrame([("t0-0", "7", dt.date(2024, 6, 1))], "tracking_id string, user_id string, zPartKey date")
     monkeypatch.setattr(mt, "read_day_files_as", lambda *a, **k: (short, 0))
     with pytest.raises(RuntimeError):
-        mt.repair_partition_types(spark, root, "2024-06-01", "2024-06-02", {"user_id": mt.to_string_type},
-                                  keep=["tracking_id", "user_id", "zPartKey"])
+        mt.repair_partition_types(spark, root, "2024-06-01", "2024-06-02", {"user_id": mt.to_string_type})
     assert sorted(day1().collect()) == before
 
 
@@ -87,3 +85,53 @@ def test_missing_partitions_of_a_table_without_data_files(spark, scratch):
     files.touch(spark, f"{root}/zPartKey=2024-06-01/_SUCCESS")
     got = [r["missing_day"] for r in mt.missing_partitions(spark, root, "2024-06-01", "2024-06-03").collect()]
     assert sorted(got) == [dt.date(2024, 6, 1), dt.date(2024, 6, 2)]
+
+
+def _drifted(spark, root):
+    """Made-up days whose files disagree on the type of user_id."""
+    days = [dt.date(2024, 6, d) for d in (1, 2, 3)]
+    for kind, value in (("string", "7"), ("bigint", 8)):
+        rows = [(f"{kind}{d.day}", value, "kept", d) for d in days]
+        spark.createDataFrame(rows, f"tracking_id string, user_id {kind}, action string, zPartKey date") \
+            .write.mode("append").partitionBy("zPartKey").parquet(root)
+
+
+def test_type_repair_keeps_all_columns_and_days_outside_the_range(spark, scratch):
+    root = f"{scratch}/t"
+    _drifted(spark, root)
+    got = mt.repair_partition_types(spark, root, "2024-06-01", "2024-06-03", {"user_id": mt.to_string_type})
+    assert set(got.columns) == {"tracking_id", "user_id", "action", "zPartKey"}
+    assert sorted((r.tracking_id, r.user_id, r.action) for r in got.collect()) == [
+        ("bigint1", "8", "kept"), ("bigint2", "8", "kept"), ("string1", "7", "kept"), ("string2", "7", "kept")]
+    assert spark.read.parquet(f"{root}/zPartKey=2024-06-03").select("tracking_id").count() == 2
+
+
+@pytest.mark.parametrize("failing", [1, 2, 3, 4])
+def test_a_failed_move_leaves_every_day_as_it_was(spark, scratch, monkeypatch, failing):
+    root, calls, rename = f"{scratch}/t", [], files.rename
+    _drifted(spark, root)
+
+    def fail_once(session, src, dst):
+        calls.append(src)
+        if len(calls) == failing:
+            raise OSError("storage is away")
+        rename(session, src, dst)
+
+    monkeypatch.setattr(files, "rename", fail_once)
+    with pytest.raises(OSError):
+        mt.repair_partition_types(spark, root, "2024-06-01", "2024-06-03", {"user_id": mt.to_string_type})
+    for day in ("2024-06-01", "2024-06-02", "2024-06-03"):
+        assert spark.read.parquet(f"{root}/zPartKey={day}").select("tracking_id").count() == 2
+    assert spark.read.parquet(root).select("tracking_id").count() == 6
+
+
+def test_erasing_users_rewrites_only_their_days(spark, scratch):
+    root, day = f"{scratch}/t", lambda d: dt.date(2024, 2, d)
+    rows = [("a", "u1", day(1)), ("b", "u2", day(1)), ("b", "u2", day(1)), ("c", None, day(1)), ("d", "u2", day(2)), ("e", "u3", day(3))]
+    spark.createDataFrame(rows, "tracking_id string, user_id string, zPartKey date").write.partitionBy("zPartKey").parquet(root)
+    untouched = files.list_dir(spark, f"{root}/zPartKey=2024-02-03")
+    got = sorted(tuple(r) for r in mt.erase_users(spark, root, ["u2", "nobody"]).collect())
+    assert got == [(day(1), 4, 2, True), (day(2), 1, 0, True), (day(3), 1, 1, False)]
+    assert sorted(r.tracking_id for r in spark.read.parquet(root).collect()) == ["a", "c", "e"]
+    assert files.list_dir(spark, f"{root}/zPartKey=2024-02-03") == untouched
+    assert not any(r.rewritten for r in mt.erase_users(spark, root, ["u2"]).collect())

@@ -57,3 +57,13 @@ def test_opportunities_encode_parse_and_record_rejects(spark):
     assert p2["reject_reasons"] == "EstimatedValue,ExpectedProjectDuration,Stream"
     closes = mg.derive_close_records(df).collect()
     assert [(c["opportunity"], c["statuscode"]) for c in closes] == [("P2", 3)]
+
+
+def test_exported_items_come_back_unchanged(spark, scratch):
+    """Made-up texts that are hard to keep in CSV."""
+    texts = ['a\nb', 'a\r\nb', '"', 'x,"y",z', 'c:\\', '\\"', '  blanks\t ', 'é漢😀', '#', None]
+    rows = [(t, (1, t) if t else None, (t, "site") if t else None) for t in texts + texts[:1]]
+    items = spark.createDataFrame(rows + [("", (2, ""), ("", "site"))], "name string, owner struct<id:int,value:string>, page struct<url:string,description:string>")
+    got = mg.export_items(items, f"{scratch}/items")
+    want = [(t, t, t) for t in texts + texts[:1] + [None]]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))

@@ -11,9 +11,16 @@ import os
 import duckdb
 import pytest
 
-from tidemark.plans import activity, ingest, logs, migration, reports
+from tidemark.plans import activity, feed_health, history, ingest, logs, migration, reports, sales
+from tidemark.streaming import jobs as streams
 
 CASES = {
+    "purchase_year_over_year": (sales.year_over_year_job, sales.PURCHASE_YEAR_OVER_YEAR_SQL),
+    "stream_gateway_hourly": (streams.stream_gateway_hourly_job, streams.GATEWAY_HOURS_SQL),
+    "activity_sessions": (history.activity_sessions_job, history.ACTIVITY_SESSIONS_SQL),
+    "retention_cohorts": (history.retention_cohorts_job, history.RETENTION_COHORTS_SQL),
+    "engagement_history": (history.engagement_history_job, history.ENGAGEMENT_HISTORY_SQL),
+    "capture_gap_report": (feed_health.gap_report_job, feed_health.CAPTURE_GAP_REPORT_SQL),
     "daily_distinct_users_prev_day": (activity.daily_distinct_users_prev_day_job, activity.USER_DAYS_PREV_DAY_SQL),
     "user_lifecycle": (activity.user_lifecycle_job, activity.USER_LIFECYCLE_SQL),
     "monthly_active_users": (activity.monthly_active_users_job, activity.MONTHLY_ACTIVE_USERS_SQL),

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from tidemark.operators.timeseries import forward_fill, resample_chunked, resample_interpolate
+from tidemark.operators.timeseries import exponential_smoothing, forward_fill, per_series_day, resample_chunked, resample_interpolate
 
 UTC = dt.timezone.utc
 
@@ -79,3 +79,13 @@ def test_forward_fill_uses_latest_strictly_earlier_value(spark):
                       for r in forward_fill(df, bucket_seconds=bucket).collect()), key=key)
         assert got == sorted([("a", 0, None, None), ("a", 1, 5, 5), ("a", 1, 7, 7), ("a", 2, None, 7),
                               ("a", 2, 9, 9), ("a", 59, None, 9), ("b", 3, None, None)], key=key)
+
+
+def test_a_calculation_runs_per_series_and_day(spark):
+    at = lambda day, hour: dt.datetime(2024, 2, day, hour, tzinfo=dt.timezone.utc)
+    rows = [("p", at(28, 3), 10), ("p", at(28, 1), 4), ("p", at(28, 1), 8), ("p", at(29, 0), 50), ("p", at(29, 1), None), ("q", at(28, 2), 1)]
+    df = spark.createDataFrame(rows, "web_id string, timestamp timestamp, counts long")
+    smooth = per_series_day(df, exponential_smoothing(0.3), "smoothed").orderBy("web_id", "timestamp").collect()
+    assert [(r.web_id, r.counts, round(r.smoothed, 6)) for r in smooth] == [("p", 6, 6), ("p", 10, 7.2), ("p", 50, 50), ("q", 1, 1)]
+    total = per_series_day(df, lambda values: values.cumsum(), "total").orderBy("web_id", "timestamp").collect()
+    assert [r.total for r in total] == [6, 16, 50, 1]

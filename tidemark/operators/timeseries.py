@@ -14,8 +14,9 @@ in chunks so that no single row materializes an unbounded array.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,3 +134,26 @@ def forward_fill(df: DataFrame, keys: Sequence[str] = ("web_id",), ts: str = "ti
     rows = df.withColumn("t", F.unix_micros(F.col(ts)))
     return (rows.join(prev, [*keys, "t"], "left")
             .select(*[c for c in df.columns], F.coalesce(F.col(value), F.col("prev")).alias(out)))
+
+
+def exponential_smoothing(weight: float = 0.3) -> Callable[[pd.Series], pd.Series]:
+    """Each value counts by ``weight``, the smoothed value before it by the rest."""
+    return lambda values: values.ewm(alpha=weight, adjust=False).mean()
+
+
+def per_series_day(readings: DataFrame, calculation: Callable[[pd.Series], pd.Series], result: str,
+                   key: str = "web_id", ts: str = "timestamp", value: str = "counts") -> DataFrame:
+    """Apply a caller's calculation to each series' readings of one UTC day, in time order.
+
+    Readings of a series at the same time are replaced by their mean first, so a group holds
+    one day's distinct times of one series. The calculation gets the values and returns as many.
+    """
+    means = (readings.where(F.col(value).isNotNull()).groupBy(key, ts).agg(F.avg(value).alias(value))
+             .withColumn("day", F.floor(F.unix_seconds(ts) / 86400)))
+
+    def apply(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(ts)
+        return frame[[key, ts, value]].assign(**{result: calculation(frame[value])})
+
+    types = dict(means.dtypes)
+    return means.groupBy(key, "day").applyInPandas(apply, f"{key} {types[key]}, {ts} {types[ts]}, {value} double, {result} double")

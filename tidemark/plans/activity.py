@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expr import calendar_columns, percent_change, utc_date
-from tidemark.operators.series import date_spine, day_count, to_day
+from tidemark.operators.series import date_spine, to_day
 from tidemark.sources import io
 from tidemark.sources.tables import read_table
 
@@ -33,8 +33,6 @@ USER_DAY_SCHEMA = "date date, user string, anonymous int"
 FIRST_VISIT_SCHEMA = "user string, firstdate date, anonymous int"
 SUMMARY_COLUMNS = ["date", "year", "month", "day_of_month", "year_month", "quarter", "day_of_week",
                    "total_users", "new_users", "existing_users", "resurrected_users"]
-# The largest day range whose per-day counts may be broadcast to the day spine.
-MAX_BROADCAST_DAYS = 2_000_000
 
 
 # --------------------------------------------------------------------------- identities
@@ -102,11 +100,8 @@ def daily_class_counts(lifecycle: DataFrame) -> DataFrame:
 
 def summary_from_counts(spark: SparkSession, counts: DataFrame, start, end) -> DataFrame:
     """Zero-filled daily summary over [start, end) with calendar columns from the spine."""
-    ndays = day_count(start, end)
     spine = date_spine(spark, start, end)
     c = counts.where((F.col("date") >= F.lit(to_day(start))) & (F.col("date") < F.lit(to_day(end))))
-    if ndays <= MAX_BROADCAST_DAYS:
-        c = F.broadcast(c)  # at most one row per day of the range
     j = spine.join(c, "date", "left")
     total = F.coalesce(F.col("total_users"), F.lit(0)).cast("int")
     new = F.coalesce(F.col("new_users"), F.lit(0)).cast("int")
@@ -215,19 +210,15 @@ def monthly_active_users(identities: DataFrame) -> DataFrame:
         percent_change(F.col("active_users"), prev).cast("decimal(12,2)").alias("pct_change"))
 
 
-def approx_monthly_active_users(identities: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """HyperLogLog estimate of monthly users, one pass with no shuffle of distinct users.
-    Months whose estimate is small are recounted exactly over their rows only, so small
-    months are exact and large ones within a few ``rsd`` of the truth."""
-    ym = [F.year("date").alias("year"), F.month("date").alias("month")]
-    keyed = identities.select(*ym, "user")
-    est = keyed.groupBy("year", "month").agg(F.approx_count_distinct("user", rsd).alias("est"))
-    small = est.where(F.col("est") <= exact_below).select("year", "month")
-    exact = (keyed.join(F.broadcast(small), ["year", "month"], "left_semi")  # at most one row per month
-             .groupBy("year", "month").agg(F.count_distinct("user").alias("exact")))
-    return (est.join(exact, ["year", "month"], "left")
-            .select(F.col("year").cast("int"), F.col("month").cast("int"),
-                    F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("approx_users")))
+def approx_monthly_active_users(identities: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Estimated users per month, in one pass with no shuffle of distinct users.
+
+    A theta sketch of 2^log_entries hashes is exact below that many users; above, its
+    standard error is 1 / sqrt(2^log_entries), 0.8 % by default."""
+    # users go in as hashes, because the sketch passes over empty strings
+    sketch = F.theta_sketch_agg(F.xxhash64("user"), log_entries)
+    return (identities.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_users")))
 
 
 # --------------------------------------------------------------------------- top pages

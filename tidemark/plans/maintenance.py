@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import date_spine, to_day
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.sources import files, io
 
 # Parquet (Arrow) types as Spark's simple type names.
@@ -144,29 +145,23 @@ def as_text(c: Column, type_name: str | None) -> Column:
 
 
 def read_day_files_as(spark: SparkSession, root: str, day_filter: Column, part_col: str,
-                      casts: dict[str, callable], keep: Sequence[str]) -> tuple[DataFrame, int]:
+                      casts: dict[str, callable]) -> tuple[DataFrame, int]:
     """Read the chosen partitions whose files disagree on types, one scan per distinct
     footer schema, applying ``casts[col](column, stored type name)``; returns the union
-    and the source row count from the footers."""
+    with every column that any file has, and the source row count from the footers."""
     groups = _schema_groups(spark, root, day_filter, part_col, list(casts))
     parts, total = [], 0
     for sig, paths, n in groups:
         stored = dict(sig)
-        df = spark.read.option("basePath", root).parquet(*paths)
-        cols = []
-        for c in keep:
-            if c in casts:
-                src = F.col(c) if stored.get(c) is not None else F.lit(None)
-                cols.append(casts[c](src, stored.get(c)).alias(c))
-            else:
-                cols.append(F.col(c))
-        parts.append(df.select(*cols))
+        df = spark.read.option("basePath", root).option("mergeSchema", "true").parquet(*paths)
+        recast = {c: cast(F.col(c) if stored.get(c) is not None else F.lit(None), stored.get(c)) for c, cast in casts.items()}
+        parts.append(df.withColumns(recast))
         total += n
     if not parts:
         raise ValueError("no data files in the chosen partitions")
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out, total
 
 
@@ -174,16 +169,13 @@ MIXED_COLUMNS = ["activity_date", "zLoadDate", "user_id", "device_browser_versio
 
 
 def repair_mixed_files(spark: SparkSession, root: str, day, dst: str, part_col: str = "zPartKey",
-                       columns: Sequence[str] = MIXED_COLUMNS,
-                       keep: Sequence[str] = ("tracking_id", "activity_date", "activity_datetime", "user_id",
-                                              "device_ip", "device_browser_version", "zLoadDate", "zPartKey")
-                       ) -> DataFrame:
+                       columns: Sequence[str] = MIXED_COLUMNS) -> DataFrame:
     """Unify one partition whose files disagree on types: the chosen columns become text.
     Written to a staging folder, checked against the source row count, then published
     at ``dst``."""
     d = to_day(day)
     casts = {c: as_text for c in columns}
-    df, expected = read_day_files_as(spark, root, F.col(part_col) == F.lit(d), part_col, casts, keep)
+    df, expected = read_day_files_as(spark, root, F.col(part_col) == F.lit(d), part_col, casts)
     staging = f"{dst}._staging_{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     got = spark.read.parquet(staging).count()
@@ -218,15 +210,69 @@ ACTIVITY_REPAIR_CASTS = {"activity_date": to_date_type, "zLoadDate": to_timestam
                          "user_id": to_string_type, "device_browser_version": to_string_type}
 
 
+def publish_days(spark: SparkSession, root: str, staging: str, replaced: str, days: Sequence[str]) -> None:
+    """Put the staged folders of ``days`` in place of the table's own, which move to
+    ``replaced``. A day with no staged folder is left without one. If a move fails, those
+    made so far are undone, so that every day is readable as before, and the error is
+    raised. The staging folder goes in either case."""
+    moved: list[tuple[str, str]] = []
+
+    def move(src: str, dst: str) -> None:
+        files.rename(spark, src, dst)
+        moved.append((src, dst))
+
+    try:
+        for day in days:
+            move(f"{root}/{day}", f"{replaced}/{day}")
+            if files.exists(spark, f"{staging}/{day}"):
+                move(f"{staging}/{day}", f"{root}/{day}")
+    except Exception:
+        for src, dst in reversed(moved):
+            files.rename(spark, dst, src)
+        raise
+    finally:
+        files.remove_own(spark, staging)
+
+
+def erase_users(spark: SparkSession, root: str, users: Sequence[str], user_col: str = "user_id",
+                part_col: str = "zPartKey") -> DataFrame:
+    """Remove all rows of the given users from a day-partitioned table.
+
+    Only the days on which they appear are rewritten: staged, checked by row count, then
+    swapped in (see ``publish_days``). Rows without a user stay. Returns the rows of every
+    day before and after, and whether it was rewritten. The replaced folders stay under
+    ``_replaced/`` as the way back; delete them to complete the erasure.
+    """
+    ensure_checkpoint_dir(spark)
+    table = spark.read.parquet(root)
+    erased = F.coalesce(F.col(user_col).isin(list(users)), F.lit(False))
+    # the counts must be those from before the rewrite; one row per day
+    days = (table.groupBy(part_col).agg(F.count(F.lit(1)).alias("rows_before"), F.count_if(erased).alias("erased"))
+            .checkpoint())
+    left = {r[part_col]: r.rows_before - r.erased for r in days.where("erased > 0").collect()}
+    if left:
+        run = uuid.uuid4().hex
+        staging = f"{root}/_staging_{run}"
+        kept = table.where(F.col(part_col).isin(list(left)) & ~erased)
+        io.sink_parquet(kept, staging, partition_by=[part_col])
+        staged = spark.read.schema(table.schema).parquet(staging).groupBy(part_col).count()
+        got = {r[part_col]: r["count"] for r in staged.collect()}
+        if got != {day: n for day, n in left.items() if n}:
+            files.remove_own(spark, staging)
+            raise RuntimeError("staged row counts differ from the rows to keep")
+        publish_days(spark, root, staging, f"{root}/_replaced/{run}", [f"{part_col}={day}" for day in sorted(left)])
+    return days.select(part_col, "rows_before", (F.col("rows_before") - F.col("erased")).alias("rows_after"),
+                       (F.col("erased") > 0).alias("rewritten"))
+
+
 def repair_partition_types(spark: SparkSession, root: str, start, end, casts: dict = ACTIVITY_REPAIR_CASTS,
-                           part_col: str = "zPartKey", keep: Sequence[str] | None = None) -> DataFrame:
-    """Recast columns across the day partitions of [start, end) and rewrite them safely:
-    stage, verify row counts per day, then swap each day folder, keeping the replaced
-    folders under ``_replaced/``. Raises before publishing on any mismatch."""
+                           part_col: str = "zPartKey") -> DataFrame:
+    """Recast columns across the day partitions of [start, end) and rewrite them safely,
+    with all their other columns: stage, verify row counts per day, then swap the day
+    folders (see ``publish_days``). Raises before publishing on any mismatch."""
     s, e = to_day(start), to_day(end)
     in_range = (F.col(part_col) >= F.lit(s)) & (F.col(part_col) < F.lit(e))
-    cols = list(keep) if keep is not None else [f.name for f in spark.read.parquet(root).schema.fields]
-    df, _ = read_day_files_as(spark, root, in_range, part_col, casts, cols)
+    df, _ = read_day_files_as(spark, root, in_range, part_col, casts)
     listing = partition_files(spark, root).where(in_range).select("path", part_col)
     footers = footer_types(spark, listing, list(casts)[:1])
     expected = {r[part_col]: int(r["n"]) for r in footers.join(listing, "path").groupBy(part_col)
@@ -239,12 +285,7 @@ def repair_partition_types(spark: SparkSession, root: str, start, end, casts: di
     if got != expected:
         files.remove_own(spark, staging)
         raise RuntimeError(f"staged row counts {got} differ from the source {expected}")
-    backup = f"{root}/_replaced/{run}"
-    for day in sorted(got):
-        name = f"{part_col}={day.isoformat()}"
-        files.rename(spark, f"{root}/{name}", f"{backup}/{name}")
-        files.rename(spark, f"{staging}/{name}", f"{root}/{name}")
-    files.remove_own(spark, staging)
+    publish_days(spark, root, staging, f"{root}/_replaced/{run}", [f"{part_col}={day}" for day in sorted(got)])
     # Days outside the range may still disagree on types, so read with the declared schema.
     return spark.read.schema(df.schema).parquet(root).where(in_range)
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.expr import blank_to_null, is_blank, parse_date_any, plain_decimal, plain_int
 from tidemark.sources import io
@@ -124,6 +125,29 @@ def reject_reasons(df: DataFrame, sources: Sequence[str]) -> Column:
 
 # --------------------------------------------------------------------------- migrations
 
+def flatten_items(items: DataFrame) -> DataFrame:
+    """List items with each lookup (id, value) as its value and each link (url, description)
+    as its url."""
+    inner = {f.name: next((n for n in ("value", "url") if n in f.dataType.names), None)
+             for f in items.schema.fields if isinstance(f.dataType, StructType)}
+    return items.select(*[F.col(f"`{c}`.{inner[c]}").alias(c) if inner.get(c) else F.col(f"`{c}`") for c in items.columns])
+
+
+def export_items(items: DataFrame, path: str) -> DataFrame:
+    """Write flat items as CSV with a header and load them again, every column as text.
+    Line breaks, quotes and blanks come back as they were; an empty text comes back as NULL."""
+    flat = flatten_items(items)
+    text = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    flat.write.options(**text, quoteAll="true").csv(path)
+    return _read_text_csv(flat.sparkSession, path, flat.columns, text)
+
+
+def _read_text_csv(spark: SparkSession, path: str, columns: list[str], options: dict[str, str]) -> DataFrame:
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    read = spark.read.schema(schema).options(**options, multiLine="true", enforceSchema="false").csv(path)
+    return read.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns])
+
+
 def migrate_accounts(accounts: DataFrame, users: DataFrame) -> DataFrame:
     """Exported client rows as CRM accounts with the account manager resolved to a user."""
     dflt = default_id(users, "fullname", "systemuserid", DEFAULT_USER)

@@ -479,6 +479,12 @@ def resample_chunked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_chunked(read_table(spark, data_dir, "page_counts"), ["web_id"], "timestamp", "counts", 60, 300, 180)
 
 
+def smooth_page_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponential smoothing of each page's counter, afresh every day."""
+    from tidemark.operators.timeseries import exponential_smoothing, per_series_day
+    return per_series_day(read_table(spark, data_dir, "page_counts"), exponential_smoothing(), "smoothed")
+
+
 def forward_fill_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.operators.timeseries import forward_fill
     return forward_fill(read_table(spark, data_dir, "page_counts"), ["web_id"], "timestamp", "counts", "counts_filled")

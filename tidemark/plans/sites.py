@@ -1,8 +1,7 @@
 """Site and document jobs: effective permissions, tree descendants, JSON feature patching,
 line search over documents, workflow and usage reports over exported site records.
 
-Trees are walked with a recursive CTE (Spark runs it as an iterative union, one join per
-level), JSON is rewritten with ``from_json``/``transform``/``to_json``, and text search
+Trees are walked level by level, JSON is rewritten with ``from_json``/``transform``/``to_json``, and text search
 explodes whole texts into numbered lines with ``posexplode``.
 """
 
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tidemark.session import ensure_checkpoint_dir
+
 DIRECT = "Direct"
 
 
@@ -32,17 +33,20 @@ def effective_permissions(grants: DataFrame, members: DataFrame, exclude: str |
     return direct.unionByName(via_group).distinct()
 
 
-def hierarchy_descendants(spark: SparkSession, nodes: DataFrame, root: int, max_depth: int = 1000) -> DataFrame:
-    """Every node strictly below ``root`` in an (id, parent_id) tree, with its depth."""
-    view = "tidemark_tree_nodes"
-    nodes.select(F.col("id").cast("bigint").alias("id"), F.col("parent_id").cast("bigint").alias("parent_id")) \
-        .createOrReplaceTempView(view)
-    return spark.sql(f"""
-        WITH RECURSIVE below (id, parent_id, depth) MAX RECURSION LEVEL {int(max_depth)} AS (
-            SELECT id, parent_id, 1 FROM {view} WHERE parent_id = :root
-            UNION ALL
-            SELECT n.id, n.parent_id, b.depth + 1 FROM {view} n JOIN below b ON n.parent_id = b.id)
-        SELECT id, parent_id, CAST(depth AS INT) AS depth FROM below""", args={"root": int(root)})
+def hierarchy_descendants(spark: SparkSession, nodes: DataFrame, root: int) -> DataFrame:
+    """Every node strictly below ``root`` in an (id, parent_id) tree, with its depth.
+
+    One join per level, each level stored before the next, until a level is empty. A node
+    has one parent, so a ring can only be met at the root, which is left out."""
+    ensure_checkpoint_dir(spark)
+    nodes = nodes.select(F.col("id").cast("bigint"), F.col("parent_id").cast("bigint")).where(F.col("id") != root)
+    level = nodes.where(F.col("parent_id") == root).withColumn("depth", F.lit(1)).checkpoint()
+    below = level
+    while not level.isEmpty():
+        parents = level.select(F.col("id").alias("parent_id"), (F.col("depth") + 1).alias("depth")).distinct()
+        level = nodes.join(parents, "parent_id").select("id", "parent_id", "depth").checkpoint()
+        below = below.union(level)
+    return below
 
 
 FEATURE_COLLECTION_SCHEMA = StructType([

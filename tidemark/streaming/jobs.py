@@ -164,6 +164,32 @@ def read_ledger(spark: SparkSession, updates_dir: str) -> DataFrame:
             .select(*[F.col(f"r.{c}").alias(c) if c not in logs.LEDGER_KEY else F.col(c) for c in cols]))
 
 
+# --------------------------------------------------------------------------- gateways
+
+GATEWAY_MESSAGE_SCHEMA = "gateway string, hour timestamp, message string, last_message timestamp"
+
+
+def stream_gateway_messages(stream: DataFrame, messages_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store the distinct messages of each micro-batch with their gateway and hour."""
+    rows = stream.where("ObjectType is null and IoTHub.ConnectionDeviceId is not null and IoTHub.MessageId is not null")
+    at = F.col("EventEnqueuedUtcTime")
+    messages = rows.select(F.col("IoTHub.ConnectionDeviceId").alias("gateway"), F.date_trunc("hour", at).alias("hour"),
+                           F.col("IoTHub.MessageId").alias("message"), at.alias("last_message"))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("gateway", "hour", "message").agg(F.max("last_message").alias("last_message"))
+         .write.mode("overwrite").parquet(f"{messages_dir}/batch_id={batch_id}"))
+
+    return _run(messages.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint), trigger)
+
+
+def read_gateway_hours(spark: SparkSession, messages_dir: str) -> DataFrame:
+    """Messages per gateway and hour; one that several batches hold counts once."""
+    stored = spark.read.schema(GATEWAY_MESSAGE_SCHEMA + ", batch_id bigint").parquet(messages_dir)
+    return (stored.groupBy("gateway", "hour", "message").agg(F.max("last_message").alias("last_message"))
+            .groupBy("gateway", "hour").agg(F.count(F.lit(1)).alias("messages"), F.max("last_message").alias("last_message")))
+
+
 # --------------------------------------------------------------------------- publishing
 
 def message_value(df: DataFrame) -> DataFrame:
@@ -251,6 +277,15 @@ def stream_first_visit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_first_visits(spark, f"{run}/first_visit")
 
 
+def stream_gateway_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tidemark.session import new_run_dir, pin_utc
+    pin_utc(spark)
+    run = new_run_dir(spark, "gateway_hours")
+    for _ in range(2):
+        stream_gateway_messages(stream_table(spark, data_dir, "device_feed"), f"{run}/messages", f"{run}/_checkpoint")
+    return read_gateway_hours(spark, f"{run}/messages")
+
+
 def stream_connection_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemark.session import new_run_dir
     run = new_run_dir(spark, "stream_ledger")
@@ -282,3 +317,10 @@ SELECT 'telemetry_p', NULL, PartitionId, EventEnqueuedUtcTime, NULL, NULL, NULL,
        PersonID, FirstName, LastName, City, height
 FROM device_feed WHERE ObjectType IS NULL AND type = 'entity2'
 """
+
+GATEWAY_HOURS_SQL = """
+SELECT IoTHub.ConnectionDeviceId AS gateway, date_trunc('hour', EventEnqueuedUtcTime) AS hour,
+       count(DISTINCT IoTHub.MessageId) AS messages, max(EventEnqueuedUtcTime) AS last_message
+FROM device_feed
+WHERE ObjectType IS NULL AND IoTHub.ConnectionDeviceId IS NOT NULL AND IoTHub.MessageId IS NOT NULL GROUP BY 1, 2
+"""
