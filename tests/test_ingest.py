@@ -34,9 +34,25 @@ def test_envelope_flags_unparseable_bodies(spark):
     assert got[7]["context"] is None and got[7]["created"] is None and got[7]["uuid"] == "u"
 
 
+def test_envelope_members_of_the_wrong_kind(spark):
+    # made-up bodies
+    bodies = {'{"type": 7, "uuid": {"a": 1}, "context": "{a"}': (None, None, None, None, True),
+              '{"type": "7", "uuid": "-1", "created": 1.5, "context": {"a": "b"}}': ('{"a":"b"}', None, "7", "-1", True),
+              '{"type": "a", "created": 5} x': (None, None, None, None, False),
+              '{"type": "a"}}': (None, None, None, None, False),
+              '{"type": "a"}, {"type": "b"}': (None, None, None, None, False),
+              "{'type': 'a'}": (None, None, None, None, False),
+              ' {"type": "a", "created": 5}\n': (None, 5, "a", None, True),
+              '{"type": "a", "type": "b"}': (None, None, "b", None, True),
+              "   ": (None, None, None, None, False)}
+    got = (spark.createDataFrame([(b, b.encode()) for b in bodies], "text string, body binary")
+           .select("text", decode_envelope(F.col("body")).alias("e")).select("text", "e.*").collect())
+    assert {r.text: (r.context, r.created, r.type, r.uuid, r.ok) for r in got} == bodies
+
+
 def test_bronze_rows_keep_day_edges_and_far_future_times(spark):
     rows = {r["tracking_id"]: r for r in ingest.flatten_captures(_captures(spark), "P", "2025-01-01 00:00:00").collect()}
-    assert set(rows) == {"id-1", "id-2", None, "u"} - {None} | ({None} if None in rows else set())
+    assert set(rows) == {"id-1", "id-2", None, "u"}
     r1 = rows["id-1"]
     assert r1["activity_datetime"] == dt.datetime(2024, 6, 30, 23, 59, 59) or \
         r1["activity_datetime"].replace(tzinfo=None) == dt.datetime(2024, 6, 30, 23, 59, 59)

@@ -2,8 +2,8 @@
 ``{"context": {...}, "created": ms, "injested": ms, "type": s, "uuid": s}`` (the producer
 spells the ingest time ``injested``), and ``context`` is a free-form nested object.
 
-The body is parsed once with ``from_json`` against a declared all-text schema, so every
-member arrives as its JSON text and nothing is inferred. Context paths are read with one
+``from_json`` reads the members against a declared schema, so nothing is inferred, and a
+variant of the body tells a text from a number or an object. Context paths are read with one
 more ``from_json`` over the context text, never with one ``get_json_object`` per path.
 """
 
@@ -13,43 +13,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-CORRUPT = "_corrupt_record"
-ENVELOPE_MEMBERS = ["context", "created", "injested", "type", "uuid"]
-_ENVELOPE_TEXT_SCHEMA = StructType([StructField(m, StringType()) for m in ENVELOPE_MEMBERS]
-                                   + [StructField(CORRUPT, StringType())])
 ENVELOPE_SCHEMA_DDL = "context string, created bigint, injested bigint, type string, uuid string"
 
 
-_ENVELOPE_TYPED_SCHEMA = StructType([StructField("context", StringType()), StructField("created", LongType()),
-                                     StructField("injested", LongType()), StructField("type", StringType()),
-                                     StructField("uuid", StringType()), StructField(CORRUPT, StringType())])
-
-
 def decode_envelope(body: Column) -> Column:
     """Struct ``context, created, injested, type, uuid, ok``.
 
     ``ok`` is false, and every member NULL, for an empty body or one that is not a JSON
-    object. Members that are missing or of the wrong kind are NULL: ``context`` must be an
-    object (kept as its JSON text), ``created`` and ``injested`` integers (epoch ms).
-
-    The body is parsed once against the typed schema. Only when that parse reports a
-    problem is it parsed again as all-text, to tell a member of the wrong kind (the
-    envelope is still a JSON object) from a malformed body.
+    object, such as an object with text behind it. Members that are missing or of the wrong
+    kind are NULL: ``context`` must be an object (kept as its JSON text), ``created`` and
+    ``injested`` integers (epoch ms), ``type`` and ``uuid`` texts. Where a name occurs twice
+    in a body, the last value counts and its kind is not checked.
     """
     text = body.cast("string")
-    opts = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
-    j = F.from_json(text, _ENVELOPE_TYPED_SCHEMA, opts)
-    loose = F.from_json(text, _ENVELOPE_TEXT_SCHEMA, opts)
-    nonempty = F.length(text) > 0
-    ok = F.coalesce(F.when(j.isNotNull() & j[CORRUPT].isNull(), nonempty)
-                    .otherwise(loose.isNotNull() & loose[CORRUPT].isNull() & nonempty), F.lit(False))
-    ctx = j["context"]
+    # The parser stops at the end of a value. With the length behind the body, text that
+    # follows the object keeps the length from being read.
+    framed = F.concat(F.lit('{"body":'), text, F.lit('\n,"length":'), F.length(text), F.lit("}"))
+    parsed = F.from_json(framed, f"body struct<{ENVELOPE_SCHEMA_DDL}>, length int", {"allowSingleQuotes": "false"})
+    members, kinds = parsed["body"], F.try_parse_json(text)
+    ok = F.coalesce(members.isNotNull() & (parsed["length"] == F.length(text)), F.lit(False))
+
+    def of_kind(name: str, kind: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get(kinds, f"$.{name}", "variant"))
+        return F.when((kinds.isNull() | found.startswith(kind)) & ok, members[name]).alias(name)
+
     return F.struct(
-        F.when(ok & ctx.startswith("{"), ctx).alias("context"),
-        F.when(ok, j["created"]).alias("created"),
-        F.when(ok, j["injested"]).alias("injested"),
-        F.when(ok, j["type"]).alias("type"),
-        F.when(ok, j["uuid"]).alias("uuid"),
+        of_kind("context", "OBJECT"),
+        F.when(ok, members["created"]).alias("created"),
+        F.when(ok, members["injested"]).alias("injested"),
+        of_kind("type", "STRING"),
+        of_kind("uuid", "STRING"),
         ok.alias("ok"),
     )
 
