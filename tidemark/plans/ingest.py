@@ -204,11 +204,9 @@ def context_paths(captures: DataFrame) -> DataFrame:
 
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
-    """One row per hub message. Rows equal in (hub_partition, sequence_number) are whole
-    copies, so deduplicating on that key equals comparing every column, while shuffling
-    by two small keys; the aggregate is partial, so copies collapse before the shuffle."""
-    return captures.dropDuplicates(["hub_partition", "sequence_number"]).select(
-        "sequence_number", "hub_offset", "enqueued_time", "hub_partition", "capture_path", "body")
+    """Each capture row once, however many copies there are. Copies collapse in each task
+    before the shuffle."""
+    return captures.select("sequence_number", "hub_offset", "enqueued_time", "hub_partition", "capture_path", "body").distinct()
 
 
 def bronze_identities(bronze: DataFrame) -> DataFrame:
