@@ -122,3 +122,14 @@ def test_approximate_monthly_users_stay_within_bounds_on_large_months(spark):
     got = {r["month"]: r["approx_users"] for r in act.approx_monthly_active_users(rows).collect()}
     assert got[2] == 80.0
     assert all(abs(got[m] - n[m]) <= 0.05 * n[m] for m in n)
+
+
+def test_a_busy_day_is_stored_by_several_writers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(act, "WRITER_ROWS", 100)
+    users = [(D0, f"u{i}", 0) for i in range(1000)] + [(D0 + dt.timedelta(1), "u1", 1)]
+    days = spark.createDataFrame(users, "date date, user string, anonymous int")
+    act.write_user_days(days, f"{scratch}/user_days")
+    stored = act.read_user_days(spark, f"{scratch}/user_days")
+    assert sorted(stored.select(*days.columns).collect()) == sorted(days.collect())
+    files = stored.groupBy("date").agg(F.count_distinct("_metadata.file_path").alias("n")).orderBy("date").collect()
+    assert files[0]["n"] > 2 and files[1]["n"] == 1

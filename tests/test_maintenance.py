@@ -24,6 +24,17 @@ def test_compaction_keeps_rows_and_bounds_files(spark, scratch):
     assert a == b
 
 
+def test_compaction_deals_a_large_day_over_several_files(spark, scratch):
+    src, dst = f"{scratch}/src", f"{scratch}/dst"
+    _days(spark, n_days=2, per_day=4000).repartition(12).write.partitionBy("zPartKey").parquet(src)
+    size = min(r["bytes"] for r in mt.files_per_partition(spark, src).collect())
+    report = mt.compact_table(spark, src, dst, target_bytes=size // 4).collect()
+    assert [(r["rows_before"], r["rows_after"]) for r in report] == [(4000, 4000)] * 2
+    before, after = ({r["zPartKey"]: r for r in mt.files_per_partition(spark, root).collect()} for root in (src, dst))
+    assert all(3 <= after[day]["files"] <= before[day]["bytes"] / (size // 4) + 1 for day in before)
+    assert sorted(spark.read.parquet(src).collect()) == sorted(spark.read.parquet(dst).collect())
+
+
 def test_missing_partitions_ignore_markers(spark, scratch):
     root = f"{scratch}/t"
     _days(spark, 2).where(F.col("zPartKey") != F.lit(dt.date(2024, 6, 1))).write.partitionBy("zPartKey").parquet(root)

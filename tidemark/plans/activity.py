@@ -123,10 +123,18 @@ def daily_user_summary(spark: SparkSession, user_days: DataFrame, start=SUMMARY_
 
 # --------------------------------------------------------------------------- stored tables
 
+#: User-days of one date that one task writes.
+WRITER_ROWS = 4_000_000
+
+
 def write_user_days(user_days: DataFrame, path: str) -> None:
-    """Store user-days partitioned by date, replacing only the dates present. A day holds
-    at most one row per distinct user, so hash clustering by date is safe."""
-    io.overwrite_partitions(user_days, path, ["date"], clustering="hash")
+    """Store user-days partitioned by date, replacing only the dates present. A busy day is
+    dealt over several writers by user."""
+    # one row per day
+    writers = user_days.groupBy("date").agg(F.ceil(F.count(F.lit(1)) / F.lit(WRITER_ROWS)).alias("writers"))
+    dealt = user_days.join(F.broadcast(writers), "date", "left").withColumn("writer", F.pmod(F.xxhash64("user"), "writers"))
+    n = int(user_days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    io.overwrite_partitions(dealt.repartition(n, "date", "writer").select(*user_days.columns), path, ["date"], clustering="none")
 
 
 def read_user_days(spark: SparkSession, path: str) -> DataFrame:
@@ -157,6 +165,7 @@ def run_daily_user_summary(spark: SparkSession, activity: DataFrame, out_dir: st
     # The two stored tables depend only on the cached user-days: write them as
     # concurrent Spark jobs.
     run_concurrently(lambda: write_user_days(user_days, ud_path), lambda: write_summary(summary, sum_path))
+    user_days.unpersist()  # the summary, one row per day, stays cached
     return summary
 
 

@@ -273,16 +273,16 @@ def capture_to_daily_summary_job(spark: SparkSession, data_dir: str, start: str
     pin_utc(spark)
     run = new_run_dir(spark, "capture_summary")
     captures = read_table(spark, data_dir, "captures")
-    bronze = flatten_captures(captures, DEFAULT_PIPELINE, LOAD_TIME).persist()
-    user_days = act.user_days_from_identities(bronze_identities(bronze)).persist()
+    bronze = flatten_captures(captures, DEFAULT_PIPELINE, LOAD_TIME)
+    io.sink_parquet(bronze, f"{run}/bronze", partition_by=["zPartKey"])
+    stored = spark.read.schema(bronze.schema).parquet(f"{run}/bronze")
+    user_days = act.user_days_from_identities(bronze_identities(stored)).persist()
     user_days.count()
     summary = act.daily_user_summary(spark, user_days, start, end).persist()
-    # Bronze, user-day and summary tables all derive from the cached rows: write them
-    # as concurrent Spark jobs.
     act.run_concurrently(
-        lambda: io.sink_parquet(bronze, f"{run}/bronze", mode="errorifexists", partition_by=["zPartKey"]),
         lambda: act.write_user_days(user_days, f"{run}/user_days"),
         lambda: act.write_summary(summary, f"{run}/daily_summary"))
+    user_days.unpersist()
     return summary
 
 

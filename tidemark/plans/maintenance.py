@@ -305,30 +305,24 @@ def compact_table(spark: SparkSession, src: str, dst: str, part_col: str = "zPar
     """Write a compacted copy of a partitioned table: each partition gets at most
     ceil(bytes / target_bytes) files. Counts rows per partition in both copies afterwards
     and raises on any mismatch; the source is never modified."""
-    # The source is scanned once: the cached rows carry their file's path and size, which
-    # give the bytes per partition, and feed both the rewrite and the row count.
     scan = spark.read.parquet(src)
-    data_cols = scan.columns
-    rows = scan.select("*", F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.file_size").alias("_bytes")).persist()
-    sizes = (rows.groupBy(part_col, "_file").agg(F.max("_bytes").alias("_bytes"))
-             .groupBy(part_col)
-             .agg(F.greatest(F.lit(1), F.ceil(F.sum("_bytes") / F.lit(target_bytes))).cast("int").alias("_nf")))
     # One row per partition, so the broadcast is bounded by the number of partitions.
-    slotted = (rows.join(F.broadcast(sizes), part_col, "left")
-               .withColumn("_slot", F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("_nf"))))
+    sizes = (partition_files(spark, src).groupBy(part_col)
+             .agg(F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_bytes))).cast("int").alias("_nf")))
+    # A row's place in its file deals it to a writer: evenly, and alike when a task is retried.
+    slotted = (scan.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
+               .join(F.broadcast(sizes), part_col, "left").withColumn("_slot", F.pmod("_place", "_nf")))
     # An explicit partition count keeps adaptive execution from merging the writers into
     # one task; each (day, slot) still lands in exactly one task, so file counts hold.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = slotted.repartition(n, part_col, "_slot").select(*data_cols)
+    out = slotted.repartition(n, part_col, "_slot").select(*scan.columns)
     out.write.mode("errorifexists").partitionBy(part_col).parquet(dst)
-    before = rows.groupBy(part_col).agg(F.count(F.lit(1)).alias("rows_before"))
+    before = scan.groupBy(part_col).agg(F.count(F.lit(1)).alias("rows_before"))
     after = spark.read.parquet(dst).groupBy(part_col).agg(F.count(F.lit(1)).alias("rows_after"))
     report = before.join(after, part_col, "full").select(
         part_col, F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
         F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")).persist()
     bad = report.where(F.col("rows_before") != F.col("rows_after")).limit(1).collect()
-    rows.unpersist()
     if bad:
         raise RuntimeError(f"compacted copy differs from the source at {bad[0][part_col]}")
     return report

@@ -220,7 +220,7 @@ def validate_activity(activity: DataFrame) -> DataFrame:
 def split_valid(spark: SparkSession, activity: DataFrame, typed_path: str, quarantine_path: str) -> DataFrame:
     """Write rows with a reason to the quarantine folder and valid rows, typed, to the
     typed table; return every row with its flag."""
-    checked = validate_activity(activity).persist()
+    checked = validate_activity(activity)
     typed = checked.where(F.col("reason").isNull()).withColumn("activity_date", F.col("_parsed")).drop("_parsed", "reason")
     io.sink_parquet(typed, typed_path, partition_by=["zPartKey"])
     io.sink_parquet(checked.where(F.col("reason").isNotNull()).drop("_parsed"), quarantine_path)
@@ -344,7 +344,7 @@ def validate_activity_types_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def rewrite_page_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = read_table(spark, data_dir, "activity")
-    out = rewrite_urls(activity, locked=F.col("source_application") == "lti-launch").persist()
+    out = rewrite_urls(activity, locked=F.col("source_application") == "lti-launch")
     out.where(F.col("status") == "locked").write.mode("errorifexists").parquet(f"{_run(spark, 'url_rewrite')}/rejects")
     return out
 

@@ -73,8 +73,9 @@ def cluster_for_write(df: DataFrame, partition_by: Sequence[str], clustering: st
     partitions, one writer task per group of partition values; right for derived tables
     whose rows per partition are bounded by construction (one row per user and day, one
     row per day), where it keeps many small partitions written in parallel.
+    ``none``: the rows are grouped already.
     """
-    if not partition_by:
+    if not partition_by or clustering == "none":
         return df
     if clustering == "hash":
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
