@@ -201,3 +201,17 @@ def test_main_text_drops_what_surrounds_it(spark):
     rows = {r.page_id: r for r in html_extraction.extract_main_text(spark.createDataFrame([(0, "http://h/a", page, "n"), (1, None, None, "n"), *plain], "page_id long, url string, html string, host string")).collect()}
     assert rows[0].text == "A & B\nOne two three\nFour" and rows[0].n_chars == 24
     assert rows[1].text == "" and rows[5].text == "Own 5"
+
+
+@pytest.mark.parametrize("wrapper", ['<form id="aspnetForm">', '<div class="site-content has-sidebar">', '<div class="page widget">', '<div id="comments-open">'])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_wrappers_keep_the_article(wrapper, article):
+    # a made-up page
+    page = f"<body>{wrapper}<{article}><p>The text of the page.</p></{article}><div class='sidebar'>Side</div></body>"
+    assert [text for text, *_ in html_extraction.page_blocks(page)] == ["The text of the page."]
+
+
+def test_long_comments_are_no_article():
+    # a made-up page
+    page = "<p>Short text.</p><div id='comments'><p>A comment that is longer than the text.</p></div>"
+    assert [text for text, *_ in html_extraction.page_blocks(page)] == ["Short text."]

@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import RunTables
 
 #: Elements that hold no text of the page's subject.
-DROPPED = frozenset("aside button dialog footer form head header iframe input menu nav noscript object script select style svg template textarea title".split())
+DROPPED = frozenset("aside button dialog footer head header iframe input menu nav noscript object script select style svg template textarea title".split())
 #: Names of menus, notices, adverts and comments in class, id and role.
 DROPPED_NAME = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|header|menu|modal|nav|navbar|"
     r"navigation|newsletter|notice|popup|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
+#: Of these, the ones that may well be longer than the article they stand beside.
+LONG_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|consent|cookies?|disqus|replies)(?:$|[\s_-])", re.I)
+#: Names that say what a layout has or lacks, such as has-sidebar.
+LAYOUT_NAME = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S*", re.I)
 CONTENT = frozenset(("article", "main"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,21 +38,43 @@ CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.2
 
 
+class Element:
+    """An element of a page; ``doubt`` is 1 if its name or kind speaks against its text, 2 if
+    the text may also be long, and 0 otherwise."""
+
+    __slots__ = ("name", "parent", "dropped", "doubt", "doubted", "sizes")
+
+    def __init__(self, name: str, parent: Element | None, dropped: bool, doubt: int) -> None:
+        self.name, self.parent, self.dropped, self.doubt = name, parent, dropped, doubt
+        self.doubted = max(doubt, parent.doubted) if parent else doubt
+        self.sizes = [0, 0, 0]  # characters without any doubt, without long doubtful parts, and all
+
+    def within(self) -> Iterator[Element]:
+        """The element and those around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
 class BlockParser(HTMLParser):
-    """Collects (text, in content, element) for each block of text."""
+    """Collects the pieces of text and the innermost element of each block of text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.open: list[tuple[str, bool]] = []  # name, and whether its text is dropped
-        self.text: list[str] = []
+        self.root = Element("", None, False, 0)
+        self.elements = [self.root]
+        self.blocks: list[tuple[list[tuple[str, Element]], Element]] = []
+        self.open: list[tuple[str, Element]] = []
+        self.text: list[tuple[str, Element]] = []
+
+    def innermost(self) -> Element:
+        return self.open[-1][1] if self.open else self.root
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        self.text = []
-        if text:
-            names = [name for name, _ in self.open]
-            self.blocks.append((text, any(name in CONTENT for name in names), names[-1] if names else ""))
+        if self.text:
+            self.blocks.append((self.text, self.innermost()))
+            self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -62,15 +88,20 @@ class BlockParser(HTMLParser):
                 else:
                     break
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((" ", self.innermost()))
         if tag not in VOID:
-            named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-            dropped = tag in DROPPED and not (tag == "header" and any(name in CONTENT for name, _ in self.open))
-            above = bool(self.open) and self.open[-1][1]
-            if (dropped or hidden or DROPPED_NAME.search(named)) and not above and tag in INLINE:
-                self.text.append(" ")
-            self.open.append((tag, above or dropped or hidden or bool(named and tag not in ("html", "body", *CONTENT) and DROPPED_NAME.search(named))))
+            above = self.innermost()
+            named = LAYOUT_NAME.sub("", " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")))
+            dropped = (tag in DROPPED and not (tag == "header" and any(name in CONTENT for name, _ in self.open))
+                       or any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs))
+            doubt = int(tag == "form")
+            if named and tag not in ("html", "body", *CONTENT) and DROPPED_NAME.search(named):
+                doubt = 2 if LONG_NAME.search(named) else 1
+            if (dropped or doubt) and not above.dropped and tag in INLINE:
+                self.text.append((" ", above))
+            element = Element(tag, above, above.dropped or dropped, doubt)
+            self.elements.append(element)
+            self.open.append((tag, element))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -83,8 +114,29 @@ class BlockParser(HTMLParser):
                 break  # a stray end tag doesn't close the blocks around it
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+        element = self.innermost()
+        if not element.dropped:
+            self.text.append((data, element))
+            size = len(data.strip())
+            for least in range(element.doubted, 3):
+                element.sizes[least] += size
+
+
+def settle_doubts(parser: BlockParser) -> None:
+    """Drop the doubtful elements, but none that holds the page's article or most of its text.
+
+    On a page with an article, only what stands in it counts as the page's text.
+    """
+    for element in reversed(parser.elements[1:]):
+        element.parent.sizes = [a + b for a, b in zip(element.parent.sizes, element.sizes)]
+    article = max((e for e in parser.elements if e.name in CONTENT), key=lambda e: e.sizes, default=parser.root)
+    around, (_, short, whole) = set(article.within()), article.sizes
+    for element in parser.elements[1:]:
+        gone = element.parent.dropped
+        if element.doubt and not gone and element not in around:
+            most = 2 * element.sizes[1] > short if element.doubt == 1 else element.sizes[2] == whole
+            gone = not (most and article in element.within())
+        element.dropped |= gone
 
 
 def page_blocks(html: str) -> list[tuple[str, bool, int]]:
@@ -93,7 +145,13 @@ def page_blocks(html: str) -> list[tuple[str, bool, int]]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return [(text, content, xxhash.xxh3_64_intdigest(f"<{name}>{text}") >> 1) for text, content, name in parser.blocks]
+    settle_doubts(parser)
+    blocks = []
+    for pieces, element in parser.blocks:
+        text = " ".join("".join(piece for piece, own in pieces if not own.dropped).split())
+        if text:
+            blocks.append((text, any(e.name in CONTENT for e in element.within()), xxhash.xxh3_64_intdigest(f"<{element.name}>{text}") >> 1))
+    return blocks
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
