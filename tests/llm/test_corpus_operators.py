@@ -215,3 +215,15 @@ def test_long_comments_are_no_article():
     # a made-up page
     page = "<p>Short text.</p><div id='comments'><p>A comment that is longer than the text.</p></div>"
     assert [text for text, *_ in html_extraction.page_blocks(page)] == ["Short text."]
+
+
+def test_template_within_articles_goes(spark):
+    # made-up pages: a sign-up text in each article, one article on many pages, a template on part of a large host
+    sign_up = "<div class='x1'><h3>Our letter</h3><p>Get the news of the week by mail.</p></div>"
+    own = [(i, "http://a/x", f"<article><h2>Summary</h2><p>This is the own text of page {i}.</p>{sign_up}</article>") for i in range(20)]
+    copies = [(i, "http://b/x", "<article><p>One article that many pages hold.</p><p>It has a second part.</p></article>") for i in range(20, 40)]
+    large = [(i, "http://c/x", f"<main><p>This is the own long text of page number {i}.</p>{sign_up if i < 700 else ''}</main>") for i in range(100, 4000)]
+    rows = {r.page_id: r.text for r in html_extraction.extract_main_text(spark.createDataFrame(own + copies + large, "page_id long, url string, html string")).collect()}
+    assert rows[7] == "Summary\nThis is the own text of page 7."
+    assert rows[25] == "One article that many pages hold.\nIt has a second part."
+    assert rows[150] == "This is the own long text of page number 150."

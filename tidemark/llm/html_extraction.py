@@ -1,9 +1,9 @@
-"""Main text of web pages, without what their site repeats around it.
+"""Main text of web pages, without what their site repeats around and within it.
 
 Each page is cut into blocks of text. A block knows the hash of the smallest element that
-holds it whole, and whether it stands in an element that pages use for their content
-(``article``, ``main``) or for other things. Spark counts the hashes per host; outside the
-content, an element that recurs on many pages of its host is template and goes.
+holds it and says enough to be recognised. Spark counts the hashes per host, and an element
+that recurs on many different pages of its host is template and goes, also from within an
+article. Copies of a whole article count as one page, so they stay.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pandas as pd
 import xxhash
@@ -34,8 +35,12 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that a following start tag ends, if it is one of these.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-#: An element on at least this many pages and this share of a host's pages is template.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.2
+#: An element on at least this many pages and this share of a host's pages is template; so
+#: is one on MANY_PAGES, however large the host.
+TEMPLATE_PAGES, TEMPLATE_SHARE, MANY_PAGES = 10, 0.2, 500
+#: Shorter text within an article, such as a heading or a table cell, is template only
+#: together with what surrounds it.
+TELLING_WORDS = 5
 
 
 class Element:
@@ -139,8 +144,17 @@ def settle_doubts(parser: BlockParser) -> None:
         element.dropped |= gone
 
 
-def page_blocks(html: str) -> list[tuple[str, bool, int]]:
-    """(text, in content, hash of its element) of the blocks of a page, in order."""
+def element_hash(name: str, texts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest(f"<{name}>" + "\n".join(texts)) >> 1
+
+
+def page_blocks(html: str) -> list[tuple[str, int, int]]:
+    """(text, hash of its element, mark) of the blocks of a page that may be its main text, in order.
+
+    The hash is 0 for short text that no element within the article sets apart. The mark is
+    the hash of the longest text outside the element: copies of an article agree in it, and
+    pages that only share a template don't.
+    """
     parser = BlockParser()
     parser.feed(html)
     parser.close()
@@ -150,43 +164,52 @@ def page_blocks(html: str) -> list[tuple[str, bool, int]]:
     for pieces, element in parser.blocks:
         text = " ".join("".join(piece for piece, own in pieces if not own.dropped).split())
         if text:
-            blocks.append((text, any(e.name in CONTENT for e in element.within()), xxhash.xxh3_64_intdigest(f"<{element.name}>{text}") >> 1))
-    return blocks
+            blocks.append((text, element))
+    content = [(text, element) for text, element in blocks if any(e.name in CONTENT for e in element.within())]
+    blocks, least = content or blocks, TELLING_WORDS if content else 1
+    held: dict[Element, list[str]] = {}
+    for text, element in content:
+        for around in takewhile(lambda e: e.name not in CONTENT, element.within()):
+            held.setdefault(around, []).append(text)
+    by_length, found = sorted({text for text, _ in blocks}, key=lambda t: (-len(t), t)), []
+    for text, element in blocks:
+        name, texts = element.name, [text]
+        if text.count(" ") + 1 < least:
+            name, texts = next(((e.name, held[e]) for e in takewhile(lambda e: e.name not in CONTENT, element.within())
+                                if sum(t.count(" ") + 1 for t in held[e]) >= least), ("", []))
+        mark = next((t for t in by_length if t not in texts), "")
+        found.append((text, element_hash(name, texts) if texts else 0, element_hash("", [mark])))
+    return found
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article text of every page (page_id, url, html), blocks joined by line ends.
 
     Returns page_id, url, text and n_chars. White space within a block becomes one blank.
-    Text in an article or main element is kept even if other pages repeat it. A page without
-    such an element keeps all blocks that aren't template. A null or empty page gives an
-    empty text; pages whose url is null count as one host. Other columns are ignored.
+    If a page has an article or main element with text, only text in it counts. Template
+    goes from all pages. A null or empty page gives an empty text; pages whose url is null
+    count as one host. Other columns are ignored.
     """
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [page_blocks(html or "") for html in frame.pop("html")]
-            kept = [[b for b in blocks if b[1]] or blocks for blocks in found]
-            frame["texts"] = [[text for text, _, _ in blocks] for blocks in kept]
-            frame["elements"] = [[0 if content else element for _, content, element in blocks] for blocks in kept]
+            frame["texts"] = [[text for text, _, _ in blocks] for blocks in found]
+            frame["elements"] = [[element for _, element, _ in blocks] for blocks in found]
+            frame["marks"] = [[mark for _, _, mark in blocks] for blocks in found]
             yield frame
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    parsed = RunTables(pages.sparkSession, "html-extraction").store(
+    stored = RunTables(pages.sparkSession, "html-extraction").store
+    parsed = stored(
         pages.select("page_id", "url", host.alias("host"), "html")
-        .mapInPandas(parse, "page_id long, url string, host string, texts array<string>, elements array<long>"), "blocks")
+        .mapInPandas(parse, "page_id long, url string, host string, texts array<string>, elements array<long>, marks array<long>"), "blocks")
     sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    template = (parsed.select("host", F.explode(F.array_distinct("elements")).alias("element")).where("element <> 0")
-                .groupBy("host", "element").count().join(sizes, "host")
-                .where((F.col("count") >= TEMPLATE_PAGES) & (F.col("count") >= TEMPLATE_SHARE * F.col("pages")))
-                .select("host", "element"))
-    # only pages without a content element have anything to look up
-    open_ = parsed.where("exists(elements, e -> e <> 0)")
-    gone = (open_.select("page_id", "host", F.explode(F.array_distinct("elements")).alias("element")).join(template, ["host", "element"])
-            .groupBy("page_id").agg(F.collect_set("element").alias("gone")))
-    cleaned = (open_.join(gone, "page_id", "left")
-               .withColumn("texts", F.expr("""transform(filter(arrays_zip(texts, elements),
-                   b -> gone is null or not array_contains(gone, b.elements)), b -> b.texts)""")))
-    text = F.array_join("texts", "\n")
-    return (parsed.where("not exists(elements, e -> e <> 0)").select("page_id", "url", "texts")
-            .union(cleaned.select("page_id", "url", "texts"))
-            .select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")))
+    # few rows a host; stored, so that Spark knows their size and exchanges the texts only if it must
+    template = stored(parsed.select("host", F.inline(F.arrays_zip("elements", "marks")).alias("element", "mark")).where("element <> 0")
+                      .groupBy("host", "element").agg(F.count_distinct("mark").alias("count")).where(F.col("count") >= TEMPLATE_PAGES).join(sizes, "host")
+                      .where((F.col("count") >= TEMPLATE_SHARE * F.col("pages")) | (F.col("count") >= MANY_PAGES))
+                      .groupBy("host").agg(F.collect_set("element").alias("gone")), "template")
+    text = F.array_join(F.expr("""transform(filter(arrays_zip(texts, elements),
+        b -> gone is null or not array_contains(gone, b.elements)), b -> b.texts)"""), "\n")
+    return (parsed.join(template, "host", "left").withColumn("text", text)
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
