@@ -227,3 +227,14 @@ def test_template_within_articles_goes(spark):
     assert rows[7] == "Summary\nThis is the own text of page 7."
     assert rows[25] == "One article that many pages hold.\nIt has a second part."
     assert rows[150] == "This is the own long text of page number 150."
+
+
+def test_long_text_without_common_words_is_rejected(spark):
+    # made-up texts: a third of the words of each are common ones
+    rng = random.Random(5)
+    common, rare = (["".join(rng.choices("abcdefghij", k=rng.randint(3, 7))) for _ in range(n)] for n in (64, 20000))
+    clean = [" ".join(rng.choice(common if rng.random() < 0.33 else rare) for _ in range(rng.randint(300, 600))) for _ in range(200)]
+    odd = [" ".join(rng.choices(rare, k=400)) for _ in range(5)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(clean + odd)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality_rules.judge_quality(docs, quality_rules.learn_references(docs)).where("kept").collect()}
+    assert kept == set(range(200))
