@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import (html_extraction, language_id, lm_scoring, ngram_join, packing, paragraph_dedup,
+from tidemark.llm import (forest_search, html_extraction, language_id, lm_scoring, ngram_join, packing, paragraph_dedup,
                           quality_rules, source_mixing, suffix_dedup, vector_search)
 from tidemark.sources.tables import read_table
 
@@ -45,6 +46,11 @@ def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def similar_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the twenty nearest vectors of every twentieth vector, by inner product."""
+    return forest_search.search_forest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
