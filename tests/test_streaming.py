@@ -106,3 +106,68 @@ def test_tables_stream_alike_from_one_file_and_from_a_folder(spark, scratch, dat
     expected = jobs.stream_publish_activity_job(spark, f"{data_root}/sf0.001")
     found = jobs.stream_publish_activity_job(spark, scratch)
     assert found.count() == rows.count() and found.exceptAll(expected).isEmpty()
+
+
+LINES = "host string, captured_at timestamp, source string, line string"
+
+
+def _snapshot_lines():
+    """Made-up log lines of snapshots whose connections and processes repeat and partly miss each other."""
+    out = []
+    for n in range(12):
+        host, at = f"h{n % 3}", dt.datetime(2024, 12, 1 + n // 3, tzinfo=UTC)
+        out += [(host, at, "netstat", f"  TCP    10.0.0.{n % 3}:{port}   9.9.9.9:443   ESTABLISHED   {pid}")
+                for port, pid in ((1, 5), (1, 6), (2, 7), (10 + n, 5))]
+        out += [(host, at, "netstat", "  UDP    0.0.0.0:5   *:*   5"), (host, at, "netstat", "garbled")]
+        out += [(host, at, "tasklist", f'"{image}","{pid}","Console","1","1,024 K"') for image, pid in (("zoom", 5), ("app", 5), ("xterm", 6))]
+    return out + [(None, dt.datetime(2024, 11, 1, tzinfo=UTC), "netstat", "TCP 1.1.1.1:1 2.2.2.2:2 ESTABLISHED 5"),
+                  (None, dt.datetime(2024, 11, 1, tzinfo=UTC), "tasklist", '"lost","5","Console","1","1 K"')]
+
+
+def test_ledger_matches_lines_of_a_snapshot_from_different_batches(spark, scratch):
+    import random
+
+    from tidemark.plans import logs
+    from tidemark.streaming import ledger
+    rows = _snapshot_lines()
+    random.Random(5).shuffle(rows)
+    for n in range(4):  # four files, each with lines of most snapshots
+        spark.createDataFrame(rows[n::4], LINES).coalesce(1).write.parquet(f"{scratch}/in/{n}")
+
+    def run():
+        stream = jobs.stream_files(spark, f"{scratch}/in", LINES, recursiveFileLookup="true", max_files_per_trigger=1)
+        jobs.stream_ledger(stream, f"{scratch}/ledger", f"{scratch}/ck")
+        return sorted(map(tuple, ledger.read_ledger(spark, f"{scratch}/ledger").collect()), key=repr)
+
+    def whole(some):
+        lines = spark.createDataFrame(some, LINES)
+        found = logs.fold_ledger(logs.ledger_rows(logs.enrich_connections(logs.parse_connections(lines), logs.process_lines(lines))))
+        return sorted(map(tuple, found.collect()), key=repr)
+
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert run() == whole(rows)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+    more = [("h0", dt.datetime(2024, 12, 1, tzinfo=UTC), "tasklist", '"aaa","7","Console","1","1 K"')]
+    spark.createDataFrame(more, LINES).write.parquet(f"{scratch}/in/5")
+    assert run() == whole(rows + more) == run()
+
+
+def test_merged_table_ignores_replays_and_keeps_few_parts(spark, scratch):
+    from tidemark.sources import parts
+    table = f"{scratch}/table"
+    total = {}
+    for batch_id in range(9):
+        rows = [(u, 1) for u in range(batch_id, batch_id + 5)]
+        for u, n in rows:
+            total[u] = total.get(u, 0) + n
+        for _ in range(2):  # the second time is a replay
+            parts.merge_batch(spark.createDataFrame(rows, "u long, n long"), batch_id, table, lambda df: df.groupBy("u").sum("n").toDF("u", "n"))
+    version = parts.current_version(spark, table)
+    assert version.number == 9 and len(version.parts) <= 3
+    found = parts.read_merged(spark, table, "u long, n long", lambda df: df.groupBy("u").sum("n").toDF("u", "n"))
+    assert {r.u: r.n for r in found.collect()} == total
+    assert len(parts.unused_parts(spark, table)) > 0
+    assert parts.read_merged(spark, f"{scratch}/none", "u long, n long", lambda df: df).count() == 0
+    import pytest
+    with pytest.raises(RuntimeError, match="another writer"):
+        parts.commit_parts(spark, table, parts.Version(3), ())

@@ -72,3 +72,23 @@ def is_marker(name: str) -> bool:
     """Marker and hidden files that carry no rows: _SUCCESS, _committed_*, .crc and the like."""
     base = name.rstrip("/").rsplit("/", 1)[-1]
     return base.startswith("_") or base.startswith(".")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    fs, p = _fs(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()

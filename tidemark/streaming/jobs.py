@@ -2,23 +2,23 @@
 first-visit table, the connection ledger and message publishing.
 
 Every query keeps a checkpoint, so a restart resumes after the last committed batch.
-Sinks are made idempotent per batch: ``foreachBatch`` writers put each batch under its
-own ``batch_id=N`` folder with overwrite, so a batch retried after a failure replaces its
-own output instead of adding to it. The plain file sink is exactly-once through its
+Sinks are made idempotent per batch: stored tables record the last batch that they merged,
+and routed feeds put each batch under its own ``batch_id=N`` folder with overwrite, so a batch
+retried after a failure adds nothing. The plain file sink is exactly-once through its
 metadata log. All jobs run with ``availableNow`` by default: process what has arrived,
 then stop; schedule them, or pass another trigger, to run continuously.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans import activity as act
-from tidemark.plans import ingest, logs
+from tidemark.plans import ingest
+from tidemark.sources import parts
+from tidemark.streaming import ledger
 
 DEVICE_ROUTES = {
     "telemetry": ("entity1", ["EventProcessedUtcTime", "PartitionId", "EventEnqueuedUtcTime", "IoTHub",
@@ -61,12 +61,6 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
     return q
 
 
-def _batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
-    return write
-
-
 # --------------------------------------------------------------------------- device feed
 
 def route_device_feed(stream: DataFrame, sinks: dict[str, str], checkpoint: str,
@@ -116,52 +110,33 @@ def stream_bronze(stream: DataFrame, bronze_path: str, checkpoint: str, pipeline
 
 # --------------------------------------------------------------------------- first visits
 
+def fold_first_visits(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user").agg(F.min("firstdate").alias("firstdate"), F.max("anonymous").alias("anonymous"))
+
+
 def stream_first_visits(stream: DataFrame, table_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch into the stored first-visit table. The table keeps one
-    folded part per batch (overwritten on retry) and is read back by folding all parts,
-    so replays and late rows change the result only through min and max."""
+    """Merge each micro-batch into the stored first-visit table under its batch id, so a
+    replayed batch changes nothing."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        part = act.first_visits(act.identity_rows(batch))
-        part.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        parts.merge_batch(act.first_visits(act.identity_rows(batch)), batch_id, table_dir, fold_first_visits)
 
     return _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger)
 
 
 def read_first_visits(spark: SparkSession, table_dir: str) -> DataFrame:
-    parts = spark.read.schema(act.FIRST_VISIT_SCHEMA + ", batch_id bigint").parquet(table_dir)
-    return parts.groupBy("user").agg(F.min("firstdate").alias("firstdate"),
-                                     F.max("anonymous").cast("int").alias("anonymous"))
+    return parts.read_merged(spark, table_dir, act.FIRST_VISIT_SCHEMA, fold_first_visits)
 
 
 # --------------------------------------------------------------------------- ledger
 
-def stream_ledger(stream: DataFrame, sightings_dir: str, updates_dir: str, checkpoint: str,
-                  trigger: dict | None = None) -> list[StreamingQuery]:
-    """Keep the connection ledger current. Stage one enriches each micro-batch of
-    collected lines (connection and process lines of the same batch) into sightings;
-    stage two folds sightings into per-connection state held in its checkpoint and emits
-    the updated ledger rows of every batch."""
-    def enrich(batch: DataFrame, batch_id: int) -> None:
-        e = logs.enrich_connections(logs.parse_connections(batch), logs.process_lines(batch))
-        logs.ledger_rows(e).write.mode("overwrite").parquet(f"{sightings_dir}/batch_id={batch_id}")
-
-    q1 = _run(stream.writeStream.foreachBatch(enrich).option("checkpointLocation", f"{checkpoint}/enrich"), trigger)
-    sightings = stream_files(stream.sparkSession, sightings_dir, logs.LEDGER_SCHEMA, fmt="parquet",
-                             recursiveFileLookup="true")
-    folded = logs.fold_ledger(sightings)
-    q2 = _run(folded.writeStream.outputMode("update").foreachBatch(_batch_writer(updates_dir))
-              .option("checkpointLocation", f"{checkpoint}/fold"), trigger)
-    return [q1, q2]
-
-
-def read_ledger(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The current ledger: for each key, the row emitted by its latest batch."""
-    rows = spark.read.schema(logs.LEDGER_SCHEMA + ", batch_id bigint").parquet(updates_dir)
-    latest = F.max_by(F.struct(*[c for c in rows.columns if c not in logs.LEDGER_KEY + ["batch_id"]]), "batch_id")
-    cols = ["ComputerName", *logs.LEDGER_KEY, "State", "ProcessName", "Protocol", "count", "date_added"]
-    return (rows.groupBy(*logs.LEDGER_KEY).agg(latest.alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) if c not in logs.LEDGER_KEY else F.col(c) for c in cols]))
+def stream_ledger(stream: DataFrame, ledger_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the stored ledger current with every micro-batch of collected lines, however the
+    lines of a snapshot are spread over batches."""
+    with ledger.keyed_state(stream.sparkSession):
+        return _run(ledger.match_snapshots(stream).writeStream.outputMode("update")
+                    .foreachBatch(lambda batch, batch_id: ledger.merge_sightings(batch, batch_id, ledger_dir))
+                    .option("checkpointLocation", checkpoint), trigger)
 
 
 # --------------------------------------------------------------------------- gateways
@@ -170,23 +145,25 @@ GATEWAY_MESSAGE_SCHEMA = "gateway string, hour timestamp, message string, last_m
 
 
 def stream_gateway_messages(stream: DataFrame, messages_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Store the distinct messages of each micro-batch with their gateway and hour."""
+    """Merge the distinct messages of each micro-batch, with their gateway and hour, into a stored table."""
     rows = stream.where("ObjectType is null and IoTHub.ConnectionDeviceId is not null and IoTHub.MessageId is not null")
     at = F.col("EventEnqueuedUtcTime")
     messages = rows.select(F.col("IoTHub.ConnectionDeviceId").alias("gateway"), F.date_trunc("hour", at).alias("hour"),
                            F.col("IoTHub.MessageId").alias("message"), at.alias("last_message"))
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("gateway", "hour", "message").agg(F.max("last_message").alias("last_message"))
-         .write.mode("overwrite").parquet(f"{messages_dir}/batch_id={batch_id}"))
+        parts.merge_batch(batch, batch_id, messages_dir, fold_gateway_messages)
 
     return _run(messages.writeStream.foreachBatch(keep).option("checkpointLocation", checkpoint), trigger)
 
 
+def fold_gateway_messages(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("gateway", "hour", "message").agg(F.max("last_message").alias("last_message"))
+
+
 def read_gateway_hours(spark: SparkSession, messages_dir: str) -> DataFrame:
     """Messages per gateway and hour; one that several batches hold counts once."""
-    stored = spark.read.schema(GATEWAY_MESSAGE_SCHEMA + ", batch_id bigint").parquet(messages_dir)
-    return (stored.groupBy("gateway", "hour", "message").agg(F.max("last_message").alias("last_message"))
+    return (parts.read_merged(spark, messages_dir, GATEWAY_MESSAGE_SCHEMA, fold_gateway_messages)
             .groupBy("gateway", "hour").agg(F.count(F.lit(1)).alias("messages"), F.max("last_message").alias("last_message")))
 
 
@@ -290,9 +267,8 @@ def stream_connection_ledger_job(spark: SparkSession, data_dir: str) -> DataFram
     from tidemark.session import new_run_dir
     run = new_run_dir(spark, "stream_ledger")
     for _ in range(2):
-        stream_ledger(stream_table(spark, data_dir, "collector_lines"),
-                      f"{run}/sightings", f"{run}/ledger_updates", f"{run}/_checkpoint")
-    return read_ledger(spark, f"{run}/ledger_updates")
+        stream_ledger(stream_table(spark, data_dir, "collector_lines"), f"{run}/ledger", f"{run}/_checkpoint")
+    return ledger.read_ledger(spark, f"{run}/ledger")
 
 
 def stream_publish_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
