@@ -138,3 +138,32 @@ def test_backfill_clears_a_day_that_lost_its_rows(spark, scratch):
                                                              "2025-01-01", "P", "2025-01-01 00:00:00").orderBy("tracking_id").collect()]
     assert run(rows) == ["u1", "u2"]
     assert run(rows[:1]) == ["u1"]
+
+
+def test_numbers_keep_their_text(spark):
+    # made-up context with numbers in every place, and texts that look like some
+    context = r'{"user":{"id":1.10},"page":{"title":"a \" 1.10, 2.0}","url":[1e3,{"x":-0.50}]},"element_tid":"\\","session":{"id":1E+2},"n":12345678901234567890.10}'
+    bodies = [f'{{"context":{context},"created":5,"injested":1.0,"type":"1.10","uuid":"u"}}', '{"type":"a","type":7,"created":1}',
+              '{"created":01}', '{"created":1.}', f'{{"context":{{"user":{{"id":"\ue0005"}}}},"type":"t"}}', '{"type":"' + "x" * 200000 + '","created":-5}']
+    rows = spark.createDataFrame([(i, 0, b.encode()) for i, b in enumerate(bodies)], "sequence_number long, hub_partition int, body binary")
+    got = ingest.decode_captures(rows).orderBy("sequence_number").collect()
+    assert got[0]["context"] == context and (got[0]["created"], got[0]["injested"], got[0]["type"]) == (5, None, "1.10")
+    assert got[1]["type"] is None and got[1]["created"] == 1
+    assert not got[2]["ok"] and not got[3]["ok"]
+    assert got[5]["created"] == -5 and len(got[5]["type"]) == 200000
+    flat = {r["tracking_id"]: r for r in ingest.flatten_captures(rows, "P", "2025-01-01").collect()}["u"]
+    assert (flat["user_id"], flat["session_id"], flat["page_title"], flat["page_url"], flat["page_element"]) == (
+        "1.10", "1E+2", 'a " 1.10, 2.0}', '[1e3,{"x":-0.50}]', "\\")
+
+
+def test_an_impossible_time_stops_nothing(spark):
+    from tidemark.plans import feed_health
+    # made-up events: the time of one is in nanoseconds
+    bodies = [{"context": {}, "injested": t, "type": "t", "uuid": str(t)} for t in (1719791999999, 1719791999999000000, -9223372036854775808)]
+    at = dt.datetime(2024, 7, 5, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(i, str(i), at, 0, "x", json.dumps(b).encode()) for i, b in enumerate(bodies)],
+                                 "sequence_number bigint, hub_offset string, enqueued_time timestamp, hub_partition int, capture_path string, body binary")
+    assert [r.activity_datetime is None for r in ingest.flatten_captures(rows, "P", "2025-01-01").collect()] == [False, True, True]
+    assert [r.sequence_number for r in ingest.quarantine_rows(rows).orderBy("sequence_number").collect()] == [1, 2]
+    report = feed_health.delivery_report(rows).collect()
+    assert [(r.messages, r.late) for r in report] == [(3, 2)]

@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+#: The first second of the year 1 and the last of the year 9999.
+POSSIBLE_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def col_(c: str | Column) -> Column:
@@ -19,9 +21,12 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def epoch_ms_to_timestamp(ms: str | Column) -> Column:
-    """Epoch milliseconds to a whole-second timestamp: floor(ms / 1000) seconds, 64-bit."""
-    m = col_(ms).cast("bigint")
-    return F.timestamp_seconds(F.floor(m / F.lit(1000)).cast("bigint"))
+    """Epoch milliseconds to a whole-second timestamp: floor(ms / 1000) seconds, 64-bit.
+
+    NULL for times outside the years 1 to 9999, such as nanoseconds given as milliseconds.
+    """
+    seconds = F.floor(col_(ms).cast("bigint") / F.lit(1000)).cast("bigint")
+    return F.when(seconds.between(*POSSIBLE_SECONDS), F.timestamp_seconds(seconds))
 
 
 def blank_to_null(c: str | Column) -> Column:

@@ -28,7 +28,8 @@ def delivery_report(captures: DataFrame) -> DataFrame:
                 .groupBy(*key, F.col("e.ok").alias("ok"), F.col("e.uuid").alias("uuid"), F.col("e.injested").alias("injested"))
                 .agg(F.count(F.lit(1)).alias("copies")).checkpoint())
     by = ["hub_partition", utc_date("enqueued_time").alias("arrival_date")]
-    late = F.unix_micros("enqueued_time") > (F.col("injested") + LATE_MS) * 1000
+    # division can't overflow, whatever time a message claims
+    late = F.unix_micros("enqueued_time") / 1000 - LATE_MS > F.col("injested")
     counts = messages.groupBy(*by).agg(
         F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("ok")).alias("unreadable"),
         F.count("uuid").alias("named"), F.count_if(late).alias("late"))

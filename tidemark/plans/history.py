@@ -86,9 +86,7 @@ def engagement_history_job(spark: SparkSession, data_dir: str, start="2024-12-01
     them."""
     table = table or f"{new_run_dir(spark, 'engagement')}/history"
     found = engagement_history(read_table(spark, data_dir, "activity"), start, end)
-    io.overwrite_partitions(found, table, ["date"], clustering="rebalance")
-    in_range = (F.col("date") >= F.lit(to_day(start))) & (F.col("date") < F.lit(to_day(end)))
-    return spark.read.schema(found.schema).parquet(table).where(in_range).select(found.columns)
+    return io.replace_days(found, table, "date", to_day(start), to_day(end))
 
 
 ACTIVITY_SESSIONS_SQL = """

@@ -8,7 +8,8 @@ Scale notes
   adaptive execution splits a heavy day over several tasks and files.
 * The backfill replaces only the day partitions in its range (dynamic partition
   overwrite), so reruns are idempotent and other days are untouched. Late rows belong to
-  their event day whatever capture folder they came from, so all folders are read.
+  their event day whatever capture folder they came from; ``plans.day_index`` keeps track of
+  which files hold which days.
 """
 
 from __future__ import annotations
@@ -107,10 +108,13 @@ def flatten_captures(captures: DataFrame, pipeline: str, load_time) -> DataFrame
 
 
 def quarantine_rows(captures: DataFrame) -> DataFrame:
-    """Capture rows whose body does not parse, by message position."""
-    return (captures.select("sequence_number", "hub_partition", "capture_path",
-                            decode_envelope(F.col("body"))["ok"].alias("ok"))
-            .where(~F.col("ok")).drop("ok"))
+    """Capture rows whose body does not parse or whose time is impossible, by message position.
+
+    The bronze table has the latter too, without a time.
+    """
+    e, injested = F.col("e"), F.col("e.injested")
+    return (captures.select("sequence_number", "hub_partition", "capture_path", decode_envelope(F.col("body")).alias("e"))
+            .where(~e["ok"] | (injested.isNotNull() & epoch_ms_to_timestamp(injested).isNull())).drop("e"))
 
 
 def load_bronze(spark: SparkSession, captures: DataFrame, table_name: str, table_path: str,
@@ -139,18 +143,7 @@ def backfill_range(spark: SparkSession, captures: DataFrame, bronze_path: str, s
         return spark.read.parquet(bronze_path).where(F.lit(False)) if _has_data(spark, bronze_path) \
             else flatten_captures(captures, pipeline, load_time).where(F.lit(False))
     rows = flatten_captures(captures, pipeline, load_time)
-    in_range = (F.col("zPartKey") >= F.lit(s)) & (F.col("zPartKey") < F.lit(e))
-    days = rows.where(in_range).select("zPartKey").distinct()
-    stored = spark.read.schema(rows.schema).parquet(bronze_path).where(in_range).select("zPartKey").distinct() \
-        if _has_data(spark, bronze_path) else days.limit(0)
-    # one row per day of the range at most
-    emptied = [r.zPartKey for r in stored.join(days, "zPartKey", "left_anti").collect()]
-    io.overwrite_partitions(rows.where(in_range), bronze_path, ["zPartKey"])
-    nothing = spark.createDataFrame([], rows.drop("zPartKey").schema)
-    for day in emptied:  # dynamic overwriting leaves a day without new rows as it was
-        nothing.write.mode("overwrite").parquet(f"{bronze_path}/zPartKey={day}")
-    # Read back with the bronze schema: a range without rows leaves no file to infer from.
-    return spark.read.schema(rows.schema).parquet(bronze_path).where(in_range).select(*rows.columns)
+    return io.replace_days(rows, bronze_path, "zPartKey", s, e)
 
 
 def _has_data(spark: SparkSession, p: str) -> bool:
@@ -246,22 +239,6 @@ def flatten_activity_bronze_job(spark: SparkSession, data_dir: str, pipeline: st
     return t.select(*BRONZE_COLUMNS)
 
 
-def backfill_activity_range_job(spark: SparkSession, data_dir: str, start: str = "2024-11-15 06:30:00",
-                                end: str = "2025-02-01", as_of: str = "2024-12-31",
-                                pipeline: str = DEFAULT_PIPELINE, load_time: str = LOAD_TIME) -> DataFrame:
-    """Load October, then backfill [start, end) clamped to ``as_of`` twice; the second run
-    must leave the same rows and October untouched."""
-    from tidemark.session import new_run_dir, pin_utc
-    pin_utc(spark)
-    captures = read_table(spark, data_dir, "captures")
-    bronze = f"{new_run_dir(spark, 'backfill')}/bronze"
-    backfill_range(spark, captures, bronze, "2024-10-01", "2024-11-01", as_of, pipeline, load_time)
-    backfill_range(spark, captures, bronze, start, end, as_of, pipeline, load_time)
-    out = backfill_range(spark, captures, bronze, start, end, as_of, pipeline, load_time)
-    return out.select("tracking_id", "activity_datetime", "type", "user_id", "anonymous_id", "request_clientIP",
-                      "page_url", "page_element", "context", "zPipeline", "zLoadDate", "zPartKey")
-
-
 def distinct_capture_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_captures(read_table(spark, data_dir, "captures"))
 

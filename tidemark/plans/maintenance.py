@@ -359,3 +359,19 @@ def register_partitioned_table(spark: SparkSession, name: str, location: str, sc
     storage, and count rows per partition through the table."""
     t = io.external_table(spark, name, location, schema_ddl, [part_col])
     return t.groupBy(part_col).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# --------------------------------------------------------------------------- versions
+
+def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that only one of two tables with the same columns holds.
+
+    ``change`` is 'removed' for rows of ``old`` and 'added' for rows of ``new``. Whole rows are
+    compared, with NULL equal to NULL; copies don't matter. Both tables meet in one shuffle, and
+    copies collapse before it.
+    """
+    columns = [F.col(f"`{c}`") for c in old.columns]
+    mark = "_" * (1 + max(map(len, old.columns))) + "old"  # longer than any column's name
+    rows = old.withColumn(mark, F.lit(True)).unionByName(new.withColumn(mark, F.lit(False)))
+    sides = rows.groupBy(*columns).agg(F.bool_and(mark).alias(f"{mark}_only"), F.bool_or(mark).alias(mark))
+    return sides.where(F.col(f"{mark}_only") == F.col(mark)).select(F.when(F.col(mark), "removed").otherwise("added").alias("change"), *columns)

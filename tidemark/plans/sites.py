@@ -1,7 +1,7 @@
 """Site and document jobs: effective permissions, tree descendants, JSON feature patching,
 line search over documents, workflow and usage reports over exported site records.
 
-Trees are walked level by level, JSON is rewritten with ``from_json``/``transform``/``to_json``, and text search
+Trees are walked by doubling pointers, JSON is rewritten with ``from_json``/``transform``/``to_json``, and text search
 explodes whole texts into numbered lines with ``posexplode``.
 """
 
@@ -36,17 +36,23 @@ def effective_permissions(grants: DataFrame, members: DataFrame, exclude: str |
 def hierarchy_descendants(spark: SparkSession, nodes: DataFrame, root: int) -> DataFrame:
     """Every node strictly below ``root`` in an (id, parent_id) tree, with its depth.
 
-    One join per level, each level stored before the next, until a level is empty. A node
-    has one parent, so a ring can only be met at the root, which is left out."""
+    Each node points at an ancestor, at first its parent, and every round takes over the
+    pointer found there, which doubles its reach: a chain of 1,000 nodes takes 10 rounds. Nodes
+    below another top drop out. A ring that the root isn't part of ends the rounds when
+    pointers have gone further than there are nodes."""
     ensure_checkpoint_dir(spark)
-    nodes = nodes.select(F.col("id").cast("bigint"), F.col("parent_id").cast("bigint")).where(F.col("id") != root)
-    level = nodes.where(F.col("parent_id") == root).withColumn("depth", F.lit(1)).checkpoint()
-    below = level
-    while not level.isEmpty():
-        parents = level.select(F.col("id").alias("parent_id"), (F.col("depth") + 1).alias("depth")).distinct()
-        level = nodes.join(parents, "parent_id").select("id", "parent_id", "depth").checkpoint()
-        below = below.union(level)
-    return below
+    nodes = (nodes.select(F.col("id").cast("bigint"), F.col("parent_id").cast("bigint"))
+             .where((F.col("id") != root) & F.col("parent_id").isNotNull()).distinct())
+    walk = nodes.withColumn("up", F.col("parent_id")).withColumn("depth", F.lit(1)).checkpoint()
+    at_root = F.col("up") == root
+    for _ in range(walk.count().bit_length() + 1):
+        under_way = walk.where(~at_root)
+        if under_way.isEmpty():
+            break
+        further = walk.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        moved = under_way.join(further, "up").select("id", "parent_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"))
+        walk = walk.where(at_root).union(moved).checkpoint()
+    return walk.where(at_root).select("id", "parent_id", "depth")
 
 
 FEATURE_COLLECTION_SCHEMA = StructType([

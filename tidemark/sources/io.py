@@ -8,10 +8,12 @@ partition columns. File size is capped with ``maxRecordsPerFile``.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.sources import files
@@ -108,6 +110,29 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                  clustering=clustering)
 
 
+def replace_days(df: DataFrame, path: str, column: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Make the stored days [start, end) those of ``df``, and return them.
+
+    Other days stay. A stored day of the range that ``df`` lacks becomes empty. The rows are
+    computed once: they are staged under the table, and the days taken from there.
+    """
+    spark = df.sparkSession
+    in_range = (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))
+    staged = f"{path}/_staging/{uuid.uuid4().hex}"
+    df.where(in_range).write.parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    found = {str(day) for day, in rows.select(column).distinct().collect()}  # one per day of the range at most
+    overwrite_partitions(rows, path, [column])
+    nothing = spark.createDataFrame([], df.drop(column).schema)
+    for folder in files.list_dir(spark, path):
+        name, _, day = folder.path.rsplit("/", 1)[-1].partition("=")
+        # dynamic overwriting leaves a day without new rows as it was
+        if name == column and str(start) <= day < str(end) and day not in found:
+            nothing.write.mode("overwrite").parquet(f"{path}/{column}={day}")
+    files.remove_own(spark, staged)
+    return spark.read.schema(df.schema).parquet(path).where(in_range).select(*df.columns)
+
+
 def sink_table(df: DataFrame, name: str, path: str, mode: str = "overwrite",
                partition_by: Sequence[str] = ()) -> None:
     """Write data and register it as an external catalog table at ``path``."""
