@@ -68,6 +68,17 @@ def test_ngram_join_finds_every_link(docs, texts, nothing):
     assert ngram_join.similarity_classes(nothing).count() == 0
 
 
+def test_short_texts_with_many_variants_form_one_group(spark):
+    # made-up texts: families of a text of 8 words and 100 variants that each add one word
+    rng = random.Random(9)
+    docs = []
+    for family in range(40):
+        base = [f"w{rng.randrange(10 ** 9)}" for _ in range(8)]
+        docs += [(family * 1000 + n, " ".join(base + ([f"v{rng.randrange(10 ** 9)}"] if n else []))) for n in range(101)]
+    found = ngram_join.similarity_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id // 1000 * 1000 for r in found)
+
+
 def test_repeated_strings_go_except_in_the_first_document(docs, texts, nothing):
     seen, expected = set(), {}
     for i, text in texts:
@@ -153,6 +164,12 @@ def test_pieces_cover_every_token_once(docs, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a<|endoftext|>b <|endoftext|>", " " * 1_000_000 + "x", "x" * 100_000, "a" + "\n" * 5000 + " b", "世界" * 3000 + " end", "a\u00a0 \u2003b"])
+def test_encoder_gives_the_ids_of_its_definition(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    assert packing.load_encoder(folder).encode(text) == Tokenizer.from_file(os.path.join(folder, packing.DEFINITION)).encode(text, add_special_tokens=False).ids
+
+
 def test_mix_meets_its_targets(docs, texts, nothing):
     rows = source_mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert len(rows) == len(texts)
@@ -177,7 +194,7 @@ def test_language_of_held_out_documents(spark, data_root, nothing):
 
 
 def test_text_without_letters_has_no_language(spark):
-    rows = language_id.identify_languages(spark.createDataFrame([(None,), ("",), ("12 %",)], "text string"), {"aa": b"some words"}).collect()
+    rows = language_id.identify_languages(spark.createDataFrame([(None,), ("",), ("12 %",), ("½ ² ① Ⅷ _",)], "text string"), {"aa": b"some words"}).collect()
     assert {(r.lang_pred, r.rejected) for r in rows} == {("und", True)}
 
 

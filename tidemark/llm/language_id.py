@@ -7,7 +7,6 @@ in lower case and in pieces, so that a long text can't serve as its own dictiona
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ SETTINGS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "window_log":
 #: Reject a text of at least this many bytes if the best dictionary saves less than this
 #: share over the second best. A shorter text has too few matches to doubt it for that.
 MIN_BYTES, MIN_MARGIN = 200, 0.002
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_dictionaries(docs: DataFrame, samples: int = SAMPLES, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
@@ -76,7 +74,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataF
             data, predicted, scores = data.tobytes(), [], []
             for start, end in zip(offsets[:-1], offsets[1:]):
                 text = data[start:end].decode().lower()
-                if not names or not _LETTER.search(text):
+                if not names or not any(map(str.isalpha, text)):
                     predicted.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -31,6 +31,8 @@ SKETCH_BITS, DETAIL_BITS = 256, 2048
 COMMON = 32
 #: Sets of a common signature that one task compares at once.
 BLOCK = 1024
+#: N-grams whose signatures one task brings together.
+BUCKET_GRAMS = 1 << 20
 #: Upper ends of the size bands; each is about half as large again as the one before.
 _ENDS = [2, 3, 5]
 while _ENDS[-1] < 1 << 40:
@@ -82,7 +84,9 @@ def group_count(band: np.ndarray) -> np.ndarray:
 
 
 def signatures(grams: np.ndarray, offsets: np.ndarray, next_band: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """PartEnum signatures of sets, the number of the set each belongs to, and its band.
+    """PartEnum signatures of sets, the number of the set each belongs to, and how many are spare.
+
+    A set shares at least ``spare`` signatures with every set of the band that it links to.
 
     A set signs for the band of its size and, with ``next_band``, for the one above, if a
     set there can be similar enough. A signature of two empty parts would be shared by
@@ -115,14 +119,16 @@ def signatures(grams: np.ndarray, offsets: np.ndarray, next_band: bool) -> tuple
     number = np.arange(len(owner)) - first[owner]
     solid = np.bincount(owner[full.sum(axis=1) >= 2], minlength=len(sizes))
     weak = (solid * 2 <= limit)[owner]
-    keys, owners = [], []
+    # a group with elements in two parts and one difference at most gives a shared signature
+    spare = np.where(weak, 0, np.minimum(solid - limit // 2, np.iinfo(np.uint16).max)[owner]).astype(np.uint16)
+    keys, owners, spares = [], [], []
     for i, (a, b) in enumerate(SUBSETS):
         emit = full[:, a] | full[:, b] | weak
         seed = (band[owner] * len(SUBSETS) + i).astype(np.uint64) << np.uint64(40)
         keys.append(mix(mix(sums[:, a] + seed + number.astype(np.uint64)) + sums[:, b])[emit])
         owners.append(owner[emit])
-    owner = np.concatenate(owners)
-    return np.concatenate(keys), owner, band[owner].astype(np.uint8)
+        spares.append(spare[emit])
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(spares)
 
 
 def sketches(grams: np.ndarray, offsets: np.ndarray, bits: int = SKETCH_BITS) -> pa.Array:
@@ -171,12 +177,13 @@ def entries_that_meet(key: np.ndarray, node: np.ndarray) -> np.ndarray:
     return order[count[inverse] > 1]
 
 
-def shared_signatures(docs: DataFrame) -> DataFrame:
+def shared_signatures(docs: DataFrame, grams: int) -> DataFrame:
     """(signature, node, spare) for every signature that two or more different sets have.
 
-    spare is the least number of groups in which two linked sets of the band must agree.
+    spare is the least number of signatures that the node shares with any set linked to it.
+    ``grams``, the size of all sets together, tells how many tasks are needed to keep each small.
     """
-    buckets = blocks.bucket_count(docs.sparkSession)
+    buckets = max(blocks.bucket_count(docs.sparkSession), grams // BUCKET_GRAMS)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches, "text"):
@@ -184,28 +191,27 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
             nodes = set_ids(grams, bounds)
             _, first = np.unique(nodes, return_index=True)
             for next_band in (False, True):
-                keys, owner, band = signatures(grams, bounds, next_band)
+                keys, owner, spare = signatures(grams, bounds, next_band)
                 once = np.isin(owner, first)
                 if once.any():
-                    yield blocks.block_rows(blocks.bucket_of(keys[once], buckets), key=keys[once].astype(np.uint32), node=nodes[owner[once]], band=band[once])
+                    yield blocks.block_rows(blocks.bucket_of(keys[once], buckets), key=keys[once].astype(np.uint32), node=nodes[owner[once]], spare=spare[once])
 
     def meet(table: pa.Table) -> pa.Table:
-        key, node, band = blocks.unpack(table, key=np.uint32, node=np.int64, band=np.uint8)
+        key, node, spare = blocks.unpack(table, key=np.uint32, node=np.int64, spare=np.uint16)
         order = entries_that_meet(key, node)
-        bucket, band = table.column("bucket")[0].as_py(), band[order]
+        bucket = table.column("bucket")[0].as_py()
         return pa.table({"signature": (np.int64(bucket) << np.int64(32)) | key[order].astype(np.int64),
-                         "node": node[order], "spare": group_count(band) - differences(band) // 2})
+                         "node": node[order], "spare": spare[order].astype(np.int64)})
 
-    return (docs.select("text").mapInArrow(sign, "bucket int, key binary, node binary, band binary")
+    return (docs.select("text").mapInArrow(sign, "bucket int, key binary, node binary, spare binary")
             .groupBy("bucket").applyInArrow(meet, "signature long, node long, spare long"))
 
 
 def drop_common(shared: DataFrame) -> DataFrame:
     """Leave out signatures that many sets have where no link depends on them.
 
-    Linked sets agree in at least ``spare`` groups. A set with fewer common signatures than
-    that still meets each of its partners in another one. The rest, such as members of a
-    large group of copies, keep theirs.
+    A set with fewer common signatures than are spare still meets each of its partners in
+    another one. The rest, such as short texts and members of a large group of copies, keep theirs.
     """
     common = shared.groupBy("signature").count().where(F.col("count") > COMMON).select("signature", F.lit(True).alias("common"))
     marked = shared.join(common, "signature", "left")
@@ -238,7 +244,11 @@ def may_link(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
 
 
 def linked(pairs: DataFrame, grams: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets reach the threshold."""
+    """The pairs (a, b) of nodes whose sets reach the threshold.
+
+    Sets are far larger than pairs. With stored pairs Spark knows that, and takes small ones to
+    the sets instead of exchanging these; then only one set of each pair travels to the other.
+    """
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
@@ -251,7 +261,7 @@ def linked(pairs: DataFrame, grams: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
     a, b = (grams.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams")) for side in "ab")
-    return pairs.join(a, "a").join(b, "b").mapInArrow(exact, "a long, b long")
+    return pairs.join(a, "a").join(b.join(pairs, "b", "left_semi"), "b").mapInArrow(exact, "a long, b long")
 
 
 def first_pairs(shared: DataFrame) -> DataFrame:
@@ -313,7 +323,9 @@ def _one_each(pairs: DataFrame) -> DataFrame:
     weights = both.groupBy("a").agg(F.count("*").alias("weight"))
     partner = weights.select(F.col("a").alias("b"), "weight")
     best = both.join(partner, "b").groupBy("a").agg(F.max(F.struct("weight", "b"))["b"].alias("b"))
-    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # the larger group of sets stays where it is: many nodes have the same partner b
+    mutual = best.select(F.col("b").alias("a"), F.col("a").alias("b")).where("a > b")
+    return best.join(mutual, ["a", "b"], "left_anti")
 
 
 def linked_components(shared: DataFrame, outlines: DataFrame, grams_of: Callable[[DataFrame], DataFrame],
@@ -333,11 +345,11 @@ def linked_components(shared: DataFrame, outlines: DataFrame, grams_of: Callable
 
     pairs = stored(possible(first_pairs(shared)), "first-pairs")
     grams = spelled(pairs, "first-grams")
-    links = stored(linked(_one_each(pairs), grams), "first-links")
+    links = stored(linked(stored(_one_each(pairs), "first-tries"), grams), "first-links")
     open_ = stored(_apart(pairs, node_components(links)), "first-open")
-    links = links.union(stored(linked(_one_each(open_), grams), "second-links"))
+    links = links.union(stored(linked(stored(_one_each(open_), "second-tries"), grams), "second-links"))
     components = node_components(links)
-    links = links.union(stored(linked(_apart(open_, components), grams), "third-links"))
+    links = links.union(stored(linked(stored(_apart(open_, components), "third-tries"), grams), "third-links"))
     pairs = stored(possible(second_pairs(shared, outlines, components)), "second-pairs")
     if not pairs.isEmpty():
         links = links.union(stored(linked(pairs, spelled(pairs, "second-grams")), "fourth-links"))
@@ -354,7 +366,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     """
     docs, stored = docs.select("doc_id", "text"), RunTables(docs.sparkSession, "ngram-join").store
     sizes = stored(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "sizes")
-    shared = stored(drop_common(shared_signatures(docs)), "shared")
+    grams = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = stored(drop_common(shared_signatures(docs, grams)), "shared")
 
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (outline(data, offsets) for _, data, offsets in text_slices(batches, "text"))

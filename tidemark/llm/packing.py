@@ -9,7 +9,9 @@ head of a shorter piece. So padding occurs only in the last window of a task.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
@@ -19,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from tidemark.llm.text_arrays import text_slices
 
@@ -28,17 +31,41 @@ TIERS = (128, 256, 512, 1024)
 STEP = 64
 END_ID = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for the tokenizers library, which defines the ids.
+DEFINITION = "byte_bpe_50k.json"
 #: Word pieces of this vocabulary; possessive forms match the same pieces faster.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-_loaded: dict[str, tiktoken.Encoding] = {}
+#: Runs on which the faster library would overflow its stack or take very long.
+LONG_RUN = re.compile(r"\s{4096}|\S{4096}")
+_loaded: dict[str, Encoder] = {}
 
 
-def load_encoding(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary in ``folder``, loaded once per process."""
-    if folder not in _loaded:
+class Encoder:
+    """Token ids of texts, as the tokenizers library gives them without adding special tokens.
+
+    Another library with the same vocabulary is faster, but can't take texts with very long runs.
+    """
+
+    def __init__(self, folder: str):
         with open(os.path.join(folder, VOCABULARY), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        _loaded[folder] = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.definition = os.path.join(folder, DEFINITION)
+        with open(self.definition, encoding="utf-8") as text:
+            special = {token["content"]: token["id"] for token in json.load(text)["added_tokens"]}
+        self.fast = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.thorough: Tokenizer | None = None
+
+    def encode(self, text: str) -> list[int]:
+        if not LONG_RUN.search(text):
+            return self.fast.encode(text, allowed_special="all")
+        self.thorough = self.thorough or Tokenizer.from_file(self.definition)
+        return self.thorough.encode(text, add_special_tokens=False).ids
+
+
+def load_encoder(folder: str) -> Encoder:
+    """The byte-level vocabulary in ``folder``, loaded once per process."""
+    if folder not in _loaded:
+        _loaded[folder] = Encoder(folder)
     return _loaded[folder]
 
 
@@ -94,12 +121,12 @@ def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     Each document is its token ids and an end id. Returns one row per piece: doc_id, start,
     length, ids_crc32, doc_tokens, sequence_id, offset, window (the length that the sequence is
     padded to) and step (sequences of one window length that are trained on together). Every
-    id is in exactly one piece. A null or empty text is its end id alone; special tokens
-    written in a text are ordinary text. ``tokenizers`` is the folder of the vocabulary on
+    id is in exactly one piece. A null or empty text is its end id alone. A special token
+    written in a text gives its own id. A repeated row is a further document. ``tokenizers`` is the folder of the vocabulary on
     every executor, by default that in TOKENIZER_DIR. An empty table gives no rows.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizers or os.environ["TOKENIZER_DIR"])
+        encoder = load_encoder(tokenizers or os.environ["TOKENIZER_DIR"])
         first = TaskContext.get().partitionId() << 40
         packer, held, sequences = Packer(), {}, 0
         steps: dict[int, int] = {}
@@ -124,7 +151,7 @@ def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
         for batch, data, offsets in text_slices(batches, "text"):
             data, windows = data.tobytes(), []
             for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:]):
-                ids = np.append(np.array(encoding.encode_ordinary(data[start:end].decode()), "<u4"), np.uint32(END_ID)).astype("<u4")
+                ids = np.append(np.array(encoder.encode(data[start:end].decode()), "<u4"), np.uint32(END_ID)).astype("<u4")
                 held[number] = doc_id, ids
                 windows += packer.add(number, len(ids))
                 number += 1
