@@ -255,3 +255,13 @@ def test_long_text_without_common_words_is_rejected(spark):
     docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(clean + odd)], "doc_id long, text string, lang string")
     kept = {r.doc_id for r in quality_rules.judge_quality(docs, quality_rules.learn_references(docs)).where("kept").collect()}
     assert kept == set(range(200))
+
+
+def test_folded_sketches_never_rule_out_a_link():
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    sets = [np.sort(base[:n]) for n in (5000, 4096, 4000, 2500)]
+    sketch = ngram_join.sketches(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])), 2048, per_element=True)
+    assert [len(s.as_py()) for s in sketch] == [1024, 512, 512, 512]
+    whole, part = (ngram_join._folded(sketch, np.array(rows), 512) for rows in ([0, 0], [2, 3]))
+    assert ngram_join._near(whole, part, np.array([9000, 7500])).tolist() == [True, False]

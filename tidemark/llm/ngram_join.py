@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ NGRAM = 5
 #: Link at 100 * intersection >= 80 * union.
 PERCENT = 80
 PARTS, SUBSETS = 3, ((0, 1), (0, 2), (1, 2))
-#: Parity bits per set; the longer sketch also tells large sets apart.
+#: Least parity bits per set, in the first sketch and in the one that also tells large sets apart.
 SKETCH_BITS, DETAIL_BITS = 256, 2048
 #: A signature that more sets have than this is common.
 COMMON = 32
@@ -131,11 +132,20 @@ def signatures(grams: np.ndarray, offsets: np.ndarray, next_band: bool) -> tuple
     return np.concatenate(keys), np.concatenate(owners), np.concatenate(spares)
 
 
-def sketches(grams: np.ndarray, offsets: np.ndarray, bits: int = SKETCH_BITS) -> pa.Array:
-    """Parity bits of each set. Sets that differ in k elements differ in at most k bits."""
-    cells = np.repeat(np.arange(len(offsets) - 1) * bits, np.diff(offsets)) + (mix(grams + np.uint64(1)) % np.uint64(bits)).astype(np.int64)
-    odd = np.bincount(cells, minlength=(len(offsets) - 1) * bits) & 1
-    return pa.array([row.tobytes() for row in np.packbits(odd.astype(bool).reshape(-1, bits), axis=1)], pa.binary())
+def sketches(grams: np.ndarray, offsets: np.ndarray, bits: int = SKETCH_BITS, per_element: bool = False) -> pa.Array:
+    """Parity bits of each set. Sets that differ in k elements differ in at most k bits.
+
+    ``bits`` is a power of two. With ``per_element`` a larger set has as many bits as elements,
+    rounded up to a power of two: in fewer, large sets that differ look alike.
+    """
+    sizes = np.diff(offsets)
+    widths = np.full(len(sizes), bits)
+    if per_element:
+        widths = np.maximum(widths, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    starts = np.append(0, np.cumsum(widths))
+    cells = np.repeat(starts[:-1], sizes) + (mix(grams + np.uint64(1)) % np.repeat(widths, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(cells, minlength=starts[-1]) & 1).astype(bool)).tobytes()
+    return pa.array([odd[a:b] for a, b in zip(starts[:-1] // 8, starts[1:] // 8)], pa.binary())
 
 
 def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,11 +159,11 @@ def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 OUTLINES, GRAMS = "node long, size long, sketch binary", "node long, grams binary"
 
 
-def outline(data: np.ndarray, offsets: np.ndarray, bits: int = SKETCH_BITS) -> pa.RecordBatch:
+def outline(data: np.ndarray, offsets: np.ndarray, bits: int = SKETCH_BITS, per_element: bool = False) -> pa.RecordBatch:
     """The size and sketch of the set of each text."""
     grams, bounds = ngram_sets(data, offsets)
     return pa.RecordBatch.from_arrays(
-        [pa.array(set_ids(grams, bounds)), pa.array(np.diff(bounds)), sketches(grams, bounds, bits)],
+        [pa.array(set_ids(grams, bounds)), pa.array(np.diff(bounds)), sketches(grams, bounds, bits, per_element)],
         names=["node", "size", "sketch"])
 
 
@@ -230,12 +240,23 @@ def _sketch_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
 
+def _folded(column: pa.Array, rows: np.ndarray, width: int) -> np.ndarray:
+    """Some sketches as rows of ``width`` bytes. Adding up the parts of a longer one gives what the set has in fewer bits."""
+    parts = (np.frombuffer(sketch, np.uint64).reshape(-1, width // 8) for sketch in column.take(pa.array(rows)).to_pylist())
+    return np.stack([np.bitwise_xor.reduce(part, axis=0) for part in parts])
+
+
 def may_link(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that sizes and sketches don't rule out."""
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             total = integers(batch.column("a_size")) + integers(batch.column("b_size"))
-            near = _near(_sketch_rows(batch.column("a_sketch")), _sketch_rows(batch.column("b_sketch")), total)
+            a, b = batch.column("a_sketch"), batch.column("b_sketch")
+            widths = np.minimum(*(pc.binary_length(side).to_numpy() for side in (a, b)))
+            near = np.zeros(len(total), bool)
+            for width in np.unique(widths).tolist():
+                rows = np.flatnonzero(widths == width)
+                near[rows] = _near(_folded(a, rows, width), _folded(b, rows, width), total[rows])
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     a, b = (outlines.select(*(F.col(c).alias(f"{side}_{c}" if c != "node" else side) for c in outlines.columns)) for side in "ab")
@@ -373,7 +394,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         return (outline(data, offsets) for _, data, offsets in text_slices(batches, "text"))
 
     def detailed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (outline(data, offsets, DETAIL_BITS) for _, data, offsets in text_slices(batches, "text"))
+        return (outline(data, offsets, DETAIL_BITS, per_element=True) for _, data, offsets in text_slices(batches, "text"))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (spell_out(data, offsets) for _, data, offsets in text_slices(batches, "text"))
