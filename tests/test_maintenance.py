@@ -35,6 +35,30 @@ def test_compaction_deals_a_large_day_over_several_files(spark, scratch):
     assert sorted(spark.read.parquet(src).collect()) == sorted(spark.read.parquet(dst).collect())
 
 
+def test_clustered_files_hold_separate_ranges(spark, scratch):
+    src, dst = f"{scratch}/src", f"{scratch}/dst"
+    # half of the first day belongs to one user, some rows to none; the second day is small
+    rows = [(f"t{i}", None if i % 50 == 0 else "u500" if i % 2 else f"u{i % 1000:03}", dt.date(2024, 6, 1)) for i in range(20000)]
+    rows += [(f"s{i}", f"u{i}", dt.date(2024, 6, 2)) for i in range(9)] * 2
+    spark.createDataFrame(rows, "tracking_id string, user_id string, zPartKey date").repartition(6).write.partitionBy("zPartKey").parquet(src)
+    size = max(r["bytes"] for r in mt.files_per_partition(spark, src).collect())
+    report = mt.compact_table(spark, src, dst, target_bytes=size // 8 + 1, cluster_by="user_id").collect()
+    assert {(r["rows_before"], r["rows_after"]) for r in report} == {(20000, 20000), (18, 18)}
+    key = lambda r: (r["user_id"] or "", r["tracking_id"])
+    assert sorted(spark.read.parquet(src).collect(), key=key) == sorted(spark.read.parquet(dst).collect(), key=key)
+    ranges = mt.file_ranges(spark, dst, "user_id").collect()
+    large = sorted((r["lowest"], r["highest"], r["rows"]) for r in ranges if r["zPartKey"].day == 1)
+    assert len(large) == 8 and len(ranges) == 9
+    assert all(a[1] <= b[0] for a, b in zip(large, large[1:]))
+    assert max(n for *_, n in large) < 2 * 20000 / 8
+    assert sum(low <= "u100" <= high for low, high, _ in large) <= 2
+
+
+def test_footers_name_a_storage_system_that_cannot_be_read(scratch):
+    with pytest.raises(ValueError, match="footers on nosuch://"):
+        mt.read_footer("nosuch://host/part-0.parquet")
+
+
 def test_missing_partitions_ignore_markers(spark, scratch):
     root = f"{scratch}/t"
     _days(spark, 2).where(F.col("zPartKey") != F.lit(dt.date(2024, 6, 1))).write.partitionBy("zPartKey").parquet(root)

@@ -19,6 +19,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark.operators.series import date_spine, to_day
 from tidemark.session import ensure_checkpoint_dir
@@ -77,8 +78,19 @@ def _spark_type_name(arrow_type) -> str:
     return _ARROW_TO_SPARK.get(str(arrow_type), str(arrow_type))
 
 
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+def read_footer(uri: str):
+    """The metadata of a Parquet file, through the storage system that its path names."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+    scheme, colon, rest = uri.partition(":")
+    if not colon or "/" in scheme or scheme == "file":
+        return pq.read_metadata("/" + rest.lstrip("/") if colon and scheme == "file" else uri)
+    try:
+        storage, path = fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        raise ValueError(f"footers on {scheme}:// can't be read: {error}") from error
+    return pq.read_metadata(path, filesystem=storage)
 
 
 def footer_types(spark: SparkSession, file_paths: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -88,11 +100,10 @@ def footer_types(spark: SparkSession, file_paths: DataFrame, columns: Sequence[s
     cols = list(columns)
 
     def read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.parquet as pq
         for b in batches:
             out = []
             for uri in b["path"]:
-                meta = pq.read_metadata(_local_path(uri))
+                meta = read_footer(uri)
                 schema = meta.schema.to_arrow_schema()
                 # INT96 is Spark's legacy encoding of (time-zone aware) timestamps.
                 int96 = {meta.schema.column(i).path for i in range(meta.num_columns)
@@ -300,23 +311,61 @@ def missing_partitions(spark: SparkSession, root: str, start, end, part_col: str
     return spine.join(present, "missing_day", "left_anti")
 
 
+#: Rows sampled for each file to be written, from which its range of values is chosen.
+SAMPLED_ROWS = 200
+
+
+def in_ranges(rows: DataFrame, files_of: DataFrame, part_col: str, by: str, writers: int) -> DataFrame:
+    """Deal the rows of each partition to its files by ranges of ``by``, and sort them by it.
+
+    ``rows`` have _place, a hash of each row's position, and ``files_of`` says how many files
+    (_nf) a partition gets. The bounds are quantiles of a sample. Rows that agree in ``by`` are
+    told apart by _place, so a value that holds most of a partition still fills several files.
+    """
+    several = files_of.where("_nf > 1")
+    # the few partitions with more than one file need bounds; a file adds one row to the tables broadcast here
+    counts = rows.join(F.broadcast(several), part_col, "left_semi").groupBy(part_col).agg(F.count(F.lit(1)).alias("_rows"))
+    share = several.join(counts, part_col).select(part_col, "_nf", (F.lit(SAMPLED_ROWS) * F.col("_nf") / F.col("_rows")).alias("_share"))
+    day = Window.partitionBy(part_col)
+    sample = (rows.join(F.broadcast(share), part_col).where(F.pmod(F.hash("_place"), F.lit(1 << 20)) < F.col("_share") * (1 << 20))
+              .select(part_col, "_nf", F.struct(F.col(by).alias("by"), F.col("_place").alias("place")).alias("key"))
+              .withColumn("rank", F.row_number().over(day.orderBy("key"))).withColumn("size", F.count(F.lit(1)).over(day)))
+    quantile = F.floor(F.col("rank") * F.col("_nf") / F.col("size"))
+    bounds = (sample.where((quantile > F.floor((F.col("rank") - 1) * F.col("_nf") / F.col("size"))) & (F.col("rank") < F.col("size")))
+              .groupBy(part_col).agg(F.collect_list("key").alias("_bounds")))
+    # files are numbered through all partitions, so those of one partition go to different writers
+    first = F.coalesce(F.sum("_nf").over(Window.orderBy(part_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    layout = files_of.withColumn("_first", first).join(bounds, part_col, "left").drop("_nf")
+    key = F.struct(F.col(by).alias("by"), F.col("_place").alias("place"))
+    slot = F.coalesce(F.size(F.filter("_bounds", lambda bound: bound < key)), F.lit(0))
+    return (rows.join(F.broadcast(layout), part_col, "left")
+            .repartitionById(writers, F.pmod(F.col("_first") + slot, F.lit(writers)).cast("int"))
+            .sortWithinPartitions(part_col, by))
+
+
 def compact_table(spark: SparkSession, src: str, dst: str, part_col: str = "zPartKey",
-                  target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+                  target_bytes: int = 128 * 1024 * 1024, cluster_by: str | None = None) -> DataFrame:
     """Write a compacted copy of a partitioned table: each partition gets at most
     ceil(bytes / target_bytes) files. Counts rows per partition in both copies afterwards
-    and raises on any mismatch; the source is never modified."""
+    and raises on any mismatch; the source is never modified.
+
+    With ``cluster_by``, the files of a partition hold separate ranges of that column, so a
+    filter on it skips most of them by their footers."""
     scan = spark.read.parquet(src)
     # One row per partition, so the broadcast is bounded by the number of partitions.
     sizes = (partition_files(spark, src).groupBy(part_col)
              .agg(F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_bytes))).cast("int").alias("_nf")))
     # A row's place in its file deals it to a writer: evenly, and alike when a task is retried.
-    slotted = (scan.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
-               .join(F.broadcast(sizes), part_col, "left").withColumn("_slot", F.pmod("_place", "_nf")))
+    placed = scan.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
     # An explicit partition count keeps adaptive execution from merging the writers into
     # one task; each (day, slot) still lands in exactly one task, so file counts hold.
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = slotted.repartition(n, part_col, "_slot").select(*scan.columns)
-    out.write.mode("errorifexists").partitionBy(part_col).parquet(dst)
+    if cluster_by:
+        most = sizes.agg(F.max("_nf")).first()[0] or 1
+        out = in_ranges(placed, sizes, part_col, cluster_by, max(n, most))
+    else:
+        out = placed.join(F.broadcast(sizes), part_col, "left").withColumn("_slot", F.pmod("_place", "_nf")).repartition(n, part_col, "_slot")
+    out.select(*scan.columns).write.mode("errorifexists").partitionBy(part_col).parquet(dst)
     before = scan.groupBy(part_col).agg(F.count(F.lit(1)).alias("rows_before"))
     after = spark.read.parquet(dst).groupBy(part_col).agg(F.count(F.lit(1)).alias("rows_after"))
     report = before.join(after, part_col, "full").select(
@@ -328,6 +377,13 @@ def compact_table(spark: SparkSession, src: str, dst: str, part_col: str = "zPar
     return report
 
 
+def file_ranges(spark: SparkSession, root: str, column: str, part_col: str = "zPartKey") -> DataFrame:
+    """The rows of each file of a partitioned table and the lowest and highest value of a column in it."""
+    name = F.element_at(F.split("_metadata.file_path", "/"), -1).alias("file")
+    return spark.read.parquet(root).groupBy(part_col, name).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(column).alias("lowest"), F.max(column).alias("highest"))
+
+
 def read_day_partition(spark: SparkSession, root: str, day, part_col: str = "zPartKey",
                        schema: str | None = None) -> DataFrame:
     """Rows of one day partition, listing only that day's folder (not the whole table);
