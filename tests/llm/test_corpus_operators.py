@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -234,6 +235,29 @@ def test_long_comments_are_no_article():
     assert [text for text, *_ in html_extraction.page_blocks(page)] == ["Short text."]
 
 
+@pytest.mark.parametrize("name", ["share-price", "ad-hoc", "notice-period"])
+def test_names_that_only_touch_on_a_menu_keep_their_text(name):
+    # made-up pages
+    page = f"<article><p>The first part.</p><div class='{name}'><p>The price fell.</p></div><div class='{name}'><a href='/'>More</a></div><div class='share-buttons'>Send</div></article>"
+    assert [text for text, *_ in html_extraction.page_blocks(page)] == ["The first part.", "The price fell."]
+
+
+@pytest.mark.parametrize("piece, blocks", [("<div>", 0), ("<div>a", 20000), ("<article><div>a b", 20000), ("<div>a</i>", 20000), ("<div class='menu'>", 0)])
+def test_deep_nesting_takes_time_in_proportion(piece, blocks):
+    start = time.process_time()
+    assert len(html_extraction.page_blocks(piece * 20000)) == blocks
+    assert time.process_time() - start < 10
+
+
+def test_template_is_told_by_pages_and_share(spark):
+    # made-up pages: a line on 4 of 8 pages
+    pages = spark.createDataFrame([(i, "http://a/x", f"<p>Own text of page {i}.</p>" + "<div>One line</div>" * (i < 4)) for i in range(8)], "page_id long, url string, html string")
+    def kept(**limits):
+        return "One line" in html_extraction.extract_main_text(pages, **limits).where("page_id = 0").first().text
+    assert not kept(least_pages=4, least_share=0.5) and kept(least_pages=5, least_share=0.5) and kept(least_pages=4, least_share=0.6)
+    assert not kept(least_pages=4, least_share=0.6, many_pages=4)
+
+
 def test_template_within_articles_goes(spark):
     # made-up pages: a sign-up text in each article, one article on many pages, a template on part of a large host
     sign_up = "<div class='x1'><h3>Our letter</h3><p>Get the news of the week by mail.</p></div>"
