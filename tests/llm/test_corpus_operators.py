@@ -211,6 +211,19 @@ def test_nearest_vectors_match_all_products(spark):
     assert found == expected
 
 
+def test_large_products_are_exact(spark):
+    rng = random.Random(5)
+    x = {i: [float(rng.randint(-2_000_000, 2_000_000)) for _ in range(4)] for i in range(150)}
+    x[3] = x[4]  # a tie
+    found = vector_search.nearest_vectors(spark.createDataFrame(list(x.items()), "vec_id long, embedding array<double>"))
+    expected = []
+    for q in (0, 50, 100):
+        scores = sorted((-sum(int(a) * int(b) * 256 * 256 for a, b in zip(x[q], x[i])), i) for i in x if i != q)[:5]
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert vector_search.nearest_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def test_main_text_drops_what_surrounds_it(spark):
     # made-up pages
     page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav>Menu</nav><article><h1>A &amp; B</h1>"

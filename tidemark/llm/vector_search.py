@@ -51,11 +51,16 @@ def search_balls(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray,
     vectors, ids = vectors[order], ids[order]
     centres = np.array([vectors[a:b].mean(axis=0) for a, b in leaves])
     radii = np.array([np.sqrt(((vectors[a:b] - c) ** 2).sum(axis=1).max()) for (a, b), c in zip(leaves, centres)])
-    # the margin covers rounding of centres and radii; scores themselves are whole numbers
-    bounds = queries @ centres.T + np.sqrt((queries ** 2).sum(axis=1))[:, None] * radii + 0.5
+    # the margins cover rounding; scores themselves are whole numbers
+    lengths = np.sqrt((queries ** 2).sum(axis=1))[:, None]
+    bounds = queries @ centres.T + lengths * radii + 0.5 + 1e-12 * lengths * (np.sqrt((centres ** 2).sum(axis=1)) + radii)
+    # doubles are exact up to 2^53; larger products are summed as 64-bit whole numbers
+    small = np.abs(queries).sum(axis=1).max(initial=0) * np.abs(vectors).max(initial=0) < 2 ** 53
+    kind, none = (np.float64, -np.inf) if small else (np.int64, 1 - 2 ** 63)
+    queries, vectors = queries.astype(kind, copy=False), vectors.astype(kind, copy=False)
     visits = np.argsort(-bounds, axis=1)
     floors, rows = floors.copy(), np.arange(len(queries))
-    best = np.full((len(queries), k), -np.inf)
+    best = np.full((len(queries), k), none, kind)
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
     for step in range(len(leaves)):
         rows = rows[bounds[rows, visits[rows, step]] >= floors[rows]]
@@ -65,13 +70,13 @@ def search_balls(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray,
         for leaf in np.unique(ball):
             own, (a, b) = rows[ball == leaf], leaves[leaf]
             scores = queries[own] @ vectors[a:b].T
-            scores[query_ids[own][:, None] == ids[a:b]] = -np.inf
+            scores[query_ids[own][:, None] == ids[a:b]] = none
             scores = np.concatenate([best[own], scores], axis=1)
             found = np.concatenate([best_ids[own], np.broadcast_to(ids[a:b], (len(own), b - a))], axis=1)
             top = np.lexsort((found, -scores))[:, :k]
             best[own], best_ids[own] = np.take_along_axis(scores, top, 1), np.take_along_axis(found, top, 1)
-            floors[own] = np.maximum(floors[own], best[own, -1])
-    number, place = np.nonzero(best >= np.maximum(floors[:, None], np.finfo(float).min))
+            floors[own] = np.maximum(floors[own], np.where(best[own, -1] > none, best[own, -1], -np.inf))
+    number, place = np.nonzero((best > none) & (best >= floors[:, None]))
     return number, best_ids[number, place], best[number, place]
 
 
@@ -112,13 +117,15 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     Both tables have vec_id and x, an array of whole numbers as double. Returns query_id,
     rank (from 1), vec_id and score; ties go to the smaller vec_id. With fewer than k other
-    vectors a query gets them all. A shorter vector counts as followed by zeros. Each shard
+    vectors a query gets them all. Scores are exact as long as a long holds them. A shorter vector counts as followed by zeros. Each shard
     meets each block of queries in one task, so neither side needs to fit in memory.
     """
     stored = RunTables(vectors.sparkSession, "vector-search").store
     shards = stored(_packed(vectors, SHARD).withColumn("shard", F.monotonically_increasing_id()), "shards")
-    blocks = stored(_packed(queries, QUERIES).withColumn("id", F.monotonically_increasing_id())
-                    .withColumn("block", F.row_number().over(Window.orderBy("id"))), "queries")
+    packed = stored(_packed(queries, QUERIES).withColumn("id", F.monotonically_increasing_id()), "queries")
+    # only ids are numbered in one place, 16 bytes for each block of queries
+    numbers = packed.select("id").withColumn("block", F.row_number().over(Window.orderBy("id")))
+    blocks = packed.join(F.broadcast(numbers), "id")
     count = blocks.count()
     first = shards.agg(F.min("shard")).first()[0]
 
