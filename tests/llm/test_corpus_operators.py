@@ -104,6 +104,30 @@ def test_suffix_sorter_orders_like_python():
     assert [bytes(strings[i]) for i in order] == sorted(bytes(s) for s in strings)
 
 
+def test_many_ambiguous_places_are_settled_quickly():
+    # made-up surroundings: one common piece of 20 bytes between few different letters
+    rng, places = np.random.default_rng(5), 50_000
+    before, after = rng.integers(97, 99, (places, 30)).astype(np.uint8), rng.integers(97, 99, (places, 50)).astype(np.uint8)
+    after[:, :20] = 120
+    room, began = np.full(places, 50), time.perf_counter()
+    left, right = suffix_dedup.repeated_around(before, after, np.minimum(room, 30), room, np.arange(places))
+    assert time.perf_counter() - began < 4
+    first = {}
+    for i in range(2000):
+        strings = {r: (r, before[i, :r].tobytes(), after[i, :50 - r].tobytes()) for r in range(31)}
+        found = [r for r, s in strings.items() if s in first]
+        assert (left[i], right[i]) == ((max(found), 50 - min(found)) if found else (0, 0))
+        first.update(dict.fromkeys(strings.values(), i))
+
+
+def test_repeats_go_without_losing_other_columns(docs, texts):
+    plain = {r.doc_id: r.kept for r in suffix_dedup.remove_repeats(docs).collect()}
+    carried = suffix_dedup.remove_repeats(docs, carry=["lang", "source"]).collect()
+    assert {r.doc_id: (r.kept, r.lang, r.source) for r in carried} == {
+        r.doc_id: (plain[r.doc_id], r.lang, r.source) for r in docs.collect()}
+    assert all((plain[i] is None) == (text is None) for i, text in texts)
+
+
 def test_shared_passage_is_found_within_other_lines(docs, nothing):
     found = {r.doc_id for r in paragraph_dedup.repeated_paragraphs(docs).where("removed").collect()}
     assert set(range(4, 30, 3)) <= found

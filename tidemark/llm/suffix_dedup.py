@@ -12,12 +12,13 @@ extensions on both sides tell which strings are equal.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.llm import blocks
 from tidemark.llm.storage import RunTables
@@ -26,6 +27,8 @@ from tidemark.llm.text_arrays import PrefixHash, integers, mix, text_bytes, text
 LENGTH, PIECE = 50, 20
 #: Strings start at most this many bytes before their anchor.
 BEFORE = LENGTH - PIECE
+#: Text whose anchors are found at once: the arrays for it fit a processor's cache.
+CACHED_BYTES = 1 << 15
 
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray, hashes: PrefixHash) -> tuple[np.ndarray, np.ndarray]:
@@ -51,55 +54,21 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, hashes: PrefixHash) -> t
 
 
 class SuffixSorter:
-    """Sorts byte strings (rows of equal width) by comparing prefix hashes.
-
-    The first difference of two strings is found by binary search for the longest prefix
-    with equal polynomial hashes, so a comparison takes logarithmic time.
-    """
+    """Sorts byte strings (rows of equal width), eight bytes at a time."""
 
     def __init__(self, strings: np.ndarray):
         self.strings, self.width = strings, strings.shape[1]
-        self.hashes = np.zeros((len(strings), self.width + 1), np.uint64)
-        for i in range(self.width):
-            self.hashes[:, i + 1] = mix(self.hashes[:, i] * np.uint64(257) + strings[:, i] + np.uint64(1))
-
-    def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the longest common prefix of each two strings."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.width)
-        for _ in range(self.width.bit_length()):
-            middle = (low + high + 1) // 2
-            same = self.hashes[a, middle] == self.hashes[b, middle]
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-            high = np.maximum(low, high)
-        return low
-
-    def less(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether each string a comes before b; equal strings go by number."""
-        common = self.extension(a, b)
-        at = np.minimum(common, self.width - 1)
-        return np.where(common == self.width, a < b, self.strings[a, at] < self.strings[b, at])
+        padded = np.zeros((len(strings), -(-self.width // 8) * 8), np.uint8)
+        padded[:, :self.width] = strings
+        # as big-endian numbers, eight bytes compare like text
+        self.words = padded.view(">u8").astype(np.uint64)
 
     def sort(self) -> np.ndarray:
-        """Mergesort: all pairs of runs of one length are merged together."""
-        order, run = np.arange(len(self.strings)), 1
-        while run < len(order):
-            place = np.arange(len(order))
-            start = place // run * run
-            partner = np.where(start // run % 2 == 0, start + run, start - run)
-            low, high = np.minimum(partner, len(order)), np.minimum(partner + run, len(order))
-            first = low.copy()
-            for _ in range(run.bit_length()):
-                open_ = np.flatnonzero(low < high)
-                middle = (low[open_] + high[open_]) // 2
-                before = self.less(order[middle], order[open_])
-                low[open_[before]], high[open_[~before]] = middle[before] + 1, middle[~before]
-            merged = np.empty_like(order)
-            merged[np.minimum(start, partner) + place - start + low - first] = order
-            order, run = merged, run * 2
-        return order
+        """The order of the strings; equal ones go by number."""
+        return np.lexsort(self.words.T[::-1])
 
     def classes(self, order: np.ndarray) -> np.ndarray:
-        """Common prefix of each string with the one before it, checked byte by byte."""
+        """Common prefix of each string with the one before it."""
         different = self.strings[order[1:]] != self.strings[order[:-1]]
         common = np.where(different.any(axis=1), different.argmax(axis=1), self.width)
         return np.append(0, common)
@@ -126,7 +95,7 @@ def repeated_around(before: np.ndarray, after: np.ndarray, room_before: np.ndarr
         if not len(valid):
             continue
         group = classes[0][valid] * (len(docs) + 1) + classes[1][valid]
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group)
         starts = blocks.run_starts(group[order])
         least = np.repeat(np.minimum.reduceat(docs[valid[order]], starts), np.diff(np.append(starts, len(order))))
         found = valid[order][docs[valid[order]] > least]
@@ -135,11 +104,11 @@ def repeated_around(before: np.ndarray, after: np.ndarray, room_before: np.ndarr
     return left, right
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Remove from each document (doc_id, text) the strings that earlier documents have.
 
-    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the remaining bytes) and kept,
-    the remaining text.
+    Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the remaining bytes), kept,
+    the remaining text (null for a null text), and the columns named in ``carry``.
     Every byte in a string of 50 bytes that also starts in a document with a smaller doc_id
     goes; matches never cross documents. Where a cut leaves part of a character, kept lacks it. A
     null text is empty; an empty table gives no rows; other columns are ignored. Rows that
@@ -148,21 +117,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     # documents and anchors are both dealt by bucket, so exchanged rows go with its square
     stored, buckets = RunTables(spark, "suffix-dedup").store, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", *([F.struct(*carry).alias("carried")] if carry else []))
+
+    def places(batch: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        hashes = PrefixHash(data)
+        at, text = find_anchors(data, offsets, hashes)
+        start, end = np.maximum(at - BEFORE, offsets[text]), np.minimum(at + LENGTH, offsets[text + 1])
+        return (mix(hashes.ranges(at, at + PIECE)), mix(hashes.ranges(start, end) + (at - start).astype(np.uint64)),
+                integers(batch.column("doc_id"))[text], (at - offsets[text]).astype(np.uint32))
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in text_slices(batches, "text"):
-            hashes = PrefixHash(data)
-            at, text = find_anchors(data, offsets, hashes)
+        for batch, _, _ in text_slices(batches, "text"):
+            key, around, doc, at = map(np.concatenate, zip(*(places(*part) for part in text_slices([batch], "text", CACHED_BYTES))))
             if len(at):
-                start, end = np.maximum(at - BEFORE, offsets[text]), np.minimum(at + LENGTH, offsets[text + 1])
-                keys = mix(hashes.ranges(at, at + PIECE))
-                yield blocks.block_rows(
-                    blocks.bucket_of(mix(keys), buckets), key=keys, around=mix(hashes.ranges(start, end) + (at - start).astype(np.uint64)),
-                    doc=integers(batch.column("doc_id"))[text], at=(at - offsets[text]).astype(np.uint32))
+                yield blocks.block_rows(blocks.bucket_of(mix(key), buckets), key=key.astype(np.uint32), around=around, doc=doc, at=at)
 
     def match(table: pa.Table) -> pa.Table:
-        key, around, doc, at = blocks.unpack(table, key=np.uint64, around=np.uint64, doc=np.int64, at=np.uint32)
+        key, around, doc, at = blocks.unpack(table, key=np.uint32, around=np.uint64, doc=np.int64, at=np.uint32)
         order = np.argsort(key)
         starts = blocks.run_starts(key[order])
         sizes = np.diff(np.append(starts, len(order)))
@@ -178,12 +149,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         sizes = np.diff(np.append(starts, len(doc)))
         unsettled = np.repeat(np.add.reduceat((doc > np.repeat(np.minimum.reduceat(doc, starts), sizes)) & ~settled, starts, dtype=np.int64) > 0, sizes)
         use = settled | unsettled
-        key = np.where(settled, np.uint64(0), key | np.uint64(1))
+        key = np.where(settled, np.uint32(0), key | np.uint32(1))
         return pa.Table.from_batches([blocks.block_rows(doc[use] % buckets, doc=doc[use], at=at[use], key=key[use])]).cast(_MATCHES)
 
     def cut(texts: pa.Table, matches: pa.Table) -> pa.Table:
         data, offsets = text_bytes(texts.column("text").combine_chunks()) if texts.num_rows else (np.zeros(0, np.uint8), np.zeros(1, np.int64))
-        doc, at, key = blocks.unpack(matches, doc=np.int64, at=np.uint32, key=np.uint64)
+        doc, at, key = blocks.unpack(matches, doc=np.int64, at=np.uint32, key=np.uint32)
         ids = integers(texts.column("doc_id").combine_chunks()) if texts.num_rows else np.zeros(0, np.int64)
         order = np.argsort(ids, kind="stable")
         doc, at, key = doc[key > 0], at[key > 0].astype(np.int64), key[key > 0]
@@ -194,7 +165,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         around = padded[here[:, None] + np.arange(BEFORE + LENGTH)]
         rooms = np.stack([np.minimum(at, BEFORE), np.minimum(end - here, LENGTH)], axis=1).astype(np.uint8)
         return pa.Table.from_batches([blocks.block_rows(
-            blocks.bucket_of(mix(key), buckets), doc=doc, at=at.astype(np.uint32), room=rooms.view(np.uint16).ravel(),
+            blocks.bucket_of(mix(key.astype(np.uint64)), buckets), doc=doc, at=at.astype(np.uint32), room=rooms.view(np.uint16).ravel(),
             around=np.ascontiguousarray(around).view(f"V{BEFORE + LENGTH}").ravel())]).cast(_CUTS)
 
     def extend(table: pa.Table) -> pa.Table:
@@ -212,6 +183,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         rows = []
         for batch in texts.to_batches():
             data, offsets = text_bytes(batch.column("text"))
+            absent = batch.column("text").is_null().to_pylist()
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 text = data[offsets[i]:offsets[i + 1]]
                 own = slice(*np.searchsorted(doc, [doc_id, doc_id + 1]))
@@ -220,14 +192,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 np.add.at(change, np.minimum(end[own], len(text)), -1)
                 gone = np.cumsum(change)[:-1] > 0
                 kept = text[~gone].tobytes()
-                rows.append((doc_id, len(text), len(text) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
-        return pa.table(list(zip(*rows)) if rows else [[]] * 6, _RESULT)
+                rows.append((doc_id, len(text), len(text) - len(kept), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()), hashlib.sha256(kept).hexdigest(),
+                             None if absent[i] else kept.decode(errors="ignore")))
+        result = pa.table(list(zip(*rows)) if rows else [[]] * 6, _RESULT)
+        return result.append_column("carried", texts.column("carried")) if carry else result
 
     def settled_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts, ends, docs = [], [], []
             for doc, at, key in zip(*(batch.column(c).to_pylist() for c in ("doc", "at", "key"))):
-                settled = np.frombuffer(key, np.uint64) == 0
+                settled = np.frombuffer(key, np.uint32) == 0
                 at = np.frombuffer(at, np.uint32)[settled].astype(np.int64)
                 docs.append(np.frombuffer(doc, np.int64)[settled].tobytes())
                 # the end may lie past the end of the text, where nothing is left to remove
@@ -235,14 +209,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ends.append((at + LENGTH).astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("bucket"), *(pa.array(c, pa.binary()) for c in (docs, starts, ends))], schema=_SPANS)
 
+    # both steps that need the texts take them from one exchange, so these must be the same columns
     texts = docs.withColumn("bucket", F.expr(f"int(pmod(doc_id, {buckets}))")).groupBy("bucket")
-    matches = stored(docs.mapInArrow(anchor, "bucket int, key binary, around binary, doc binary, at binary").groupBy("bucket")
+    matches = stored(docs.select("doc_id", "text").mapInArrow(anchor, "bucket int, key binary, around binary, doc binary, at binary").groupBy("bucket")
                      .applyInArrow(match, "bucket int, doc binary, at binary, key binary"), "matches")
     extended = (texts.cogroup(matches.groupBy("bucket")).applyInArrow(cut, "bucket int, doc binary, at binary, room binary, around binary")
                 .groupBy("bucket").applyInArrow(extend, "bucket int, doc binary, start binary, end binary"))
-    spans = stored(extended.union(matches.mapInArrow(settled_spans, "bucket int, doc binary, start binary, end binary")), "spans")
-    return texts.cogroup(spans.groupBy("bucket")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    spans = extended.union(matches.mapInArrow(settled_spans, "bucket int, doc binary, start binary, end binary"))
+    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+    if not carry:
+        return texts.cogroup(spans.groupBy("bucket")).applyInArrow(remove, result)
+    schema = StructType.fromDDL(result).add(docs.schema["carried"])
+    return texts.cogroup(spans.groupBy("bucket")).applyInArrow(remove, schema).select("*", "carried.*").drop("carried")
 
 
 def _arrays(*names: str) -> pa.Schema:
