@@ -29,9 +29,12 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove strings that earlier documents have; documents of which nothing is left go."""
-    cleaned = suffix_dedup.remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes").select("doc_id", "n_removed", "kept")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return docs.join(cleaned, "doc_id").withColumn("text", text).select(docs.columns)
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    cleaned = suffix_dedup.remove_repeats(docs, carry=others).where("n_removed = 0 or n_removed < n_bytes")
+    # a doc_id is meant to be unique; each row of a repeated one is kept once for every row that has it
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("times")).where("times > 1")
+    return (cleaned.withColumnRenamed("kept", "text").join(F.broadcast(repeated), "doc_id", "left")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("times", F.lit(1)).cast("int")))).select(docs.columns))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
