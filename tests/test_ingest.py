@@ -104,6 +104,24 @@ def test_capture_month_reads_only_that_months_avro_folders(spark, scratch):
     assert all("/2024/12/" in r["capture_path"] for r in dec.collect())
 
 
+def test_capture_month_is_listed_without_a_task_for_each_file(spark, scratch):
+    import os
+    import shutil
+    from tidemark.sources.io import AVRO_FORMAT
+    _captures(spark).drop("capture_path").coalesce(1).write.format(AVRO_FORMAT).save(f"{scratch}/one")
+    file = next(f"{scratch}/one/{name}" for name in os.listdir(f"{scratch}/one") if name.endswith(".avro"))
+    for n in range(40):  # made-up capture files
+        folder = f"{scratch}/root/capture/hub/activity/0/2024/12/01/{n // 10:02d}/{n % 10:02d}"
+        os.makedirs(folder)
+        shutil.copy(file, f"{folder}/00.avro")
+    spark.sparkContext.setJobGroup(scratch, "listing")
+    rows = ingest.read_capture_month(spark, f"{scratch}/root", 2024, 12)
+    listing = spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert list(listing) == []
+    assert rows.count() == 40 * _captures(spark).count()
+
+
 def test_delta_publish_fails_clearly_without_the_connector(spark, scratch):
     import pytest
     df = spark.createDataFrame([("t", None, "u", "view", "p", "e", dt.date(2024, 1, 1))],

@@ -176,10 +176,11 @@ def capture_to_parquet(captures: DataFrame, year: int, month: int, user: str, ou
 
 def read_capture_month(spark: SparkSession, capture_root: str, year: int, month: int) -> DataFrame:
     """Capture rows of one month from Avro capture files laid out as
-    ``<root>/<capture>/<namespace>/<hub>/<partition>/yyyy/MM/dd/HH/mm/ss.avro``. The month
-    is part of the path glob, so only that month's folders are listed and read."""
-    glob = f"{capture_root.rstrip('/')}/*/*/*/*/{year:04d}/{month:02d}/*/*/*/*.avro"
-    rows = io.scan_avro(spark, glob)
+    ``<root>/<capture>/<namespace>/<hub>/<partition>/yyyy/MM/dd/HH/mm/ss.avro``. Only the
+    folders of that month are listed and read. They are found by the glob, and the files in
+    them by walking through each: a glob of all files would list every one in a task of its own."""
+    glob = f"{capture_root.rstrip('/')}/*/*/*/*/{year:04d}/{month:02d}"
+    rows = io.scan_avro(spark, glob, recursiveFileLookup="true", pathGlobFilter="*.avro")
     return rows.withColumn("capture_path", F.col("_metadata.file_path"))
 
 

@@ -37,9 +37,9 @@ def scan_parquet(spark: SparkSession, path: str | Sequence[str], schema: StructT
     return reader.parquet(*paths)
 
 
-def scan_avro(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def scan_avro(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """Read Avro files (capture folders), by the built-in Avro file format class."""
-    reader = spark.read.format(AVRO_FORMAT)
+    reader = spark.read.format(AVRO_FORMAT).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
