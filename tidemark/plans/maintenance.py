@@ -313,6 +313,8 @@ def missing_partitions(spark: SparkSession, root: str, start, end, part_col: str
 
 #: Rows sampled for each file to be written, from which its range of values is chosen.
 SAMPLED_ROWS = 200
+#: Stored bytes that one writer of a compaction sorts at once.
+WRITER_BYTES = 4 * 1024 * 1024
 
 
 def in_ranges(rows: DataFrame, files_of: DataFrame, part_col: str, by: str, writers: int) -> DataFrame:
@@ -354,15 +356,17 @@ def compact_table(spark: SparkSession, src: str, dst: str, part_col: str = "zPar
     scan = spark.read.parquet(src)
     # One row per partition, so the broadcast is bounded by the number of partitions.
     sizes = (partition_files(spark, src).groupBy(part_col)
-             .agg(F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_bytes))).cast("int").alias("_nf")))
+             .agg(F.greatest(F.lit(1), F.ceil(F.sum("length") / F.lit(target_bytes))).cast("int").alias("_nf"), F.sum("length").alias("_bytes")))
+    most, total = sizes.agg(F.max("_nf"), F.sum("_bytes")).first()
+    sizes = sizes.drop("_bytes")
     # A row's place in its file deals it to a writer: evenly, and alike when a task is retried.
     placed = scan.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
     # An explicit partition count keeps adaptive execution from merging the writers into
-    # one task; each (day, slot) still lands in exactly one task, so file counts hold.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # one task; each (day, slot) still lands in exactly one task, so file counts hold. A
+    # writer sorts its rows, so there are more of them for a larger table.
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total or 0) // WRITER_BYTES)
     if cluster_by:
-        most = sizes.agg(F.max("_nf")).first()[0] or 1
-        out = in_ranges(placed, sizes, part_col, cluster_by, max(n, most))
+        out = in_ranges(placed, sizes, part_col, cluster_by, max(n, most or 1))
     else:
         out = placed.join(F.broadcast(sizes), part_col, "left").withColumn("_slot", F.pmod("_place", "_nf")).repartition(n, part_col, "_slot")
     out.select(*scan.columns).write.mode("errorifexists").partitionBy(part_col).parquet(dst)
