@@ -35,12 +35,13 @@ def test_compaction_deals_a_large_day_over_several_files(spark, scratch):
     assert sorted(spark.read.parquet(src).collect()) == sorted(spark.read.parquet(dst).collect())
 
 
-def test_compaction_of_a_larger_table_has_more_writers(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("cluster_by", [None, "user_id"])
+def test_compaction_of_a_larger_table_has_more_writers(spark, scratch, monkeypatch, cluster_by):
     src, dst = f"{scratch}/src", f"{scratch}/dst"
     _days(spark, n_days=60).repartition(2, "zPartKey").write.partitionBy("zPartKey").parquet(src)
     stored = sum(r["bytes"] for r in mt.files_per_partition(spark, src).collect())
     monkeypatch.setattr(mt, "WRITER_BYTES", stored // 50)
-    mt.compact_table(spark, src, dst)
+    mt.compact_table(spark, src, dst, cluster_by=cluster_by)
     written = mt.partition_files(spark, dst).selectExpr("regexp_extract(path, 'part-([0-9]+)', 1) as task").distinct().count()
     assert written > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
