@@ -181,3 +181,23 @@ def test_erasing_users_rewrites_only_their_days(spark, scratch):
     assert sorted(r.tracking_id for r in spark.read.parquet(root).collect()) == ["a", "c", "e"]
     assert files.list_dir(spark, f"{root}/zPartKey=2024-02-03") == untouched
     assert not any(r.rewritten for r in mt.erase_users(spark, root, ["u2"]).collect())
+
+
+def test_inventory_lists_files_of_every_depth_in_tasks(spark, tmp_path):
+    names = [f"{day:02d}/{hour:02d}/part.bin" for day in range(20) for hour in range(20)] + ["00/top.bin", "root folder.bin", "k/_p=1/x.bin"]
+    for name in names + ["01/_SUCCESS", "_hidden/part.bin", "02/.part.crc"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * len(name))
+    inventory = mt.file_inventory(spark, str(tmp_path))
+    assert {(r.path, r.bytes, round(r.modified_time.timestamp(), 3)) for r in inventory.collect()} == {
+        (name, len(name), round((tmp_path / name).stat().st_mtime_ns // 1000 / 1e6, 3)) for name in names}
+    assert not inventory.inputFiles()  # the driver holds no list of them
+
+
+def test_branches_hold_every_file_once(spark, tmp_path):
+    names = [f"a/{day}/{hour}/part.bin" for day in range(8) for hour in range(40)] + ["a/3/own.bin"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x")
+    branches = [branch.split(str(tmp_path) + "/")[1] for branch in files.branches(spark, str(tmp_path))]
+    assert sorted(branches) == sorted(["a/3"] + [f"a/{day}/{hour}" for day in range(8) for hour in range(40) if day != 3])

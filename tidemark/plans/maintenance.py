@@ -6,17 +6,21 @@ Compaction writes a separate copy; repairs stage rewritten days, compare row cou
 the source files' footers, and only then swap day folders, keeping the replaced folders
 under a hidden ``_replaced`` folder instead of deleting them. One writer per table.
 
-Scale: file listings are Spark scans of the ``binaryFile`` source without content, so
-listing is distributed. Parquet footers are read on executors (``mapInPandas``), and
+Scale: file inventories walk through folders in tasks; the files of partitioned tables are
+listed by Spark's ``binaryFile`` source without content. Parquet footers are read on executors (``mapInPandas``), and
 mixed-schema data is scanned once per distinct footer schema, not once per file.
 """
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,11 +51,29 @@ def relative_to(root_uri: str, path_col: Column) -> Column:
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Data files under ``root`` (any depth) with relative path, size and modification
-    time. Hidden and marker files (names starting with '_' or '.') are not listed."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-               .select("path", "length", "modificationTime"))
-    return listing.select(relative_to(qualified(spark, root), F.col("path")).alias("path"),
-                          F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_time"))
+    time. Hidden and marker files (names starting with '_' or '.') are not listed.
+
+    Tasks walk through the folders, so no list of files is held on the driver. On storage that
+    they can't open, Spark's own reader lists the files."""
+    top, folders = qualified(spark, root), files.branches(spark, root)
+    try:
+        files.storage_of(top)
+    except ValueError:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folders or root)
+        return listing.select(relative_to(top, F.col("path")).alias("path"), F.col("length").alias("bytes"),
+                              F.col("modificationTime").alias("modified_time"))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in itertools.chain.from_iterable(batch.column("folder").to_pylist() for batch in batches):
+            storage, start = files.storage_of(folder)
+            found = [(f"{folder}{info.path[len(start):]}"[len(top) + 1:], info) for info in storage.get_file_info(fs.FileSelector(start, recursive=True)) if info.is_file]
+            found = [(path, info) for path, info in found if not any(map(files.is_hidden, path.split("/")))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([path for path, _ in found], pa.string()), pa.array([info.size for _, info in found], pa.int64()),
+                 pa.array([info.mtime_ns // 1000 for _, info in found], pa.timestamp("us", "UTC"))],
+                names=["path", "bytes", "modified_time"])
+
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string").mapInArrow(walk, "path string, bytes long, modified_time timestamp")
 
 
 def with_file_metadata(df: DataFrame, root_uri: str | None = None) -> DataFrame:
@@ -70,7 +92,6 @@ def partition_files(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- footers
 
 def _spark_type_name(arrow_type) -> str:
-    import pyarrow as pa
     if pa.types.is_timestamp(arrow_type):
         return "timestamp" if arrow_type.tz is not None else "timestamp_ntz"
     if pa.types.is_decimal(arrow_type):
@@ -80,16 +101,7 @@ def _spark_type_name(arrow_type) -> str:
 
 def read_footer(uri: str):
     """The metadata of a Parquet file, through the storage system that its path names."""
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-    from pyarrow import fs
-    scheme, colon, rest = uri.partition(":")
-    if not colon or "/" in scheme or scheme == "file":
-        return pq.read_metadata("/" + rest.lstrip("/") if colon and scheme == "file" else uri)
-    try:
-        storage, path = fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
-        raise ValueError(f"footers on {scheme}:// can't be read: {error}") from error
+    storage, path = files.storage_of(uri)
     return pq.read_metadata(path, filesystem=storage)
 
 

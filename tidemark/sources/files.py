@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +46,33 @@ def list_dir(spark: SparkSession, path: str) -> list[FileEntry]:
     ]
 
 
+def branches(spark: SparkSession, root: str, least: int = 256) -> list[str]:
+    """Folders that together hold every data file under ``root``, ``least`` or more where the tree is wide enough.
+
+    Spark lists a single root folder by folder on the driver, but many of them in tasks. A
+    folder that has data files of its own is kept whole; hidden ones are left out, as Spark does.
+    """
+    fs, top = _fs(spark, root)
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    whole, level = [], [str(fs.makeQualified(top).toString())]
+    while level and len(whole) + len(level) < least:
+        below = []
+        for folder in level:
+            folders = []
+            for child in fs.listStatus(path_of(folder)):
+                path = str(child.getPath().toString())
+                if is_hidden(path.rsplit("/", 1)[-1]):
+                    continue
+                if not child.isDirectory():
+                    whole.append(folder)
+                    break
+                folders.append(path)
+            else:
+                below += folders
+        level = below
+    return whole + level
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Atomic on HDFS and local disk; on object stores a copy, hence the single-writer rule."""
     fs, s = _fs(spark, src)
@@ -74,6 +103,24 @@ def is_marker(name: str) -> bool:
     return base.startswith("_") or base.startswith(".")
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
+def storage_of(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The storage system that a path names, for use in tasks, and the path in it."""
+    scheme, colon, rest = uri.partition(":")
+    if not colon or "/" in scheme:
+        return arrow_fs.LocalFileSystem(), uri
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    try:
+        return arrow_fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        raise ValueError(f"files and footers on {scheme}:// can't be read in tasks: {error}") from error
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small text file."""
     fs, p = _fs(spark, path)
