@@ -326,3 +326,14 @@ def test_folded_sketches_never_rule_out_a_link():
     assert [len(s.as_py()) for s in sketch] == [1024, 512, 512, 512]
     whole, part = (ngram_join._folded(sketch, np.array(rows), 512) for rows in ([0, 0], [2, 3]))
     assert ngram_join._near(whole, part, np.array([9000, 7500])).tolist() == [True, False]
+
+
+def test_large_texts_that_share_a_signature_are_told_apart(spark, monkeypatch):
+    # made-up texts of 3,000 random words; nothing but the signature given below brings them together
+    rng, given, join = random.Random(3), [], ngram_join.linked_components
+    docs = [(i, " ".join(str(rng.randrange(1 << 30)) for _ in range(3000))) for i in range(ngram_join.COMMON + 8)]
+    monkeypatch.setattr(ngram_join, "linked_components", lambda shared, outlines, *rest: given.append(outlines) or join(shared, outlines, *rest))
+    ngram_join.similarity_classes(spark.createDataFrame(docs, "doc_id long, text string"))
+    shared = given[0].selectExpr("1L as signature", "node")
+    alone = shared.selectExpr("node", "node as component")
+    assert shared.count() == len(docs) and ngram_join.second_pairs(shared, given[0], alone).count() == 0
