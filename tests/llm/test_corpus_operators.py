@@ -328,6 +328,16 @@ def test_folded_sketches_never_rule_out_a_link():
     assert ngram_join._near(whole, part, np.array([9000, 7500])).tolist() == [True, False]
 
 
+def test_sets_with_many_common_signatures_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COMMON", 4)
+    # 20 equal sketches: no pair is ruled out, and all share 50 signatures
+    nodes = spark.range(1, 21).selectExpr("id as node", "10L as size", "cast(repeat('x', 32) as binary) as sketch")
+    shared = nodes.selectExpr("node", "explode(sequence(1L, 50L)) as signature")
+    assert sorted(tuple(r) for r in ngram_join.families(shared).select("node").collect()) == [(n,) for n in range(1, 21)]
+    pairs = ngram_join.second_pairs(shared, nodes, nodes.selectExpr("node", "node as component")).collect()
+    assert {(r.a, r.b) for r in pairs} == {(a, b) for b in range(1, 21) for a in range(1, b)}
+
+
 def test_large_texts_that_share_a_signature_are_told_apart(spark, monkeypatch):
     # made-up texts of 3,000 random words; nothing but the signature given below brings them together
     rng, given, join = random.Random(3), [], ngram_join.linked_components
